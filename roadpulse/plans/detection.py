@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import decode as Dc
 from roadpulse.operators import detect as Dt
+from roadpulse.plans.reference_sql import DETECTOR_ROWS_CTE
 from roadpulse.session import new_run_dir, use_json_settings
 from roadpulse.sources import sinks
 from roadpulse.sources.tables import read_table
@@ -72,3 +73,64 @@ def collect_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_crash_windows(spark: SparkSession, folder: str) -> DataFrame:
     return Dt.flag_windows(Dt.rule_predictions(detector_rows(spark, folder)))
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+
+FORCE_WINDOWS_CTE = DETECTOR_ROWS_CTE + """,
+expanded AS (
+  SELECT r.*, (event_ms // 250) * 250 - o AS window_start_ms,
+    abs(x) + abs(y) + abs(z) AS force
+  FROM detector_rows r, (VALUES (0), (250), (500), (750)) t(o)
+),
+force_windows AS (
+  SELECT key, window_start_ms, window_start_ms + 1000 AS window_end_ms,
+    count(*) AS "rows", sum(force) AS force_sum, sum(force) / count(*) AS mean_force,
+    arg_max_null(latitude, rec_offset) AS latitude, arg_max_null(longitude, rec_offset) AS longitude
+  FROM expanded GROUP BY key, window_start_ms
+),
+crash_candidates AS (
+  SELECT key, window_start_ms, window_end_ms AS alert_ms, mean_force, latitude, longitude
+  FROM force_windows WHERE mean_force > 25
+),
+threshold_alerts AS (
+  SELECT key, arg_min_null(alert_ms, window_start_ms) AS alert_ms,
+    arg_min_null(latitude, window_start_ms) AS latitude,
+    arg_min_null(longitude, window_start_ms) AS longitude,
+    'Crash detected' AS title, CAST(NULL AS VARCHAR) AS id
+  FROM crash_candidates GROUP BY key, window_start_ms // 60000
+)"""
+
+FORCE_WINDOWS_SQL = "WITH " + FORCE_WINDOWS_CTE + "\nSELECT * FROM force_windows"
+CRASH_CANDIDATES_SQL = "WITH " + FORCE_WINDOWS_CTE + "\nSELECT * FROM crash_candidates"
+THRESHOLD_ALERTS_SQL = "WITH " + FORCE_WINDOWS_CTE + "\nSELECT * FROM threshold_alerts"
+
+CRASH_CONTEXT_SQL = "WITH " + FORCE_WINDOWS_CTE + """
+SELECT a.key, a.alert_ms, f.rec_offset, f.event_ms,
+  f."accelerometer-x" AS x, f."accelerometer-y" AS y, f."accelerometer-z" AS z,
+  abs(f."accelerometer-x") + abs(f."accelerometer-y") + abs(f."accelerometer-z") AS force
+FROM threshold_alerts a JOIN frames f ON f.rec_key = a.key
+WHERE f.event_ms IS NOT NULL AND f."accelerometer-x" IS NOT NULL
+  AND f."accelerometer-y" IS NOT NULL AND f."accelerometer-z" IS NOT NULL
+  AND f.event_ms BETWEEN a.alert_ms - 20000 AND a.alert_ms"""
+
+FLAG_CRASH_WINDOWS_SQL = "WITH " + DETECTOR_ROWS_CTE + """,
+expanded AS (
+  SELECT r.*, (event_ms // 1000) * 1000 - o AS window_start_ms,
+    CASE WHEN abs(x) + abs(y) + abs(z) > 25 THEN 1 ELSE 0 END AS prediction
+  FROM detector_rows r, (VALUES (0), (1000), (2000), (3000), (4000)) t(o)
+)
+SELECT key, window_start_ms, window_start_ms + 5000 AS alert_ms,
+  sum(prediction) AS flagged_rows,
+  arg_max_null(latitude, rec_offset) AS latitude, arg_max_null(longitude, rec_offset) AS longitude
+FROM expanded GROUP BY key, window_start_ms HAVING sum(prediction) > 0"""
+
+COLLECT_WINDOWS_SQL = "WITH " + DETECTOR_ROWS_CTE + """,
+expanded AS (
+  SELECT r.*, (event_ms // 1000) * 1000 - o AS window_start_ms
+  FROM detector_rows r, (VALUES (0), (1000), (2000), (3000), (4000)) t(o)
+)
+SELECT key, window_start_ms, window_start_ms + 5000 AS window_end_ms,
+  list({'rec_offset': rec_offset, 'event_ms': event_ms, 'x': x, 'y': y, 'z': z,
+        'latitude': latitude, 'longitude': longitude} ORDER BY rec_offset) AS frames
+FROM expanded GROUP BY key, window_start_ms"""
