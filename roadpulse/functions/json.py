@@ -26,6 +26,20 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def text_shape(text) -> Column:
+    """The JSON shape a text would have by its first and last characters.
+
+    'object', 'array', 'string' or 'scalar'; NULL when the text cannot be a
+    single JSON value. Combined with a successful parse this makes the
+    parse exact, and tells an object without walking the parsed value.
+    """
+    text = _c(text)
+    return (F.when(text.rlike(_OBJECT_TEXT), "object")
+            .when(text.rlike(_ARRAY_TEXT), "array")
+            .when(text.rlike(_STRING_TEXT), "string")
+            .when(text.rlike(_SCALAR_TEXT), "scalar"))
+
+
 def parse_json_exact(text) -> Column:
     """Parse text holding exactly one JSON value; NULL otherwise.
 
