@@ -69,31 +69,45 @@ def path(doc, json_path: str) -> Column:
     return F.try_variant_get(_c(doc), json_path, "variant")
 
 
-def json_kind(v) -> Column:
-    """JSON kind of a VARIANT value.
+_BIG_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
+
+
+def kind_of_schema(s) -> Column:
+    """JSON kind from a ``schema_of_variant`` string.
 
     One of 'null', 'boolean', 'string', 'integer', 'number', 'object',
-    'array'; SQL NULL when the value is absent. 'number' has a fraction or
-    exponent. Spark stores ``1.0`` as DECIMAL(1,0), so a scale-0 decimal
-    that would have fitted a BIGINT came from a literal with a fraction.
+    'array'. 'number' has a fraction or exponent. Spark stores ``1.0`` as
+    DECIMAL(1,0), so a scale-0 decimal that would have fitted a BIGINT came
+    from a literal with a fraction; wider ones are big integers.
     """
-    v = _c(v)
-    s = F.schema_of_variant(v)
-    precision = F.regexp_extract(s, r"^DECIMAL\((\d+),(\d+)\)$", 1)
-    scale = F.regexp_extract(s, r"^DECIMAL\((\d+),(\d+)\)$", 2)
-    big_integer = (scale == "0") & (precision.cast("int") >= 19)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
+    s = _c(s)
+    return (F.when(s.isNull(), F.lit(None).cast("string"))
             .when(s == "VOID", "null")
             .when(s == "BOOLEAN", "boolean")
             .when(s == "STRING", "string")
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(s.startswith("DECIMAL") & big_integer, "integer")
+            .when(s.rlike(_BIG_INTEGER), "integer")
             .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "number")
             .when(s.startswith("OBJECT"), "object")
             .when(s.startswith("ARRAY"), "array")
             .otherwise("other"))
 
 
+def json_kind(v) -> Column:
+    """JSON kind of a VARIANT value (see ``kind_of_schema``); NULL when absent.
+
+    Prefer ``with_kind`` on wide projections: it computes the schema
+    string once per value.
+    """
+    return kind_of_schema(F.schema_of_variant(_c(v)))
+
+
+def with_kind(df, v: str, out: str = "kind"):
+    """Add ``out``, the JSON kind of VARIANT column ``v``, in two projections."""
+    staged = df.withColumn("_schema_" + out, F.schema_of_variant(F.col(v)))
+    return staged.withColumn(out, kind_of_schema("_schema_" + out)).drop("_schema_" + out)
+
+
 NUMBER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 

@@ -67,7 +67,7 @@ def resolve_paths(leaves: DataFrame, id_cols: list[str]) -> DataFrame:
 
 def leaf_columns(leaves: DataFrame) -> DataFrame:
     """Add kind ('string', 'number', 'boolean', 'null'), text and number."""
-    kinded = leaves.withColumn("_kind", J.json_kind("v"))
+    kinded = J.with_kind(leaves, "v", "_kind")
     return kinded.withColumn(
         "kind", F.when(F.col("_kind").isin("integer", "number"), "number")
         .otherwise(F.col("_kind"))

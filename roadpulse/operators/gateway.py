@@ -107,7 +107,7 @@ def reading_channels(readings: DataFrame) -> DataFrame:
     exploded = readings.select(
         "post_id", "position", "key", "time", "name",
         F.explode("values").alias("member", "v"))
-    kinded = exploded.withColumn("_kind", J.json_kind("v"))
+    kinded = J.with_kind(exploded, "v", "_kind")
     return kinded.select(
         "post_id", "position", "key", "time",
         F.concat(F.col("name"), F.lit("-"), F.col("member")).alias("channel"),

@@ -43,7 +43,8 @@ def agent_metrics(bodies: DataFrame) -> DataFrame:
     elements = payload_elements(bodies)
     leaves = flatten_leaves(elements, ["post_id", "position"], "element",
                             sep="_", skip_top=("name", "time"))
-    leaves = leaves.where(J.json_kind("v").isin("integer", "number"))
+    leaves = J.with_kind(leaves, "v", "_kind").where(
+        F.col("_kind").isin("integer", "number")).drop("_kind")
     leaves = resolve_paths(leaves, ["post_id", "position"])
     fields = leaves.groupBy("post_id", "position").agg(
         F.map_from_entries(F.collect_list(F.struct(
