@@ -38,7 +38,7 @@ def detector_rows(frames: DataFrame) -> DataFrame:
     for c in DETECTOR_CHANNELS:
         cond = cond & F.col(c).isNotNull()
     return frames.where(cond).select(
-        F.col("rec_key").alias("key"), "rec_offset", "event_ms",
+        F.col("rec_key").alias("key"), "rec_offset", "event_ms", "deviceId",
         F.col("accelerometer-x").alias("x"), F.col("accelerometer-y").alias("y"),
         F.col("accelerometer-z").alias("z"),
         F.col("location-latitude").alias("latitude"),
@@ -187,3 +187,32 @@ def crash_context(alerts: DataFrame, rows: DataFrame,
         & (F.col("event_ms") <= F.col("alert_ms"))
     ).select("key", "alert_ms", "rec_offset", "event_ms", "x", "y", "z",
              l1_force("x", "y", "z").alias("force"))
+
+
+def detector_agreement(rule_alerts: DataFrame, model_alerts_df: DataFrame,
+                       tolerance_ms: int = 5000) -> DataFrame:
+    """Per key: alerts of each detector and rule alerts matched by a model
+    alert of the same key within ``tolerance_ms``.
+
+    The match is a range join done as an equi-join on (key, bucket of
+    width tolerance_ms) against the three neighbouring buckets, so no key
+    is paired with all of its alerts.
+    """
+    r = rule_alerts.select("key", "alert_ms").dropDuplicates()
+    m = model_alerts_df.select("key", F.col("alert_ms").alias("m_ms")).dropDuplicates()
+    m_b = m.withColumn("_bucket", idiv("m_ms", tolerance_ms))
+    r_b = r.withColumn("_bucket", F.explode(F.array(
+        idiv("alert_ms", tolerance_ms) - 1, idiv("alert_ms", tolerance_ms),
+        idiv("alert_ms", tolerance_ms) + 1)))
+    matched = (r_b.join(m_b, ["key", "_bucket"])
+               .where(F.abs(F.col("alert_ms") - F.col("m_ms")) <= F.lit(tolerance_ms))
+               .select("key", "alert_ms").dropDuplicates()
+               .groupBy("key").agg(F.count(F.lit(1)).alias("matched")))
+    rc = r.groupBy("key").agg(F.count(F.lit(1)).alias("threshold_alerts"))
+    mc = m.groupBy("key").agg(F.count(F.lit(1)).alias("model_alerts"))
+    out = rc.join(mc, "key", "full_outer").join(matched, "key", "left")
+    return out.select(
+        "key",
+        F.coalesce("threshold_alerts", F.lit(0)).cast("bigint").alias("threshold_alerts"),
+        F.coalesce("model_alerts", F.lit(0)).cast("bigint").alias("model_alerts"),
+        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))
