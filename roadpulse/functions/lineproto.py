@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def escape_measurement(col) -> Column:
@@ -20,7 +21,7 @@ def escape_key(col) -> Column:
     return F.regexp_replace(col, r"([,= ])", r"\\$1")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def float_text(values: pd.Series) -> pd.Series:
     """The shortest decimal text that reads back as the same double.
 

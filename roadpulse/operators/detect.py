@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.time import idiv
 from roadpulse.operators.decode import DETECTOR_CHANNELS
+from roadpulse.operators.scan import running_max_before
 from roadpulse.operators.windows import with_hopping_starts
 
 CRASH_THRESHOLD = 25.0
@@ -45,18 +46,41 @@ def detector_rows(frames: DataFrame) -> DataFrame:
         F.col("location-longitude").alias("longitude"))
 
 
+def drop_late_windows(expanded: DataFrame, size_ms: int,
+                      seen: str = "max_before") -> DataFrame:
+    """Leave a row out of every window that had closed when it arrived.
+
+    A window closes once the key's largest earlier time reaches its end
+    (``seen``, from ``running_max_before``); this replays on a table what
+    the continuous detectors do per session.
+    """
+    return expanded.where(F.col(seen).isNull()
+                          | (F.col("window_start_ms") + F.lit(size_ms) > F.col(seen)))
+
+
+def with_seen(rows: DataFrame, order: str = "rec_offset") -> DataFrame:
+    """Add ``max_before``: the key's largest event_ms among earlier rows."""
+    return running_max_before(rows, "key", order, "event_ms")
+
+
 def force_windows(rows: DataFrame, size_ms: int = 1000, hop_ms: int = 250,
-                  order: str = "rec_offset") -> DataFrame:
+                  order: str = "rec_offset", per_key_lateness: bool = False) -> DataFrame:
     """Per key and hopping window: row count, force sum and mean, last position.
 
     ``rows`` holds key, event_ms, x, y, z, latitude, longitude and the
     arrival-order column ``order``; the position comes from the window's
-    row that is last in that order.
+    row that is last in that order. With ``per_key_lateness`` a row joins
+    only windows still open when it arrived.
     """
-    expanded = with_hopping_starts(
-        rows.select("key", "event_ms", order, "latitude", "longitude",
-                    l1_force("x", "y", "z").alias("force")),
-        "event_ms", size_ms, hop_ms)
+    if per_key_lateness:
+        rows = with_seen(rows, order)
+    cols = ["key", "event_ms", order, "latitude", "longitude",
+            l1_force("x", "y", "z").alias("force")]
+    if per_key_lateness:
+        cols.append("max_before")
+    expanded = with_hopping_starts(rows.select(*cols), "event_ms", size_ms, hop_ms)
+    if per_key_lateness:
+        expanded = drop_late_windows(expanded, size_ms)
     return (expanded.groupBy("key", "window_start_ms")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum("force").alias("force_sum"),
@@ -103,10 +127,11 @@ def to_alerts(first: DataFrame, alert_id: str | None = None,
 def threshold_alerts(rows: DataFrame, threshold: float = CRASH_THRESHOLD,
                      size_ms: int = 1000, hop_ms: int = 250,
                      bucket_ms: int = 60_000,
-                     order: str = "rec_offset") -> DataFrame:
+                     order: str = "rec_offset",
+                     per_key_lateness: bool = False) -> DataFrame:
     """Rule-based alerts: first candidate window per key and minute bucket."""
     candidates = crash_candidates(
-        force_windows(rows, size_ms, hop_ms, order), threshold)
+        force_windows(rows, size_ms, hop_ms, order, per_key_lateness), threshold)
     return to_alerts(first_per_bucket(candidates, bucket_ms))
 
 
@@ -128,17 +153,20 @@ def collect_windows(rows: DataFrame, size_ms: int = 5000,
 
 
 def flag_windows(scored: DataFrame, size_ms: int = 5000,
-                 hop_ms: int = 1000) -> DataFrame:
+                 hop_ms: int = 1000, per_key_lateness: bool = False) -> DataFrame:
     """Windows holding any row predicted a crash.
 
     ``scored`` holds key, rec_offset, event_ms, latitude, longitude and an
     integer ``prediction``. Rows are scored once, before windowing, which
     equals scoring each window's rows since a prediction sees one row.
     """
-    expanded = with_hopping_starts(
-        scored.select("key", "rec_offset", "event_ms", "latitude",
-                      "longitude", "prediction"),
-        "event_ms", size_ms, hop_ms)
+    cols = ["key", "rec_offset", "event_ms", "latitude", "longitude", "prediction"]
+    if per_key_lateness:
+        scored = with_seen(scored)
+        cols.append("max_before")
+    expanded = with_hopping_starts(scored.select(*cols), "event_ms", size_ms, hop_ms)
+    if per_key_lateness:
+        expanded = drop_late_windows(expanded, size_ms)
     return (expanded.groupBy("key", "window_start_ms")
             .agg(F.sum(F.when(F.col("prediction") == 1, 1).otherwise(0))
                  .cast("bigint").alias("flagged_rows"),
@@ -159,9 +187,9 @@ def rule_predictions(rows: DataFrame,
 
 
 def model_alerts(scored: DataFrame, size_ms: int = 5000, hop_ms: int = 1000,
-                 bucket_ms: int = 15_000) -> DataFrame:
+                 bucket_ms: int = 15_000, per_key_lateness: bool = False) -> DataFrame:
     """Model-based alerts: first flagged window per key and 15 s bucket."""
-    flagged = flag_windows(scored, size_ms, hop_ms)
+    flagged = flag_windows(scored, size_ms, hop_ms, per_key_lateness)
     return to_alerts(first_per_bucket(flagged, bucket_ms), alert_id="crash")
 
 

@@ -47,8 +47,8 @@ def agent_metrics(bodies: DataFrame) -> DataFrame:
         F.col("_kind").isin("integer", "number")).drop("_kind")
     leaves = resolve_paths(leaves, ["post_id", "position"])
     fields = leaves.groupBy("post_id", "position").agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            "path", F.try_variant_get("v", "$", "double")))).alias("fields"))
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+            "path", F.try_variant_get("v", "$", "double"))))).alias("fields"))
     tags = F.when(F.col("name").isNotNull(),
                   F.create_map(F.lit("name"), F.col("name"))).otherwise(
         F.create_map().cast("map<string,string>"))

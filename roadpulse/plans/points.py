@@ -10,7 +10,7 @@ from roadpulse.functions.time import idiv
 from roadpulse.operators import panels as Pn
 from roadpulse.operators import points as Pt
 from roadpulse.plans.detection import frames
-from roadpulse.session import new_run_dir
+from roadpulse.session import new_run_dir, ship_package
 from roadpulse.sources import sinks
 from roadpulse.sources.tables import read_table
 
@@ -61,6 +61,7 @@ def upsert_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_line_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    ship_package(spark)
     return Pt.export_lines(store_points(spark, folder))
 
 

@@ -1,0 +1,277 @@
+"""Continuous jobs whose lateness is judged per session.
+
+Spark's watermark is one clock for all keys, so one phone with a fast clock
+would make every other phone's rows late. These jobs keep, per session, the
+largest time seen so far in ``applyInPandasWithState``; the state of one
+session is a handful of numbers (and, for the detectors, its few open
+windows), held in the checkpointed state store. A session's rows of one
+micro-batch are handled as whole numpy arrays, in arrival order.
+
+Replays are recognised per session: landed records arrive in offset order,
+so a record whose offset is not above the session's last processed offset
+is a copy and is skipped.
+
+A window closes when the session's latest time reaches its end; the rows
+of a session seen later never join it. Input that stops leaves the last
+windows of each session open until a later row arrives.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from roadpulse.operators import decode as Dc
+from roadpulse.operators import detect as Dt
+from roadpulse.operators import points as Pt
+from roadpulse.operators.model import load_model, predict
+from roadpulse.session import ship_package
+from roadpulse.streaming.common import read_batches, read_landing, start, write_batch
+
+NO_TIME = np.iinfo(np.int64).min
+
+# --- late frames of the time-series archive --------------------------------
+
+LATENESS_STATE = "max_seen LONG, last_offset LONG"
+ADMITTED_COLUMNS = ["key", "rec_offset", "record_ms", "late", "max_seen_ms",
+                    "timestamp", "sessionId", "deviceId", *Pt.POINT_FIELDS]
+ADMITTED = ("key STRING, rec_offset LONG, record_ms LONG, late BOOLEAN, "
+            "max_seen_ms LONG, timestamp LONG, sessionId STRING, deviceId STRING, "
+            + ", ".join(f"`{c}` DOUBLE" for c in Pt.POINT_FIELDS))
+
+
+def _running_max_before(values: np.ndarray, prior: int) -> np.ndarray:
+    """Largest of ``prior`` and the earlier values, for each position."""
+    upto = np.maximum.accumulate(np.concatenate(([prior], values)))
+    return upto[:-1]
+
+
+def _fresh_rows(pdf: pd.DataFrame, last_offset: int) -> pd.DataFrame:
+    pdf = pdf[pdf["rec_offset"] > last_offset]
+    return pdf.drop_duplicates("rec_offset").sort_values("rec_offset", kind="stable")
+
+
+def _admit_frames(size_ms: int, grace_ms: int):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
+        prior, last_offset = state.get if state.exists else (NO_TIME, -1)
+        pdf = _fresh_rows(pd.concat(list(pdfs), ignore_index=True), last_offset)
+        if pdf.empty:
+            return
+        ms = pdf["record_ms"].to_numpy(dtype=np.int64)
+        before = _running_max_before(ms, prior)
+        end = (ms // size_ms) * size_ms + size_ms
+        late = (before != NO_TIME) & (end + grace_ms <= before)
+        if key[0] is None:
+            late[:] = False  # frames without a session are never judged late
+        out = pdf.assign(late=late, max_seen_ms=np.where(before == NO_TIME, None, before))
+        state.update((int(max(prior, ms.max())), int(pdf["rec_offset"].max())))
+        yield out[ADMITTED_COLUMNS]
+    return fn
+
+
+def archive_points_stream(spark: SparkSession, landing: str, out: str,
+                          checkpoint: str, measurement: str = "sensordata",
+                          size_ms: int = 1000, grace_ms: int = 1000,
+                          files_per_trigger: int | None = None,
+                          **trigger) -> StreamingQuery:
+    """Write frames as points per micro-batch, leaving out late frames.
+
+    A frame is late when its 1 s record-time batch, held open ``grace_ms``
+    more, ended at or before the largest record time among the session's
+    earlier frames. Late frames are written to ``late`` and counted.
+    """
+    ship_package(spark)
+    stream = read_landing(spark, "frame_records", landing, files_per_trigger,
+                          distinct=False)
+    frames = Dc.decode_frames(stream, distinct=False)
+    frames = frames.select(F.col("rec_key").alias("key"), "rec_offset", "record_ms",
+                           "timestamp", "sessionId", "deviceId", *Pt.POINT_FIELDS)
+    admitted = frames.groupBy("key").applyInPandasWithState(
+        _admit_frames(size_ms, grace_ms), ADMITTED, LATENESS_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            kept = batch.where(~F.col("late"))
+            write_batch(Pt.frames_to_points(kept, measurement), f"{out}/points", batch_id)
+            write_batch(batch.where(F.col("late")).select(
+                "rec_offset", "key", "record_ms", "max_seen_ms"), f"{out}/late", batch_id)
+        finally:
+            batch.unpersist()
+    return start(admitted, process, checkpoint, "archive_points", **trigger)
+
+
+def read_point_store(spark: SparkSession, out: str) -> DataFrame:
+    """The store's content: each point's value from its latest frame."""
+    points = read_batches(spark, f"{out}/points")
+    return Pt.resolve_points(points)
+
+
+# --- crash detectors --------------------------------------------------------
+
+DETECT_STATE = ("max_seen LONG, last_offset LONG, last_bucket LONG, "
+                "starts ARRAY<LONG>, force_sum ARRAY<DOUBLE>, n ARRAY<LONG>, "
+                "flagged ARRAY<LONG>, last_off ARRAY<LONG>, "
+                "lat ARRAY<DOUBLE>, lon ARRAY<DOUBLE>")
+DETECT_OUT = ("kind STRING, key STRING, window_start_ms LONG, alert_ms LONG, "
+              "latitude DOUBLE, longitude DOUBLE, late_rows LONG")
+_WINDOW_COLS = ["start", "force_sum", "n", "flagged", "last_off", "lat", "lon"]
+
+
+def _open_windows(state_row) -> pd.DataFrame:
+    if state_row is None:
+        return pd.DataFrame({c: pd.Series(dtype="float64" if c in ("force_sum", "lat", "lon")
+                                          else "int64") for c in _WINDOW_COLS})
+    starts, sums, ns, flagged, offs, lats, lons = state_row[3:]
+    return pd.DataFrame({"start": np.asarray(starts, dtype=np.int64),
+                         "force_sum": np.asarray(sums, dtype=float),
+                         "n": np.asarray(ns, dtype=np.int64),
+                         "flagged": np.asarray(flagged, dtype=np.int64),
+                         "last_off": np.asarray(offs, dtype=np.int64),
+                         "lat": np.asarray(lats, dtype=float),
+                         "lon": np.asarray(lons, dtype=float)})
+
+
+def _merge_windows(parts: pd.DataFrame) -> pd.DataFrame:
+    """Combine partial window aggregates; position from the latest offset."""
+    if parts.empty:
+        return parts
+    parts = parts.sort_values(["start", "last_off"], kind="stable")
+    g = parts.groupby("start", sort=True)
+    merged = g.agg(force_sum=("force_sum", "sum"), n=("n", "sum"),
+                   flagged=("flagged", "sum"), last_off=("last_off", "max"))
+    last = g.tail(1).set_index("start")[["lat", "lon"]]
+    return merged.join(last).reset_index()
+
+
+def _detector(size_ms: int, hop_ms: int, bucket_ms: int, rule: str,
+              threshold: float):
+    copies = -(-size_ms // hop_ms)
+    offsets = np.arange(copies, dtype=np.int64) * hop_ms
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
+        row = state.get if state.exists else None
+        prior, last_offset, last_bucket = (row[0], row[1], row[2]) if row else (NO_TIME, -1, None)
+        pdf = _fresh_rows(pd.concat(list(pdfs), ignore_index=True), last_offset)
+        if pdf.empty:
+            return
+        t = pdf["event_ms"].to_numpy(dtype=np.int64)
+        before = _running_max_before(t, prior)
+        starts = (t // hop_ms * hop_ms)[:, None] - offsets[None, :]
+        inside = starts + size_ms > t[:, None]
+        open_ = inside & ((before == NO_TIME)[:, None] | (starts + size_ms > before[:, None]))
+        late_rows = int((inside & ~open_).any(axis=1).sum())
+        idx, k = np.nonzero(open_)
+        force = pdf["force"].to_numpy(dtype=float)
+        pred = pdf["prediction"].to_numpy(dtype=np.int64)
+        offs = pdf["rec_offset"].to_numpy(dtype=np.int64)
+        fresh = pd.DataFrame({
+            "start": starts[idx, k], "force_sum": force[idx], "n": 1,
+            "flagged": (pred[idx] == 1).astype(np.int64), "last_off": offs[idx],
+            "lat": pdf["latitude"].to_numpy(dtype=float)[idx],
+            "lon": pdf["longitude"].to_numpy(dtype=float)[idx]})
+        windows = _merge_windows(pd.concat([_open_windows(row), fresh], ignore_index=True))
+        seen = int(max(prior, t.max()))
+        closed = windows[windows["start"] + size_ms <= seen]
+        still_open = windows[windows["start"] + size_ms > seen]
+        if rule == "mean_above":
+            hit = closed[closed["force_sum"] / closed["n"] > threshold]
+        else:
+            hit = closed[closed["flagged"] > 0]
+        hit = hit.assign(bucket=hit["start"] // bucket_ms).sort_values("start")
+        first = hit.groupby("bucket", sort=True).head(1)
+        if last_bucket is not None:
+            first = first[first["bucket"] > last_bucket]
+        out = pd.DataFrame({
+            "kind": "alert", "key": key[0],
+            "window_start_ms": first["start"].astype("Int64"),
+            "alert_ms": (first["start"] + size_ms).astype("Int64"),
+            "latitude": first["lat"].astype(float), "longitude": first["lon"].astype(float),
+            "late_rows": pd.Series([pd.NA] * len(first), dtype="Int64", index=first.index)})
+        if late_rows:
+            late = pd.DataFrame({
+                "kind": ["late"], "key": [key[0]],
+                "window_start_ms": pd.Series([pd.NA], dtype="Int64"),
+                "alert_ms": pd.Series([pd.NA], dtype="Int64"),
+                "latitude": [np.nan], "longitude": [np.nan],
+                "late_rows": pd.Series([late_rows], dtype="Int64")})
+            out = late if out.empty else pd.concat([out, late], ignore_index=True)
+        new_bucket = int(first["bucket"].max()) if len(first) else last_bucket
+        state.update((seen, int(offs.max()), new_bucket,
+                      still_open["start"].astype(np.int64).tolist(),
+                      still_open["force_sum"].astype(float).tolist(),
+                      still_open["n"].astype(np.int64).tolist(),
+                      still_open["flagged"].astype(np.int64).tolist(),
+                      still_open["last_off"].astype(np.int64).tolist(),
+                      still_open["lat"].astype(float).tolist(),
+                      still_open["lon"].astype(float).tolist()))
+        if len(out):
+            yield out
+    return fn
+
+
+def _detect_stream(spark: SparkSession, rows: DataFrame, out: str, checkpoint: str,
+                   name: str, size_ms: int, hop_ms: int, bucket_ms: int,
+                   rule: str, alert_id: str | None, threshold: float,
+                   **trigger) -> StreamingQuery:
+    ship_package(spark)
+    detected = rows.groupBy("key").applyInPandasWithState(
+        _detector(size_ms, hop_ms, bucket_ms, rule, threshold), DETECT_OUT,
+        DETECT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            alerts = batch.where(F.col("kind") == "alert").select(
+                "key", "alert_ms", "latitude", "longitude",
+                F.lit(Dt.ALERT_TITLE).alias("title"),
+                F.lit(alert_id).cast("string").alias("id"))
+            write_batch(alerts, f"{out}/alerts", batch_id)
+            write_batch(batch.where(F.col("kind") == "late").select("key", "late_rows"),
+                        f"{out}/late", batch_id)
+        finally:
+            batch.unpersist()
+    return start(detected, process, checkpoint, name, **trigger)
+
+
+def _detector_rows(spark: SparkSession, landing: str,
+                   files_per_trigger: int | None) -> DataFrame:
+    stream = read_landing(spark, "frame_records", landing, files_per_trigger,
+                          distinct=False)
+    return Dt.detector_rows(Dc.decode_frames(stream, distinct=False))
+
+
+def threshold_alerts_stream(spark: SparkSession, landing: str, out: str,
+                            checkpoint: str, threshold: float = Dt.CRASH_THRESHOLD,
+                            files_per_trigger: int | None = None,
+                            **trigger) -> StreamingQuery:
+    """Rule-based alerts, each emitted once when its 1 s window closes."""
+    rows = _detector_rows(spark, landing, files_per_trigger).select(
+        "key", "rec_offset", "event_ms", "latitude", "longitude",
+        Dt.l1_force("x", "y", "z").alias("force"), F.lit(0).alias("prediction"))
+    return _detect_stream(spark, rows, out, checkpoint, "threshold_alerts",
+                          1000, 250, 60_000, "mean_above", None, threshold, **trigger)
+
+
+def model_alerts_stream(spark: SparkSession, landing: str, out: str,
+                        checkpoint: str, model_path: str,
+                        files_per_trigger: int | None = None,
+                        **trigger) -> StreamingQuery:
+    """Model-based alerts; the saved model is loaded once, at start."""
+    model = load_model(model_path)
+    rows = predict(model, _detector_rows(spark, landing, files_per_trigger)).select(
+        "key", "rec_offset", "event_ms", "latitude", "longitude",
+        F.lit(0.0).alias("force"), "prediction")
+    return _detect_stream(spark, rows, out, checkpoint, "model_alerts",
+                          5000, 1000, 15_000, "any_flag", "crash", 0.0, **trigger)
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/alerts").drop("batch_id")
