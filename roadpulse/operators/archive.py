@@ -24,18 +24,18 @@ SPARK_TYPES = {"BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),
 
 def object_records(records: DataFrame) -> DataFrame:
     """Records whose value is one JSON object, one per rec_offset, with ``doc``."""
-    staged = records.dropDuplicates(["rec_offset"]).select(
+    staged = records.select(
         "rec_offset", "rec_key", "record_ts",
         J.parse_json_object(F.col("value")).alias("doc"))
-    return staged.where(F.col("doc").isNotNull())
+    return staged.dropDuplicates(["rec_offset"]).where(F.col("doc").isNotNull())
 
 
 def refused_records(records: DataFrame) -> DataFrame:
     """Records whose value is not one JSON object (the archive's quarantine)."""
-    staged = records.dropDuplicates(["rec_offset"]).select(
+    staged = records.select(
         "rec_offset", "rec_key", "record_ts", "value",
-        J.parse_json_object(F.col("value")).alias("doc"))
-    return staged.where(F.col("doc").isNull()).drop("doc")
+        J.parse_json_object(F.col("value")).isNull().alias("_refused"))
+    return staged.dropDuplicates(["rec_offset"]).where(F.col("_refused")).drop("_refused")
 
 
 def top_members(objects: DataFrame) -> DataFrame:

@@ -49,24 +49,28 @@ def decode_frames(records: DataFrame, keep_doc: bool = False,
     object when asked for.
     """
     # The text test already pins the value to one object, so the parsed
-    # document needs no further kind check on this path.
+    # document needs no further kind check on this path. Rows are filtered
+    # only after the deduplicating aggregate: a filter on the parsed value
+    # below it would be pushed into the scan and parse every value twice.
     parsed = records.select(
         "rec_offset", "rec_key", "record_ts",
         J.parse_json_object(F.col("value")).alias("doc"))
-    parsed = parsed.where(F.col("doc").isNotNull())
     wanted = {"timestamp": ("timestamp", "bigint"),
               "sessionId": ("sessionId", "string"),
               "deviceId": ("deviceId", "string")}
     wanted.update({c: (c, "double") for c in DECLARED_CHANNELS})
-    keep = ["rec_offset", "rec_key", "record_ts"] + (["doc"] if keep_doc else [])
+    keep = ["rec_offset", "rec_key", "record_ts", "doc"]
     typed = J.typed_members(parsed, "doc", wanted, keep)
     out = typed.select(
         "rec_offset", "rec_key", "record_ts",
         record_ms("record_ts").alias("record_ms"),
         "timestamp", ns_to_ms("timestamp").alias("event_ms"),
         "sessionId", "deviceId", *DECLARED_CHANNELS,
-        *(["doc"] if keep_doc else []))
-    return out.dropDuplicates(["rec_offset"]) if distinct else out
+        *(["doc"] if keep_doc else []),
+        F.col("doc").isNotNull().alias("_decoded"))
+    if distinct:
+        out = out.dropDuplicates(["rec_offset"])
+    return out.where(F.col("_decoded")).drop("_decoded")
 
 
 def frame_rejects(records: DataFrame) -> DataFrame:
@@ -74,8 +78,8 @@ def frame_rejects(records: DataFrame) -> DataFrame:
     doc = record_doc(F.col("value"))
     return (records.select("rec_offset", record_reason(F.col("value"), doc)
                            .alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .dropDuplicates(["rec_offset"]))
+            .dropDuplicates(["rec_offset"])
+            .where(F.col("reason").isNotNull()))
 
 
 def decode_alert_columns(records: DataFrame) -> DataFrame:
@@ -130,14 +134,14 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     cols = ["rec_offset", "key", "record_ts", "title", "alert_id", "alert_ms",
             "latitude", "longitude", "wrapped"]
     return (decode_alert_columns(records)
+            .dropDuplicates(["rec_offset"])
             .where(F.col("reason").isNull())
-            .select(*cols)
-            .dropDuplicates(["rec_offset"]))
+            .select(*cols))
 
 
 def alert_rejects(records: DataFrame) -> DataFrame:
     """Alert records refused by ``decode_alerts``, with their reason."""
     return (decode_alert_columns(records)
-            .where(F.col("reason").isNotNull())
             .select("rec_offset", "reason")
-            .dropDuplicates(["rec_offset"]))
+            .dropDuplicates(["rec_offset"])
+            .where(F.col("reason").isNotNull()))

@@ -122,17 +122,18 @@ def accelerometer_chart(telemetry: DataFrame, span_ms: int = 20_000) -> DataFram
 
 def relay_messages(records: DataFrame, source: str) -> DataFrame:
     """Records whose value is one JSON object, with member streamId set to the key."""
-    staged = records.dropDuplicates(["rec_offset"]).select(
+    staged = records.select(
         "rec_offset", "rec_key", "record_ts",
         J.parse_json_object(F.col("value")).alias("doc"))
-    staged = staged.where(F.col("doc").isNotNull())
     members = F.map_filter(F.try_variant_get("doc", "$", "map<string,variant>"),
                            lambda k, v: k != F.lit("streamId"))
     message = F.to_variant_object(F.map_concat(
         members, F.create_map(F.lit("streamId"), F.col("rec_key").cast("variant"))))
-    return staged.select(F.lit(source).alias("source"), "rec_offset",
-                         F.col("rec_key").alias("streamId"), "record_ts",
-                         F.to_json(message).alias("message"))
+    relayed = staged.select(F.lit(source).alias("source"), "rec_offset",
+                            F.col("rec_key").alias("streamId"), "record_ts",
+                            F.when(F.col("doc").isNotNull(), F.to_json(message))
+                            .alias("message"))
+    return relayed.dropDuplicates(["rec_offset"]).where(F.col("message").isNotNull())
 
 
 def console_relay(frame_records: DataFrame, alert_records: DataFrame) -> DataFrame:

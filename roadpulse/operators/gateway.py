@@ -31,10 +31,11 @@ def parse_bodies(bodies: DataFrame, strip_bom: bool = True) -> DataFrame:
     if strip_bom:
         text = F.regexp_replace(text, "^" + BOM, "")
     staged = bodies.withColumn("_text", text)
-    staged = staged.withColumn("shape", J.text_shape("_text"))
+    staged = staged.withColumn("_shape", J.text_shape("_text"))
+    staged = staged.withColumn(
+        "doc", F.when(F.col("_shape").isNotNull(), F.try_parse_json("_text")))
     return staged.withColumn(
-        "doc", F.when(F.col("shape").isNotNull(), F.try_parse_json("_text"))
-    ).withColumn("shape", F.when(F.col("doc").isNotNull(), F.col("shape"))).drop("_text")
+        "shape", F.when(F.col("doc").isNotNull(), F.col("_shape"))).drop("_text", "_shape")
 
 
 def gateway_ingest(bodies: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def gateway_ingest(bodies: DataFrame) -> DataFrame:
     'not_object', 'no_session' (no member sessionId; a null passes). One row
     per post_id with ``doc`` kept for later steps.
     """
-    parsed = parse_bodies(bodies.dropDuplicates(["post_id"]))
+    parsed = parse_bodies(bodies)
     session = J.member("doc", "sessionId")
     parsed = parsed.withColumn("_session", F.when(F.col("shape") == "object", session))
     reason = (F.when(~F.coalesce(media_type(F.col("content_type")).rlike(JSON_MEDIA),
@@ -58,12 +59,14 @@ def gateway_ingest(bodies: DataFrame) -> DataFrame:
     typed = J.typed_members(
         staged.withColumn("_doc_ok", F.when(F.col("accepted"), F.col("doc"))),
         "_doc_ok", {"key": ("sessionId", "string")},
-        ["post_id", "accepted", "reason", "received_ts", "doc"])
+        ["post_id", "accepted", "reason", "received_ts", "_doc_ok"])
+    # Parsing happens before the deduplicating aggregate and later filters
+    # (on ``accepted``) sit above it, so each body is parsed once.
     return typed.select(
         "post_id", "accepted", "reason", "key",
         F.col("received_ts").alias("record_ts"),
-        F.when(F.col("accepted"), F.to_json("doc")).alias("value"),
-        F.when(F.col("accepted"), F.col("doc")).alias("doc"))
+        F.to_json("_doc_ok").alias("value"),
+        F.col("_doc_ok").alias("doc")).dropDuplicates(["post_id"])
 
 
 def gateway_records(ingested: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ UNITS_NS = {"1ns": 1, "1us": 1_000, "1ms": 1_000_000, "1s": 1_000_000_000}
 def payload_elements(bodies: DataFrame) -> DataFrame:
     """Object elements of the ``payload`` array of bodies that are one JSON
     object (a byte-order mark is not allowed), with name and integer time."""
-    parsed = parse_bodies(bodies.dropDuplicates(["post_id"]), strip_bom=False)
-    parsed = parsed.where(F.col("shape") == "object")
+    parsed = parse_bodies(bodies, strip_bom=False).select(
+        "post_id", F.when(F.col("shape") == "object", F.col("doc")).alias("doc"))
+    parsed = parsed.dropDuplicates(["post_id"]).where(F.col("doc").isNotNull())
     elements = parsed.select(
         "post_id",
         F.posexplode(F.try_variant_get("doc", "$.payload", "array<variant>"))

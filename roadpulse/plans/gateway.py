@@ -30,11 +30,12 @@ def run_gateway_ingest(spark: SparkSession, folder: str,
     """Write accepted records keyed by session and the quarantined rejects."""
     out_dir = out_dir or new_run_dir(spark, "gateway_ingest")
     rows = gateway_ingest(spark, folder)
-    sinks.write_table(rows, f"{out_dir}/ingested", partition_by=["accepted"])
+    sinks.write_table(rows, f"{out_dir}/ingested")
     stored = sinks.read_back(spark, f"{out_dir}/ingested")
-    sinks.write_records(stored.where("accepted").select("key", "value"),
+    sinks.write_records(stored.where(F.col("accepted")).select("key", "value"),
                         f"{out_dir}/raw")
-    return stored.select("post_id", "accepted", "reason", "key", "record_ts", "value")
+    sinks.write_table(stored.where(~F.col("accepted")), f"{out_dir}/quarantine")
+    return stored
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
