@@ -114,3 +114,35 @@ def run_model_alerts(spark: SparkSession, folder: str,
     stored = sinks.read_back(spark, f"{out_dir}/alerts")
     sinks.write_records(sinks.alert_records(stored), f"{out_dir}/events")
     return stored
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+PREPARE_TRAINING_SAMPLES_SQL = """
+SELECT sample_id, coalesce(accel_x, 0.0) AS x, coalesce(accel_y, 0.0) AS y,
+  coalesce(accel_z, 0.0) AS z, CASE WHEN crash THEN 1 ELSE 0 END AS label
+FROM (SELECT DISTINCT ON (sample_id) * FROM crash_samples)"""
+
+EVALUATE_THRESHOLD_RULE_SQL = """
+WITH prepared AS (""" + PREPARE_TRAINING_SAMPLES_SQL + """),
+scored AS (SELECT label, CASE WHEN abs(x) + abs(y) + abs(z) > 25 THEN 1 ELSE 0 END AS prediction
+           FROM prepared),
+per_class AS (
+  SELECT c AS cls,
+    count(*) FILTER (WHERE label = c AND prediction = c) AS tp,
+    count(*) FILTER (WHERE prediction = c) AS predicted,
+    count(*) FILTER (WHERE label = c) AS actual
+  FROM scored, (VALUES (0), (1)) v(c) GROUP BY c
+),
+stats AS (
+  SELECT cls, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS p,
+    CASE WHEN actual > 0 THEN tp / actual ELSE 0 END AS r, actual
+  FROM per_class
+),
+f AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END AS f1 FROM stats),
+total AS (SELECT sum(actual) AS n, sum(CASE WHEN cls = 0 THEN 0 ELSE 0 END) AS z FROM f),
+acc AS (SELECT count(*) FILTER (WHERE label = prediction) / count(*) AS a FROM scored)
+SELECT CAST(cls AS VARCHAR) AS class, p AS precision, r AS recall, f1, actual AS support FROM f
+UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f1), sum(actual) FROM f
+UNION ALL SELECT 'weighted avg', sum(p * actual) / sum(actual), sum(r * actual) / sum(actual),
+  sum(f1 * actual) / sum(actual), sum(actual) FROM f
+UNION ALL SELECT 'accuracy', a, a, a, (SELECT n FROM total) FROM acc"""

@@ -10,6 +10,7 @@ from roadpulse.functions.time import idiv
 from roadpulse.operators import panels as Pn
 from roadpulse.operators import points as Pt
 from roadpulse.plans.detection import frames
+from roadpulse.plans.reference_sql import FRAMES_CTE
 from roadpulse.session import new_run_dir, ship_package
 from roadpulse.sources import sinks
 from roadpulse.sources.tables import read_table
@@ -90,3 +91,90 @@ def downsample_series(spark: SparkSession, folder: str, start_ns=None,
                       stop_ns=None, every_ns: int = Pn.DEFAULT_EVERY_NS) -> DataFrame:
     return Pn.downsample(store_points(spark, folder).drop("writes"),
                          start_ns, stop_ns, every_ns)
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+STORE_POINTS_CTE = """
+lines AS (SELECT DISTINCT ON (batch_id, line_no) * FROM series_points),
+store_points AS (
+  SELECT _measurement, sessionId, deviceId, _time, _field,
+    arg_max_null(_value, (batch_id, line_no)) AS _value, count(*) AS writes
+  FROM lines GROUP BY _measurement, sessionId, deviceId, _time, _field
+)"""
+
+STORE_POINTS_SQL = "WITH " + STORE_POINTS_CTE + "\nSELECT * FROM store_points"
+
+
+def _downsample_sql(where: str) -> str:
+    return "WITH " + STORE_POINTS_CTE + f""",
+selected AS (SELECT * FROM store_points WHERE {where}),
+bounds AS (SELECT min(_time) AS start_ns, max(_time) + 1 AS stop_ns FROM selected),
+means AS (
+  SELECT _measurement, sessionId, deviceId, _field,
+    least((_time // 60000000000 + 1) * 60000000000, (SELECT stop_ns FROM bounds)) AS _time,
+    avg(_value) AS _value, count(*) AS points
+  FROM selected
+  WHERE _time >= (SELECT start_ns FROM bounds) AND _time < (SELECT stop_ns FROM bounds)
+  GROUP BY _measurement, sessionId, deviceId, _field, _time // 60000000000
+)"""
+
+
+DOWNSAMPLE_SERIES_SQL = _downsample_sql("TRUE") + "\nSELECT * FROM means"
+
+ACCELEROMETER_PANEL_SQL = _downsample_sql(
+    "_measurement = 'sensordata' AND _field IN "
+    "('accelerometer-x', 'accelerometer-y', 'accelerometer-z')") + """
+SELECT sessionId, deviceId, _field, _time, _value FROM means"""
+
+ROUTE_PANEL_SQL = _downsample_sql(
+    "_measurement = 'sensordata' AND _field IN "
+    "('location-latitude', 'location-longitude')") + """
+SELECT sessionId, deviceId, _time,
+  max(CASE WHEN _field = 'location-latitude' THEN _value END) AS latitude,
+  max(CASE WHEN _field = 'location-longitude' THEN _value END) AS longitude
+FROM means GROUP BY sessionId, deviceId, _time"""
+
+LATE_ROWS_SQL = "WITH " + FRAMES_CTE + """,
+keyed AS (
+  SELECT rec_offset, rec_key AS key, record_ms,
+    max(record_ms) OVER (PARTITION BY rec_key ORDER BY rec_offset
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ms
+  FROM frames WHERE rec_key IS NOT NULL
+)
+SELECT rec_offset, key, record_ms, (record_ms // 1000) * 1000 + 1000 AS window_end_ms,
+  max_seen_ms, max_seen_ms - record_ms AS lateness_ms
+FROM keyed WHERE (record_ms // 1000) * 1000 + 2000 <= max_seen_ms"""
+
+ARCHIVE_POINTS_CTE = FRAMES_CTE + """,
+frame_points AS (
+  SELECT rec_offset, 'sensordata' AS _measurement, sessionId, deviceId,
+    "timestamp" AS _time, f.name AS _field,
+    CASE f.name WHEN 'accelerometer-x' THEN "accelerometer-x"
+                WHEN 'accelerometer-y' THEN "accelerometer-y"
+                WHEN 'accelerometer-z' THEN "accelerometer-z"
+                WHEN 'location-latitude' THEN "location-latitude"
+                ELSE "location-longitude" END AS _value
+  FROM frames, (VALUES ('accelerometer-x'), ('accelerometer-y'), ('accelerometer-z'),
+                       ('location-latitude'), ('location-longitude')) f(name)
+  WHERE "timestamp" IS NOT NULL
+),
+archive_points AS (
+  SELECT _measurement, sessionId, deviceId, _time, _field,
+    arg_max(_value, rec_offset) AS _value
+  FROM frame_points WHERE _value IS NOT NULL
+  GROUP BY _measurement, sessionId, deviceId, _time, _field
+)"""
+
+ARCHIVE_POINTS_SQL = "WITH " + ARCHIVE_POINTS_CTE + "\nSELECT * FROM archive_points"
+
+UPSERT_POINTS_SQL = "WITH " + ARCHIVE_POINTS_CTE + ", " + STORE_POINTS_CTE.strip() + """
+SELECT coalesce(n._measurement, e._measurement) AS _measurement,
+  CASE WHEN n._field IS NOT NULL THEN n.sessionId ELSE e.sessionId END AS sessionId,
+  CASE WHEN n._field IS NOT NULL THEN n.deviceId ELSE e.deviceId END AS deviceId,
+  coalesce(n._time, e._time) AS _time, coalesce(n._field, e._field) AS _field,
+  CASE WHEN n._field IS NOT NULL THEN n._value ELSE e._value END AS _value,
+  CASE WHEN n._field IS NOT NULL THEN 'new' ELSE 'existing' END AS source
+FROM archive_points n FULL OUTER JOIN store_points e
+  ON n._measurement = e._measurement AND n.sessionId IS NOT DISTINCT FROM e.sessionId
+  AND n.deviceId IS NOT DISTINCT FROM e.deviceId AND n._time = e._time
+  AND n._field = e._field"""

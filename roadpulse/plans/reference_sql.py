@@ -16,44 +16,45 @@ CHANNELS = [
 ]
 
 
-def _number(doc: str, member: str) -> str:
-    p = f"'$.\"{member}\"'"
-    return (f"CASE WHEN json_type({doc}, {p}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
-            f"THEN CAST(json_extract({doc}, {p}) AS DOUBLE) END")
-
-
-def _integer(doc: str, member: str) -> str:
-    p = f"'$.\"{member}\"'"
-    return (f"CASE WHEN json_type({doc}, {p}) IN ('BIGINT', 'UBIGINT') "
-            f"THEN TRY_CAST(json_extract_string({doc}, {p}) AS BIGINT) END")
-
-
-def _string(doc: str, member: str) -> str:
-    p = f"'$.\"{member}\"'"
-    return (f"CASE WHEN json_type({doc}, {p}) = 'VARCHAR' "
-            f"THEN json_extract_string({doc}, {p}) END")
-
-
 def floor_div(expr: str, d: int) -> str:
     return f"(({expr}) - ((({expr}) % {d}) + {d}) % {d}) // {d}"
 
 
-_CHANNEL_COLS = ",\n    ".join(f'{_number("value", c)} AS "{c}"' for c in CHANNELS)
+def _member(name: str, types: tuple[str, ...], cast: str) -> str:
+    kinds = ", ".join(f"'{t}'" for t in types)
+    return (f"max(CASE WHEN m.key = '{name}' AND m.t IN ({kinds}) "
+            f"THEN TRY_CAST(m.v AS {cast}) END)")
+
 
-# Decoded frames: one row per rec_offset whose value is one JSON object.
+_NUMBER = ("DOUBLE", "BIGINT", "UBIGINT")
+_CHANNEL_COLS = ",\n    ".join(
+    f'{_member(c, _NUMBER, "DOUBLE")} AS "{c}"' for c in CHANNELS)
+
+# Decoded frames: one row per rec_offset whose value is one JSON object. A
+# member repeated within one object keeps its last occurrence.
 FRAMES_CTE = f"""
 frames_raw AS (
   SELECT DISTINCT ON (rec_offset) * FROM frame_records
 ),
+frames_obj AS (
+  SELECT * FROM frames_raw
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+),
+frame_members AS (
+  SELECT o.rec_offset, e.key, arg_max(e.value, e.id) AS v, arg_max(e.type, e.id) AS t
+  FROM frames_obj o, json_each(o.value) e GROUP BY o.rec_offset, e.key
+),
 frames_typed AS (
-  SELECT rec_offset, rec_key, record_ts,
-    epoch_ms(record_ts) AS record_ms,
-    {_integer("value", "timestamp")} AS "timestamp",
-    {_string("value", "sessionId")} AS "sessionId",
-    {_string("value", "deviceId")} AS "deviceId",
+  SELECT o.rec_offset, any_value(o.rec_key) AS rec_key, any_value(o.record_ts) AS record_ts,
+    epoch_ms(any_value(o.record_ts)) AS record_ms,
+    {_member("timestamp", ("BIGINT", "UBIGINT"), "BIGINT")} AS "timestamp",
+    max(CASE WHEN m.key = 'sessionId' AND m.t = 'VARCHAR'
+        THEN json_extract_string(m.v, '$') END) AS "sessionId",
+    max(CASE WHEN m.key = 'deviceId' AND m.t = 'VARCHAR'
+        THEN json_extract_string(m.v, '$') END) AS "deviceId",
     {_CHANNEL_COLS}
-  FROM frames_raw
-  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+  FROM frames_obj o LEFT JOIN frame_members m ON m.rec_offset = o.rec_offset
+  GROUP BY o.rec_offset
 ),
 frames AS (
   SELECT *, {floor_div('"timestamp"', 1000000)} AS event_ms FROM frames_typed

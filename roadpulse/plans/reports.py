@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import detect as Dt
 from roadpulse.operators.decode import ACCELEROMETER, DECLARED_CHANNELS
 from roadpulse.plans.detection import detector_rows, frames
+from roadpulse.plans.reference_sql import CHANNELS, FRAMES_CTE
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +58,21 @@ def force_quantiles(spark: SparkSession, folder: str,
         "deviceId", "rows", "max_force", "over_25",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"),
         F.col("_q")[2].alias("p999"))
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+SESSION_SUMMARY_SQL = "WITH " + FRAMES_CTE + """
+SELECT rec_key AS key, count(*) AS frames, count(DISTINCT "deviceId") AS devices,
+  min(event_ms) AS first_event_ms, max(event_ms) AS last_event_ms,
+  min(record_ts) AS first_record_ts, max(record_ts) AS last_record_ts,
+  count(*) FILTER (WHERE "location-latitude" IS NOT NULL
+                     AND "location-longitude" IS NOT NULL) AS with_position,
+  max(abs("accelerometer-x") + abs("accelerometer-y") + abs("accelerometer-z")) AS max_force
+FROM frames WHERE rec_key IS NOT NULL GROUP BY rec_key"""
+
+CHANNEL_COVERAGE_SQL = "WITH " + FRAMES_CTE + ",\nstacked AS (\n" + "\n  UNION ALL\n".join(
+    f"""  SELECT rec_key AS key, '{c}' AS channel, count(*) AS frames,
+    count("{c}") AS with_value FROM frames WHERE rec_key IS NOT NULL GROUP BY rec_key"""
+    for c in CHANNELS) + """
+)
+SELECT key, channel, frames, with_value, with_value / frames AS share FROM stacked"""
