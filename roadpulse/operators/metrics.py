@@ -40,20 +40,25 @@ def payload_elements(bodies: DataFrame) -> DataFrame:
 
 
 def agent_metrics(bodies: DataFrame) -> DataFrame:
-    """One metric per payload element with at least one numeric field."""
-    elements = payload_elements(bodies)
-    leaves = flatten_leaves(elements, ["post_id", "position"], "element",
+    """One metric per payload element with at least one numeric field.
+
+    The element's name and time ride along with its id through the
+    flattening, so no join back to the elements is needed; an element
+    without numeric leaves simply yields no row.
+    """
+    ids = ["post_id", "position", "name", "time"]
+    leaves = flatten_leaves(payload_elements(bodies), ids, "element",
                             sep="_", skip_top=("name", "time"))
     leaves = J.with_kind(leaves, "v", "_kind").where(
         F.col("_kind").isin("integer", "number")).drop("_kind")
-    leaves = resolve_paths(leaves, ["post_id", "position"])
-    fields = leaves.groupBy("post_id", "position").agg(
+    leaves = resolve_paths(leaves, ids)
+    fields = leaves.groupBy(*ids).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(
             "path", F.try_variant_get("v", "$", "double"))))).alias("fields"))
     tags = F.when(F.col("name").isNotNull(),
                   F.create_map(F.lit("name"), F.col("name"))).otherwise(
         F.create_map().cast("map<string,string>"))
-    return elements.join(fields, ["post_id", "position"]).select(
+    return fields.select(
         "post_id", "position", F.lit(METRIC_NAME).alias("name"),
         tags.alias("tags"), "fields", F.col("time").alias("timestamp"))
 
