@@ -142,6 +142,27 @@ def console_relay(frame_records: DataFrame, alert_records: DataFrame) -> DataFra
         relay_messages(alert_records, "alerts"))
 
 
+def route_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the relayed console feed into alerts and telemetry.
+
+    A message is an alert when its member ``alert`` is set (an object) and
+    telemetry when ``accelerometer-x`` is a non-zero number; the two tests
+    are independent, so one message can be both or neither.
+    """
+    doc = F.try_parse_json("message")
+    staged = feed.withColumn("_doc", doc)
+    staged = staged.withColumn("_alert", J.member("_doc", "alert")).withColumn(
+        "_x", J.member("_doc", "accelerometer-x"))
+    staged = staged.withColumn("_alert_kind", F.schema_of_variant("_alert")).withColumn(
+        "_x_kind", F.schema_of_variant("_x"))
+    is_alert = F.coalesce(F.col("_alert_kind").startswith("OBJECT"), F.lit(False))
+    x = F.when(F.col("_x_kind").isin(*J.NUMBER_SCHEMAS) | F.col("_x_kind").startswith("DECIMAL"),
+               F.try_variant_get("_x", "$", "double"))
+    is_telemetry = F.coalesce(x != 0, F.lit(False))
+    drop = ["_doc", "_alert", "_x", "_alert_kind", "_x_kind"]
+    return (staged.where(is_alert).drop(*drop), staged.where(is_telemetry).drop(*drop))
+
+
 def fleet_view(state: DataFrame, trail: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per vehicle: latest state, trail summary and alert summary.
 

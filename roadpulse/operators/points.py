@@ -22,16 +22,29 @@ POINT_KEY = SERIES + ["_time", "_field"]
 LINE_BITS = 22
 
 
+def point_time(time_column: str | None = "timestamp") -> Column:
+    """A point's time in ns: the named ns column, or else record time.
+
+    The choice is made once per job, not per row: with no column the
+    record's millisecond time is scaled to ns.
+    """
+    if time_column is None:
+        return F.col("record_ms") * F.lit(1_000_000)
+    return F.col(time_column)
+
+
 def frames_to_points(frames: DataFrame, measurement: str = "sensordata",
-                     fields=tuple(POINT_FIELDS)) -> DataFrame:
-    """One point per frame and non-null field, timed by the frame's ns timestamp.
+                     fields=tuple(POINT_FIELDS),
+                     time_column: str | None = "timestamp") -> DataFrame:
+    """One point per frame and non-null field, timed by ``point_time``.
 
-    Keeps ``rec_offset`` as the write order. Frames without a timestamp or
+    Keeps ``rec_offset`` as the write order. Frames without a time or
     without any field write nothing.
     """
-    f = frames.where(F.col("timestamp").isNotNull())
+    f = frames.withColumn("_time", point_time(time_column)).where(
+        F.col("_time").isNotNull())
     stacked = f.select(
-        "rec_offset", "sessionId", "deviceId", F.col("timestamp").alias("_time"),
+        "rec_offset", "sessionId", "deviceId", "_time",
         F.explode(F.array(*[F.struct(F.lit(c).alias("_field"), F.col(c).alias("_value"))
                             for c in fields])).alias("p"))
     return stacked.where(F.col("p._value").isNotNull()).select(

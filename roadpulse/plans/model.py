@@ -14,13 +14,22 @@ from roadpulse.operators import model as Md
 from roadpulse.plans.detection import detector_rows, threshold_alerts
 from roadpulse.session import new_run_dir, work_dir
 from roadpulse.sources import sinks
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import read_table, read_training_csv
 
 MODEL_VERSION = "tree-v1"
 
 
-def prepare_training_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return Md.prepare_samples(read_table(spark, folder, "crash_samples"))
+def labelled_samples(spark: SparkSession, folder: str,
+                     export_csv: str | None = None) -> DataFrame:
+    """The labelled samples: the CSV export when given, else the landed table."""
+    if export_csv is not None:
+        return read_training_csv(spark, export_csv)
+    return read_table(spark, folder, "crash_samples")
+
+
+def prepare_training_samples(spark: SparkSession, folder: str,
+                             export_csv: str | None = None) -> DataFrame:
+    return Md.prepare_samples(labelled_samples(spark, folder, export_csv))
 
 
 def split_training_samples(spark: SparkSession, folder: str,
@@ -36,10 +45,11 @@ def default_model_dir(spark: SparkSession, folder: str) -> str:
 
 
 def train_crash_model(spark: SparkSession, folder: str,
-                      model_dir: str | None = None) -> DataFrame:
+                      model_dir: str | None = None,
+                      export_csv: str | None = None) -> DataFrame:
     """Fit the tree on the training rows, save it with its held-out report."""
     model_dir = model_dir or default_model_dir(spark, folder)
-    split = Md.split_samples(prepare_training_samples(spark, folder)).cache()
+    split = Md.split_samples(prepare_training_samples(spark, folder, export_csv)).cache()
     try:
         model = Md.train_tree(split.where(~F.col("is_test")))
         Md.save_model(model, f"{model_dir}/model")

@@ -8,6 +8,8 @@ and only the columns a job selects are read from Parquet. Landing replays
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 POSTED_BODIES = ("post_id BIGINT, received_ts TIMESTAMP, "
                  "content_type STRING, body STRING")
@@ -70,3 +72,20 @@ def distinct_landed(df: DataFrame, name: str) -> DataFrame:
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table and keep one row per landing id."""
     return distinct_landed(read_table(spark, folder, name), name)
+
+
+def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a labelled sample export written as CSV with a header row.
+
+    The declared schema is applied (no type inference); columns are matched
+    by the header's names, so their order in the file does not matter.
+    """
+    schema = T.StructType.fromDDL(CRASH_SAMPLES)
+    raw = spark.read.option("header", "true").csv(path)  # every column as text
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+                        for f in schema.fields])
+
+
+def write_training_csv(samples: DataFrame, path: str) -> None:
+    """Export labelled samples as CSV with a header row."""
+    samples.write.mode("overwrite").option("header", "true").csv(path)

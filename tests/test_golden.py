@@ -210,3 +210,42 @@ def test_agent_metric_fields_and_unit(spark):
     assert m.tags == {"name": "battery"} and m.fields == {"values_level": 0.5}
     msg = M.metric_records(metrics, "p", "t", "k", unit="1s").first()
     assert msg.topic_name == "p-t" and '"timestamp":1' in msg.message
+
+
+def test_training_csv_round_trip(spark, tmp_path):
+    from roadpulse.sources.tables import read_table, read_training_csv, write_training_csv
+    from tests.compare import data_dir
+    samples = read_table(spark, data_dir("sf0.001"), "crash_samples", spread=False)
+    path = str(tmp_path / "export")
+    write_training_csv(samples.select("crash", "accel_z", *[c for c in samples.columns
+                                                             if c not in ("crash", "accel_z")]),
+                       path)
+    back = read_training_csv(spark, path)
+    assert back.dtypes == samples.dtypes
+    cols = ["sample_id", "accel_x", "accel_y", "accel_z", "crash"]
+    assert sorted(back.select(*cols).collect()) == sorted(samples.select(*cols).collect())
+
+
+def test_tap_counts_without_changing_rows(spark):
+    from roadpulse.operators.observe import tap
+    df, seen = tap(spark.range(10), "ten")
+    assert df.count() == 10
+    assert seen.get == {"rows": 10}
+
+
+def test_route_messages_splits_the_feed(spark):
+    feed = spark.createDataFrame(
+        [(1, '{"alert": {"title": "t"}, "streamId": "a"}'),
+         (2, '{"accelerometer-x": 0.5, "streamId": "a"}'),
+         (3, '{"accelerometer-x": 0, "streamId": "a"}'),
+         (4, '{"alert": {"title": "t"}, "accelerometer-x": 2}')], "id long, message string")
+    alerts, telemetry = Fl.route_messages(feed)
+    assert sorted(r.id for r in alerts.collect()) == [1, 4]
+    assert sorted(r.id for r in telemetry.collect()) == [2, 4]
+
+
+def test_points_can_take_record_time(spark):
+    frames = Dc.decode_frames(records(spark, [
+        (0, "s", 7, {"timestamp": 5, "sessionId": "s", "accelerometer-x": 1.0})]))
+    p = Pt.frames_to_points(frames, time_column=None).first()
+    assert p._time == 7_000_000
