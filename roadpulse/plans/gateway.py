@@ -94,20 +94,23 @@ def sensor_table(spark: SparkSession, folder: str) -> DataFrame:
     return aligned(spark, folder)
 
 
-def store_sensor_table(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def store_sensor_table(spark: SparkSession, folder: str, out_dir: str,
+                       readings_df: DataFrame | None = None) -> DataFrame:
     """Write the aligned rows as a durable table and read them back."""
-    sinks.write_table(aligned(spark, folder), f"{out_dir}/sensor_table")
+    rows = Al.sensor_table(readings_df) if readings_df is not None else aligned(spark, folder)
+    sinks.write_table(rows, f"{out_dir}/sensor_table")
     return sinks.read_back(spark, f"{out_dir}/sensor_table")
 
 
 def crashes_from_bodies_stages(spark: SparkSession, folder: str,
-                               out_dir: str | None = None) -> dict:
+                               out_dir: str | None = None,
+                               readings_df: DataFrame | None = None) -> dict:
     """Raw bodies to alerts, with the aligned rows stored between the stages.
 
     Returns the DataFrames of each stage, all reading the stored table.
     """
     out_dir = out_dir or new_run_dir(spark, "crashes_from_bodies")
-    table = store_sensor_table(spark, folder, out_dir)
+    table = store_sensor_table(spark, folder, out_dir, readings_df)
     rows = Dt.detector_rows(Al.aligned_as_frames(table))
     windows = Dt.force_windows(rows)
     candidates = Dt.crash_candidates(windows)
@@ -123,26 +126,34 @@ def crashes_from_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts at each stage from bodies to alerts, stored with the run."""
-    stages = crashes_from_bodies_stages(spark, folder)
-    bodies = read_table(spark, folder, "posted_bodies")
-    ing = ingested(spark, folder)
-    parts = [
-        ("bodies", bodies.select("post_id").distinct()),
-        ("accepted", ing.where(F.col("accepted"))),
-        ("readings", readings(spark, folder)),
-        ("aligned_rows", stages["aligned"]),
-        ("detector_rows", stages["detector_rows"]),
-        ("force_windows", stages["force_windows"]),
-        ("candidates", stages["candidates"]),
-        ("alerts", stages["alerts"]),
-    ]
-    counts = None
-    for name, df in parts:
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("stage"), "rows")
-        counts = one if counts is None else counts.unionByName(one)
-    sinks.write_table(counts.coalesce(1), f"{stages['out_dir']}/stage_counts")
+    """Row counts at each stage from bodies to alerts, stored with the run.
+
+    The bodies are decoded once and kept for the run; the later stages read
+    the stored aligned table.
+    """
+    ing = ingested(spark, folder).persist()
+    try:
+        accepted = ing.where(F.col("accepted"))
+        reading_rows = G.envelope_readings(accepted)
+        stages = crashes_from_bodies_stages(spark, folder, readings_df=reading_rows)
+        parts = [
+            ("bodies", ing),
+            ("accepted", accepted),
+            ("readings", reading_rows),
+            ("aligned_rows", stages["aligned"]),
+            ("detector_rows", stages["detector_rows"]),
+            ("force_windows", stages["force_windows"]),
+            ("candidates", stages["candidates"]),
+            ("alerts", stages["alerts"]),
+        ]
+        counts = None
+        for name, df in parts:
+            one = df.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("stage"), "rows")
+            counts = one if counts is None else counts.unionByName(one)
+        sinks.write_table(counts.coalesce(1), f"{stages['out_dir']}/stage_counts")
+    finally:
+        ing.unpersist()
     return sinks.read_back(spark, f"{stages['out_dir']}/stage_counts")
 
 
