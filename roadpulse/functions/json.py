@@ -18,9 +18,6 @@ _ARRAY_TEXT = r"(?s)^[ \t\r\n]*\[.*\][ \t\r\n]*$"
 _STRING_TEXT = r'(?s)^[ \t\r\n]*".*"[ \t\r\n]*$'
 _SCALAR_TEXT = r"(?s)^[ \t\r\n]*[-0-9a-z][^ \t\r\n]*[ \t\r\n]*$"
 
-INTEGER_KINDS = ("integer",)
-NUMBER_KINDS = ("integer", "number")
-
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -141,46 +138,10 @@ def typed_members(df, doc: str, wanted: dict, keep: list) -> "DataFrame":
     return step2.select(*keep, *out)
 
 
-def is_number(v) -> Column:
-    return json_kind(v).isin(*NUMBER_KINDS)
-
-
-def as_double(v) -> Column:
-    """The value as DOUBLE when it is a JSON number; NULL otherwise."""
-    v = _c(v)
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
-
-
-def as_bigint(v) -> Column:
-    """The value as BIGINT when it is a JSON integer that fits; else NULL."""
-    v = _c(v)
-    return F.when(json_kind(v) == "integer", F.try_variant_get(v, "$", "bigint"))
 
 
-def as_string(v) -> Column:
-    """The value when it is a JSON string; NULL otherwise."""
-    v = _c(v)
-    return F.when(json_kind(v) == "string", F.try_variant_get(v, "$", "string"))
 
 
 def is_object(v) -> Column:
     return _c(v).isNotNull() & F.schema_of_variant(_c(v)).startswith("OBJECT")
 
-
-def is_array(v) -> Column:
-    return _c(v).isNotNull() & F.schema_of_variant(_c(v)).startswith("ARRAY")
-
-
-def value_text(v) -> Column:
-    """Text form used for values in long tables.
-
-    Strings as they are, booleans as 'true'/'false', objects and arrays as
-    JSON text, numbers and nulls as NULL.
-    """
-    v = _c(v)
-    kind = json_kind(v)
-    return (F.when(kind == "string", F.try_variant_get(v, "$", "string"))
-            .when(kind == "boolean",
-                  F.when(F.try_variant_get(v, "$", "boolean"), "true")
-                  .otherwise("false"))
-            .when(kind.isin("object", "array"), F.to_json(v)))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.functions import json as J
-from roadpulse.functions.time import record_ms
 
 RESERVED = ("timestamp",)
 SPARK_TYPES = {"BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),

@@ -35,8 +35,3 @@ def with_hopping_starts(df: DataFrame, time_ms, size_ms: int, hop_ms: int,
     if size_ms % hop_ms:
         out = out.where(F.col(name) + F.lit(size_ms) > t)
     return out
-
-
-def tumbling_start(time_ms, size_ms: int) -> Column:
-    """Start of the epoch-aligned tumbling window holding ``time_ms``."""
-    return idiv(time_ms, size_ms) * F.lit(size_ms)

@@ -4,7 +4,6 @@ and the dashboard panels."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.functions.time import idiv
 from roadpulse.operators import panels as Pn

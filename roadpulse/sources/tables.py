@@ -69,10 +69,6 @@ def distinct_landed(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(LANDING_IDS[name])
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table and keep one row per landing id."""
-    return distinct_landed(read_table(spark, folder, name), name)
-
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a labelled sample export written as CSV with a header row.
