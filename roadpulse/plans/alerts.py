@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.operators import alerts as A
 from roadpulse.operators import decode as Dc
 from roadpulse.plans.reference_sql import ALERTS_CTE
-from roadpulse.session import use_json_settings
+from roadpulse.session import new_run_dir, use_json_settings
+from roadpulse.sources import sinks
 from roadpulse.sources.tables import read_table
 
 
@@ -20,6 +21,17 @@ def decode_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts(spark, folder)
 
 
+def run_decode_alerts(spark: SparkSession, folder: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """Decode alert records into a table and quarantine records without an alert."""
+    use_json_settings(spark)
+    out_dir = out_dir or new_run_dir(spark, "decode_alerts")
+    records = read_table(spark, folder, "alert_records")
+    sinks.write_table(Dc.decode_alerts(records), f"{out_dir}/alerts")
+    sinks.write_table(Dc.alert_rejects(records), f"{out_dir}/quarantine")
+    return sinks.read_back(spark, f"{out_dir}/alerts")
+
+
 def suppress_alerts(spark: SparkSession, folder: str,
                     bucket_ms: int = 60_000) -> DataFrame:
     return A.suppress_alerts(alerts(spark, folder), bucket_ms)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from roadpulse.session import new_run_dir, use_json_settings
 from roadpulse.sources import sinks
 from roadpulse.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def ingested(spark: SparkSession, folder: str) -> DataFrame:
     use_json_settings(spark)
@@ -185,11 +189,11 @@ def metrics_relay(spark: SparkSession, folder: str, prefix: str = "telemetry",
     """Publish agent metrics as JSON records; skipped metrics are counted."""
     out_dir = out_dir or new_run_dir(spark, "metrics_relay")
     records = M.metric_records(agent_metrics(spark, folder), prefix, topic, key, unit)
-    skipped = spark.sparkContext.accumulator(0)
     sinks.write_table(records, f"{out_dir}/records")
     stored = sinks.read_back(spark, f"{out_dir}/records")
     bad = stored.where(F.col("message").isNull())
-    skipped.add(bad.count())
-    if skipped.value:
+    skipped = bad.count()
+    if skipped:
+        LOG.warning("metrics_relay skipped %d metrics that could not be encoded", skipped)
         sinks.write_table(bad.select("post_id", "position"), f"{out_dir}/skipped")
     return stored.where(F.col("message").isNotNull())

@@ -60,6 +60,19 @@ def upsert_points(spark: SparkSession, folder: str) -> DataFrame:
     return Pt.upsert_points(existing, archive_points(spark, folder))
 
 
+def run_upsert_points(spark: SparkSession, folder: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """Merge new points into the store and write the merged store.
+
+    The existing content and the new writes are both resolved by point key
+    before the merge, so merging the same new writes again rewrites the
+    same content.
+    """
+    out_dir = out_dir or new_run_dir(spark, "upsert_points")
+    write_points(upsert_points(spark, folder), f"{out_dir}/store")
+    return scan_points(spark, f"{out_dir}/store")
+
+
 def export_line_protocol(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     return Pt.export_lines(store_points(spark, folder))
