@@ -131,43 +131,64 @@ def evolve_schema(existing: T.StructType | None,
     return added
 
 
-def widen_to_table(rows: DataFrame, existing: T.StructType | None) -> DataFrame:
-    """Cast incoming columns to the table's types where the table already
-    has them (BIGINT values into a DOUBLE column), refusing lossy writes."""
+def fit_to_table(rows: DataFrame, existing: T.StructType | None) -> DataFrame:
+    """Fit incoming columns to the table's types and flag lossy rows.
+
+    A column the table already has keeps the table's type: BIGINT values go
+    into a DOUBLE column, any value into a STRING column as text, and a
+    DOUBLE into a BIGINT column only when it is a whole number. A row whose
+    value cannot be written without loss is flagged in ``_conflict``; the
+    column is never retyped.
+    """
     if existing is None:
-        return rows
+        return rows.withColumn("_conflict", F.lit(False))
     have = {f.name: f.dataType for f in existing.fields}
-    cols = []
+    cols, conflicts = [], []
     for f in rows.schema.fields:
+        c = F.col(f"`{f.name}`")
         target = have.get(f.name)
-        if target is not None and target != f.dataType:
-            if isinstance(target, T.DoubleType) and isinstance(f.dataType, T.LongType):
-                cols.append(F.col(f.name).cast("double").alias(f.name))
-                continue
-            if isinstance(target, T.StringType):
-                cols.append(F.col(f.name).cast("string").alias(f.name))
-                continue
-            raise ValueError(f"column {f.name!r} cannot be written as "
-                             f"{target.simpleString()}")
-        cols.append(F.col(f.name))
-    return rows.select(*cols)
+        if target is None or target == f.dataType:
+            cols.append(c)
+        elif isinstance(target, T.DoubleType) and isinstance(f.dataType, T.LongType):
+            cols.append(c.cast("double").alias(f.name))
+        elif isinstance(target, T.StringType):
+            cols.append(c.cast("string").alias(f.name))
+        elif isinstance(target, T.LongType) and isinstance(f.dataType, T.DoubleType):
+            whole = c.isNull() | (c == F.floor(c))
+            conflicts.append(~whole)
+            cols.append(F.when(whole, c.cast("bigint")).alias(f.name))
+        else:
+            conflicts.append(c.isNotNull())
+            cols.append(F.lit(None).cast(target).alias(f.name))
+    conflict = F.lit(False)
+    for flag in conflicts:
+        conflict = conflict | F.coalesce(flag, F.lit(False))
+    return rows.select(*cols, conflict.alias("_conflict"))
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, table_path: str,
-                 batch_id: int) -> None:
+                 batch_id: int, conflicts_path: str | None = None) -> None:
     """Create or evolve the table, then write one batch.
 
     The table is a Parquet folder with one partition per batch id, read
     with schema merging, so new columns appear as NULL in older batches.
     Writing a batch id again replaces that batch: replays add nothing.
-    An empty batch writes nothing.
+    Rows that would need a column retyped are left out of the table (and
+    their offsets written to ``conflicts_path`` when given). An empty batch
+    writes nothing.
     """
     existing = read_archive_schema(spark, table_path)
-    evolve_schema(existing, widen_to_table(rows, existing).drop("rec_offset").schema)
-    rows = widen_to_table(rows, existing)
-    if rows.isEmpty():
+    fitted = fit_to_table(rows, existing)
+    evolve_schema(existing, fitted.drop("rec_offset", "_conflict").schema)
+    if conflicts_path is not None:
+        (fitted.where(F.col("_conflict")).select("rec_offset")
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(conflicts_path))
+    kept = fitted.where(~F.col("_conflict")).drop("_conflict")
+    if kept.isEmpty():
         return
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (kept.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(table_path))
 
