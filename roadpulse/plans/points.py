@@ -89,14 +89,28 @@ def run_export_line_protocol(spark: SparkSession, folder: str,
     return stored
 
 
+def selected_points(spark: SparkSession, folder: str, fields: list[str],
+                    measurement: str = "sensordata") -> DataFrame:
+    """Stored points of one measurement and some fields.
+
+    The selection is applied to the write log before it is resolved: it
+    tests only point-key columns, so it commutes with resolution, and it
+    reaches the Parquet scan as pushed filters.
+    """
+    log = Pn.select_series(read_table(spark, folder, "series_points"), measurement, fields)
+    return Pt.store_points(log)
+
+
 def route_panel(spark: SparkSession, folder: str, start_ns=None, stop_ns=None,
                 every_ns: int = Pn.DEFAULT_EVERY_NS) -> DataFrame:
-    return Pn.route(store_points(spark, folder), start_ns, stop_ns, every_ns)
+    points = selected_points(spark, folder, list(Pn.POSITION_FIELDS))
+    return Pn.route(points, start_ns, stop_ns, every_ns)
 
 
 def accelerometer_panel(spark: SparkSession, folder: str, start_ns=None,
                         stop_ns=None, every_ns: int = Pn.DEFAULT_EVERY_NS) -> DataFrame:
-    return Pn.accelerometer(store_points(spark, folder), start_ns, stop_ns, every_ns)
+    points = selected_points(spark, folder, Pn.ACCEL_FIELDS)
+    return Pn.accelerometer(points, start_ns, stop_ns, every_ns)
 
 
 def downsample_series(spark: SparkSession, folder: str, start_ns=None,
