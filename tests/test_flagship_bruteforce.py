@@ -94,3 +94,15 @@ def test_bodies_to_alerts(spark, which):
     assert set(alerts) == set(want)
     for k, pos in want.items():
         assert all(math.isclose(a, b) for a, b in zip(alerts[k], pos)), k
+
+
+def test_stage_counts_follow_the_chain(spark):
+    folder = data_dir("sf0.01")
+    counts = {r.stage: r.rows for r in Gp.stage_counts(spark, folder).collect()}
+    assert list(counts) == ["bodies", "accepted", "readings", "aligned_rows",
+                            "detector_rows", "force_windows", "candidates", "alerts"]
+    assert counts["accepted"] <= counts["bodies"]
+    assert counts["detector_rows"] <= counts["aligned_rows"]
+    assert counts["alerts"] <= counts["candidates"] <= counts["force_windows"]
+    assert counts["alerts"] == len(alerts_from(aligned_rows(folder)))
+    assert counts["bodies"] == len(expected_ingest(folder))
