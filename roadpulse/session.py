@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # JSON bodies may repeat a member name; like common JSON parsers, the last
@@ -61,40 +62,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of the session.
+    """Let the Python workers of the session run this package's functions.
 
-    Jobs with pandas functions run package code on executors. When the
-    package was not shipped with ``--py-files``, it is zipped into the
-    shared work folder once per application and added with ``addPyFile``.
+    The functions travel inside the tasks that call them, so no executor
+    needs the package installed or a copy of its files.
     """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    shipped = spark.conf.get("spark.submit.pyFiles", "") or ""
-    if "roadpulse" in shipped:
-        _SHIPPED.add(sc.applicationId)
-        return
-    import os
-    import zipfile
-
     import roadpulse
-    folder = work_dir(spark)
-    if "://" in folder and not folder.startswith("file:"):
-        raise RuntimeError("ship the roadpulse package with --py-files; "
-                           "the work folder is not a local path")
-    folder = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(f"{folder}/pyfiles", exist_ok=True)
-    target = f"{folder}/pyfiles/roadpulse-{sc.applicationId}.zip"
-    root = os.path.dirname(os.path.abspath(roadpulse.__file__))
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    cloudpickle.register_pickle_by_value(roadpulse)
