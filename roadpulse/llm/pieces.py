@@ -20,51 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.words import Powers, RangeHashes, mix, text_chunks
+from roadpulse.llm.words import SPREAD, HashIndex, Powers, RangeHashes, mix, text_chunks
 from roadpulse.session import ship_package
 
 SPACE = "▁"
 _CHAR_BYTES = np.ones(256, np.int64)
 _CHAR_BYTES[0xC0:0xE0], _CHAR_BYTES[0xE0:0xF0], _CHAR_BYTES[0xF0:] = 2, 3, 4
 _BY_BYTES, _NONE = -1, -2
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class PieceTable:
-    """Finds pieces by hash; pieces that share a slot go to a further table."""
-
-    BITS = 18
-
-    def __init__(self, hashes: np.ndarray, ids: np.ndarray) -> None:
-        self.hashes = np.append(hashes, np.uint64(0))
-        self.ids = np.append(ids, _NONE)
-        self.tables = []
-        rest = np.arange(len(hashes))
-        while len(rest):
-            slots = self.slots(hashes[rest], len(self.tables))
-            _, first = np.unique(slots, return_index=True)
-            table = np.full(1 << self.BITS, len(hashes), np.int32)
-            table[slots[first]] = rest[first]
-            self.tables.append(table)
-            rest = np.delete(rest, first)
-
-    def slots(self, hashes: np.ndarray, table: int) -> np.ndarray:
-        return ((hashes * (_SPREAD + np.uint64(2 * table))) >> np.uint64(64 - self.BITS)).astype(np.int64)
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are pieces, and their ids."""
-        places, found = [], []
-        rest = np.arange(len(hashes))
-        for k, table in enumerate(self.tables):
-            near = table[self.slots(hashes, k)]
-            # a hash whose slot is free is no piece, in whichever table
-            taken = np.flatnonzero(near < len(self.ids) - 1)
-            near, rest, hashes = near[taken], rest[taken], hashes[taken]
-            same = self.hashes[near] == hashes
-            places.append(rest[same])
-            found.append(self.ids[near[same]])
-            rest, hashes = rest[~same], hashes[~same]
-        return np.concatenate(places), np.concatenate(found)
 
 
 class PieceLattice:
@@ -97,7 +59,7 @@ class PieceLattice:
         self.bytes = np.frombuffer(b"".join(names), np.uint8)
         self.powers = Powers()
         hashes = RangeHashes(self.bytes, self.powers).raw(self.begin[:-1], self.begin[1:])
-        self.table = PieceTable(hashes[plain], np.array(plain))
+        self.table = HashIndex(hashes[plain], np.array(plain))
         self.longest = max(len(names[i].decode()) for i in plain)
         scores = np.array([model.get_score(i) for i in ids])
         if (scores == np.round(scores)).all():
@@ -205,11 +167,11 @@ class PieceLattice:
 
         # sample backward, one piece of every word at a time
         text = np.searchsorted(offset, start, "right") - 1
-        seed = seeds[text] - offset[text].astype(np.uint64) * _SPREAD
+        seed = seeds[text] - offset[text].astype(np.uint64) * SPREAD
         node, at = self.base[np.searchsorted(self.known, words)][word] + (end - start), end
         out = np.full(len(data), _NONE, np.int32)
         while len(node):
-            draw = (mix(seed + at.astype(np.uint64) * _SPREAD) >> np.uint64(32)).astype(np.uint32)
+            draw = (mix(seed + at.astype(np.uint64) * SPREAD) >> np.uint64(32)).astype(np.uint32)
             edge = self.head[node]
             miss = np.flatnonzero(self.share[edge] < draw)
             while len(miss):

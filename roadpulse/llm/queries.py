@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.llm import contamination, fertility, pieces, sharding, warc
+from roadpulse.llm import contamination, fertility, html_text, pieces, sharding, similarity, toxicity, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,18 @@ def piece_sampling(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled SentencePiece segmentations of all documents, checked by decoding."""
     model = os.path.join(tokenizer_dir(), "piece_bpe_32k.model")
     return pieces.encode_documents(table(spark, folder, "documents"), model)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from votes and some labels."""
+    return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by their five-word shingles."""
+    return similarity.similar_documents(table(spark, folder, "documents"))

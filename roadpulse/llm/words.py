@@ -15,10 +15,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-#: Texts handled together, in bytes; one longer text is handled alone.
+#: Texts handled together, in bytes and rows; one longer text is handled alone.
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 1 << 14
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Odd, so that multiplying by it loses nothing, and without a pattern in its bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_BASE = SPREAD
 _BASE_INV = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 _WHITE = np.zeros(256, bool)
@@ -79,6 +82,43 @@ class RangeHashes:
         return mix(self.raw(start, end) + (end - start).astype(np.uint64))
 
 
+class HashIndex:
+    """Finds keys by hash; keys that share a slot go to a further table."""
+
+    BITS = 18
+
+    def __init__(self, hashes: np.ndarray, ids: np.ndarray) -> None:
+        self.hashes = np.append(hashes, np.uint64(0))
+        self.ids = np.append(ids, -1)
+        self.tables = []
+        rest = np.arange(len(hashes))
+        while len(rest):
+            slots = self.slots(hashes[rest], len(self.tables))
+            _, first = np.unique(slots, return_index=True)
+            table = np.full(1 << self.BITS, len(hashes), np.int32)
+            table[slots[first]] = rest[first]
+            self.tables.append(table)
+            rest = np.delete(rest, first)
+
+    def slots(self, hashes: np.ndarray, table: int) -> np.ndarray:
+        return ((hashes * (SPREAD + np.uint64(2 * table))) >> np.uint64(64 - self.BITS)).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are keys, and their ids."""
+        places, found = [], []
+        rest = np.arange(len(hashes))
+        for k, table in enumerate(self.tables):
+            near = table[self.slots(hashes, k)]
+            # a hash whose slot is free is no key, in whichever table
+            taken = np.flatnonzero(near < len(self.ids) - 1)
+            near, rest, hashes = near[taken], rest[taken], hashes[taken]
+            same = self.hashes[near] == hashes
+            places.append(rest[same])
+            found.append(self.ids[near[same]])
+            rest, hashes = rest[~same], hashes[~same]
+        return np.concatenate(places), np.concatenate(found)
+
+
 @dataclass
 class Words:
     """The words of a batch of texts, in order.
@@ -150,7 +190,7 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
     row = 0
     while row < len(texts):
         to = int(np.searchsorted(offset, offset[row] + chunk_bytes, "right")) - 1
-        to = min(max(to, row + 1), len(texts))
+        to = min(max(to, row + 1), row + CHUNK_ROWS, len(texts))
         yield row, to, data[offset[row]:offset[to]], offset[row:to + 1] - offset[row]
         row = to
 
