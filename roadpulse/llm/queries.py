@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.llm import contamination, fertility, html_text, pieces, sharding, similarity, toxicity, warc
+from roadpulse.llm import contamination, fertility, html_text, passages, pieces, sharding, similarity, toxicity, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by their five-word shingles."""
     return similarity.similar_documents(table(spark, folder, "documents"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that documents repeat from earlier ones."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
