@@ -45,20 +45,21 @@ def count_blocks(docs: DataFrame, text_col: str) -> int:
 def pack_blocks(docs: DataFrame, blocks: int, find: Callable[[Words], tuple[np.ndarray, ...]],
                 finish: Callable[..., tuple], lower: bool = True,
                 separators: np.ndarray = WHITE_SPACE) -> DataFrame:
-    """Pack the keys of all texts; ``docs`` has the columns ``id`` and ``text``.
+    """Pack the keys of all texts; ``docs`` has ``id``, ``text``, and maybe a number ``carried``.
 
     ``find`` returns keys, text numbers, and further values of some texts' words.
     ``finish`` gets these for a whole chunk with its ids, and returns sorted
     entries, values that go with them or None, and a row of facts per kind and
-    text. The facts travel with the ids in a block of their own, numbered below 0.
+    text; it also gets ``carried``, if there is one. The facts travel with the ids in a block of their own, numbered below 0.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 24
-        found, ids, size = [], [], 0
+        found, ids, carried, size = [], [], [], 0
 
         def packed() -> pa.RecordBatch:
             all_ids = pa.concat_arrays(ids)
-            entries, extra, facts = finish(*map(np.concatenate, zip(*found)), ids=all_ids)
+            more = {"carried": pa.concat_arrays(carried).to_numpy(zero_copy_only=False)} if carried else {}
+            entries, extra, facts = finish(*map(np.concatenate, zip(*found)), ids=all_ids, **more)
             own = (((entries >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
             edge = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else own
             ends = np.append(edge[1:], len(own))
@@ -76,14 +77,15 @@ def pack_blocks(docs: DataFrame, blocks: int, find: Callable[[Words], tuple[np.n
                 keys, texts, *values = find(words)
                 found.append((keys, texts + sum(map(len, ids)), *values))
                 ids.append(batch.column(0)[row:to])
+                carried += [c[row:to] for c in batch.columns[2:]]
                 size += len(keys)
                 if size >= CHUNK_ENTRIES or sum(map(len, ids)) >= CHUNK_TEXTS:
                     yield packed()
-                    found, ids, size, chunk = [], [], 0, chunk + 1
+                    found, ids, carried, size, chunk = [], [], [], 0, chunk + 1
         if ids:
             yield packed()
 
-    return docs.select("id", "text").mapInArrow(pack, PACKED)
+    return docs.select("id", "text", *(c for c in docs.columns if c == "carried")).mapInArrow(pack, PACKED)
 
 
 def merge_block(table: pa.Table, dtype: type = np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

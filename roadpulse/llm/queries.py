@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.llm import contamination, fertility, html_text, passages, pieces, sharding, similarity, toxicity, warc
+from roadpulse.llm import (
+    compression, contamination, fertility, html_text, passages, pieces, sharding, similarity, toxicity, warc)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +70,8 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that documents repeat from earlier ones."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def partial_matching_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a model of the corpus predicts each document."""
+    return compression.score_texts(table(spark, folder, "documents"))

@@ -85,9 +85,8 @@ class RangeHashes:
 class HashIndex:
     """Finds keys by hash; keys that share a slot go to a further table."""
 
-    BITS = 18
-
     def __init__(self, hashes: np.ndarray, ids: np.ndarray) -> None:
+        self.bits = max(16, (8 * len(hashes)).bit_length())
         self.hashes = np.append(hashes, np.uint64(0))
         self.ids = np.append(ids, -1)
         self.tables = []
@@ -95,13 +94,13 @@ class HashIndex:
         while len(rest):
             slots = self.slots(hashes[rest], len(self.tables))
             _, first = np.unique(slots, return_index=True)
-            table = np.full(1 << self.BITS, len(hashes), np.int32)
+            table = np.full(1 << self.bits, len(hashes), np.int32)
             table[slots[first]] = rest[first]
             self.tables.append(table)
             rest = np.delete(rest, first)
 
     def slots(self, hashes: np.ndarray, table: int) -> np.ndarray:
-        return ((hashes * (SPREAD + np.uint64(2 * table))) >> np.uint64(64 - self.BITS)).astype(np.int64)
+        return ((hashes * (SPREAD + np.uint64(2 * table))) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are keys, and their ids."""
@@ -125,9 +124,11 @@ class Words:
 
     ``start`` and ``end`` are byte positions in ``data``; the words of text
     ``i`` are those from ``first[i]`` to ``first[i + 1]``; ``hash`` is a
-    word's hash; ``offset`` holds where each text begins in ``data``.
+    word's hash; ``offset`` holds where each text begins in ``data``; ``raw`` is
+    ``data`` before it was put in lower case.
     """
 
+    raw: np.ndarray
     data: np.ndarray
     offset: np.ndarray
     start: np.ndarray
@@ -157,7 +158,7 @@ class Words:
 def split_words(data: np.ndarray, offset: np.ndarray, powers: Powers,
                 separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
     """Words of the texts that lie in ``data`` from each offset to the next."""
-    n = len(data)
+    n, raw = len(data), data
     if lower:
         data = _LOWER[data]
     inside = np.zeros(n + 2, np.int8)
@@ -173,7 +174,7 @@ def split_words(data: np.ndarray, offset: np.ndarray, powers: Powers,
         start = np.sort(np.concatenate([start, joined]))
         end = np.sort(np.concatenate([end, joined]))
     ranges = RangeHashes(data, powers)
-    return Words(data, offset, start, end, np.searchsorted(start, offset), ranges,
+    return Words(raw, data, offset, start, end, np.searchsorted(start, offset), ranges,
                  ranges.of(start, end))
 
 
