@@ -198,11 +198,13 @@ def find_links(sets: DataFrame, percent: int) -> DataFrame:
     fits = (100 + percent) * F.least("n_shared", "leader.n_shared") >= percent * (F.col("n") + F.col("leader.n"))
     led = lists.join(leaders, "key").where(fits).select(
         F.col("uid").alias("a"), F.col("leader.uid").alias("b")).distinct()
+    ranks = leaders.select(F.col("leader.uid").alias("b"), F.col("leader.typical").alias("rank")).distinct()
     led = stored(compare_sets(led, sets, percent))
     links = led.where("linked and a != b").select("a", "b")
     known = stored(connected_components(links))
-    homes = led.groupBy("a").agg(F.max_by(F.struct(F.col("b").alias("home"), "bits", "spare"),
-                                          F.struct("common", "b")).alias("own"))
+    # the most typical leader, so that as many documents as possible have the same
+    homes = led.join(ranks, "b").groupBy("a").agg(
+        F.max_by(F.struct(F.col("b").alias("home"), "bits", "spare"), F.struct("rank", "b")).alias("own"))
     places = lists.join(homes.select(F.col("a").alias("uid"), "own.*"), "uid", "left") \
         .join(known.withColumnRenamed("node", "uid"), "uid", "left") \
         .select("key", "uid", "n", "n_shared", F.coalesce("component", "uid").alias("component"),
