@@ -29,9 +29,9 @@ ORDER = 5
 #: Stands before each text and ends it; no UTF-8 text has this byte.
 EDGE = 0xFF
 #: Grams that a task holds; a larger model is applied in parts.
-MODEL_GRAMS = 6_000_000
+MODEL_GRAMS = 3_000_000
 #: Grams that a task gathers before it passes their counts on.
-GATHERED = 4_000_000
+GATHERED = 1_500_000
 
 PART = np.dtype([("text", "<u2"), ("log", "<f8"), ("known", "<i8")])
 
@@ -102,9 +102,10 @@ class ContextTrie:
             total = np.add.reduceat(count, head) if len(head) else count
             place = np.repeat(np.arange(len(head)), size)
             level = {
-                "contexts": context[head], "total": total, "size": size, "count": np.log10(count - 0.5),
-                "all": np.log10(total), "escape": np.log10(size / (2 * total)),
-                "grams": HashIndex(own, np.arange(len(own))), "place": place,
+                "count": np.log10(count - 0.5).astype(np.float32),
+                "all": np.log10(total).astype(np.float32),
+                "escape": np.log10(size / (2 * total)).astype(np.float32),
+                "grams": HashIndex(own, np.arange(len(own))), "place": place.astype(np.int32),
                 "nodes": HashIndex(context[head], np.arange(len(head))) if order else None}
             if longer is not None:
                 # what remains here once the bytes of a longer context are left out
@@ -112,12 +113,13 @@ class ContextTrie:
                 at = np.searchsorted(own, longer["own"] & mask)
                 parent = place[at[longer["head"]]]
                 gone = np.add.reduceat(count[at], longer["head"]) if len(at) else np.zeros(0)
-                rest, kinds = total[parent] - gone, size[parent] - longer["level"]["size"]
+                rest, kinds = total[parent] - gone, size[parent] - longer["size"]
                 with np.errstate(divide="ignore", invalid="ignore"):
-                    longer["level"]["rest"] = np.log10(rest)
-                    longer["level"]["rest_escape"] = np.where(kinds > 0, np.log10(kinds / (2 * rest)), 0.0)
+                    longer["level"]["rest"] = np.log10(rest).astype(np.float32)
+                    longer["level"]["rest_escape"] = np.where(
+                        kinds > 0, np.log10(kinds / (2 * rest)), 0.0).astype(np.float32)
             self.levels.append(level)
-            longer = {"own": own, "head": head, "level": level}
+            longer = {"own": own, "head": head, "size": size, "level": level}
         self.unseen = -np.log10(max(1, 257 - int((lone > 0).sum())))
 
     def score(self, grams: np.ndarray) -> np.ndarray:

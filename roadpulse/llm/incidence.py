@@ -24,9 +24,9 @@ from roadpulse.llm.words import WHITE_SPACE, Words, word_batches
 TEXT_BITS = np.uint64(16)
 TEXT_MASK = np.uint64((1 << 16) - 1)
 CHUNK_TEXTS = (1 << 16) - (1 << 14)
-CHUNK_ENTRIES = 2_000_000
+CHUNK_ENTRIES = 1_000_000
 #: Text that shares a block of keys, in bytes.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 
 PACKED = ("block bigint, chunk bigint, entries binary, extra binary, "
           "ids array<bigint>, facts binary")

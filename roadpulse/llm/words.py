@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts handled together, in bytes and rows; one longer text is handled alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 1 << 14
 
 #: Odd, so that multiplying by it loses nothing, and without a pattern in its bits.
@@ -86,9 +86,9 @@ class HashIndex:
     """Finds keys by hash; keys that share a slot go to a further table."""
 
     def __init__(self, hashes: np.ndarray, ids: np.ndarray) -> None:
-        self.bits = max(16, (8 * len(hashes)).bit_length())
+        self.bits = max(18, (2 * len(hashes)).bit_length())
         self.hashes = np.append(hashes, np.uint64(0))
-        self.ids = np.append(ids, -1)
+        self.ids = np.append(ids, -1).astype(np.int32)
         self.tables = []
         rest = np.arange(len(hashes))
         while len(rest):
