@@ -10,50 +10,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A complete JSON object or array: first and last non-blank characters.
-# ``try_parse_json`` stops after the first value and ignores what follows,
-# so the last character is checked on the text as well.
-_OBJECT_TEXT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
-_ARRAY_TEXT = r"(?s)^[ \t\r\n]*\[.*\][ \t\r\n]*$"
-_STRING_TEXT = r'(?s)^[ \t\r\n]*".*"[ \t\r\n]*$'
-_SCALAR_TEXT = r"(?s)^[ \t\r\n]*[-0-9a-z][^ \t\r\n]*[ \t\r\n]*$"
-
-
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def text_shape(text) -> Column:
-    """The JSON shape a text would have by its first and last characters.
+    """What a JSON text holds, by its first character that is not blank.
 
-    'object', 'array', 'string' or 'scalar'; NULL when the text cannot be a
-    single JSON value. Combined with a successful parse this makes the
-    parse exact, and tells an object without walking the parsed value.
+    'object', 'array', 'string' or 'scalar'; NULL for blank text. It is right
+    for every text that parses, and needs no walk through the parsed value.
     """
-    text = _c(text)
-    return (F.when(text.rlike(_OBJECT_TEXT), "object")
-            .when(text.rlike(_ARRAY_TEXT), "array")
-            .when(text.rlike(_STRING_TEXT), "string")
-            .when(text.rlike(_SCALAR_TEXT), "scalar"))
+    first = F.substring(F.regexp_replace(_c(text), r"^[ \t\r\n]+", ""), 1, 1)
+    return (F.when(first == "{", "object").when(first == "[", "array")
+            .when(first == '"', "string").when(first != "", "scalar"))
 
 
 def parse_json_exact(text) -> Column:
     """Parse text holding exactly one JSON value; NULL otherwise.
 
-    Returns a VARIANT. A JSON ``null`` document parses to a variant null,
-    which is not SQL NULL.
+    Spark's parser ignores what follows the first value. Here the text is read as
+    the first element of an array whose second one is the text's own hash: only
+    if both are found, the text was one value. A JSON ``null`` document parses to
+    a variant null, which is not SQL NULL.
     """
     text = _c(text)
-    parsed = F.try_parse_json(text)
-    whole = (text.rlike(_OBJECT_TEXT) | text.rlike(_ARRAY_TEXT)
-             | text.rlike(_STRING_TEXT) | text.rlike(_SCALAR_TEXT))
-    return F.when(whole, parsed)
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    # the lambda's argument is parsed once, although it is read twice
+    return F.get(F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "bigint") == mark,
+        F.try_variant_get(p, "$[0]", "variant"))), F.lit(0))
 
 
 def parse_json_object(text) -> Column:
     """Parse text that is exactly one JSON object; NULL otherwise."""
-    text = _c(text)
-    return F.when(text.rlike(_OBJECT_TEXT), F.try_parse_json(text))
+    return F.when(_c(text).rlike(r"^[ \t\r\n]*\{"), parse_json_exact(text))
 
 
 def member(doc, name: str) -> Column:
@@ -138,10 +129,6 @@ def typed_members(df, doc: str, wanted: dict, keep: list) -> "DataFrame":
     return step2.select(*keep, *out)
 
 
-
-
-
-
 def is_object(v) -> Column:
     return _c(v).isNotNull() & F.schema_of_variant(_c(v)).startswith("OBJECT")
 

@@ -33,7 +33,7 @@ def parse_bodies(bodies: DataFrame, strip_bom: bool = True) -> DataFrame:
     staged = bodies.withColumn("_text", text)
     staged = staged.withColumn("_shape", J.text_shape("_text"))
     staged = staged.withColumn(
-        "doc", F.when(F.col("_shape").isNotNull(), F.try_parse_json("_text")))
+        "doc", F.when(F.col("_shape").isNotNull(), J.parse_json_exact("_text")))
     return staged.withColumn(
         "shape", F.when(F.col("doc").isNotNull(), F.col("_shape"))).drop("_text", "_shape")
 

@@ -19,7 +19,6 @@ POINT_FIELDS = ["accelerometer-z", "accelerometer-y", "accelerometer-x",
                 "location-latitude", "location-longitude"]
 SERIES = ["_measurement", "sessionId", "deviceId"]
 POINT_KEY = SERIES + ["_time", "_field"]
-LINE_BITS = 22
 
 
 def point_time(time_column: str | None = "timestamp") -> Column:
@@ -59,14 +58,9 @@ def resolve_points(points: DataFrame, order: str = "rec_offset") -> DataFrame:
 
 
 def write_order(batch_id="batch_id", line_no="line_no") -> Column:
-    """(batch_id, line_no) packed into one rising BIGINT.
-
-    A line number outside 22 bits is refused rather than mis-ordered.
-    """
-    line = F.col(line_no).cast("bigint")
-    checked = F.when((line >= 0) & (line < F.lit(1 << LINE_BITS)), line).otherwise(
-        F.raise_error(F.lit("line_no does not fit the write order")))
-    return F.shiftleft(F.col(batch_id).cast("bigint"), LINE_BITS) + checked
+    """(batch_id, line_no) as one rising number, wide enough for all values of both."""
+    return F.col(batch_id).cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") \
+        + F.col(line_no).cast("decimal(19,0)")
 
 
 def store_points(write_log: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 # JSON bodies may repeat a member name; like common JSON parsers, the last
 # occurrence wins instead of the whole document being refused.
-JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Documents are flattened level by level, however deep and large they are.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true",
+                 "spark.sql.cteRecursionRowLimit": "-1",
+                 "spark.sql.cteRecursionLevelLimit": "-1"}
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -47,21 +47,12 @@ def read_table(spark: SparkSession, folder: str, name: str,
                spread: bool = True) -> DataFrame:
     """Read one landed table with its declared schema.
 
-    With ``spread``, an input with fewer scan partitions than the cluster's
-    parallelism (a few unsplittable files) is hash-partitioned by its
-    landing id, so decoding runs on every core; the replay removal that
-    follows needs exactly that partitioning and adds no shuffle of its own.
-    A large input keeps its scan partitions.
+    With ``spread``, rows are dealt out by their landing id, so that decoding
+    runs on every core even if the files cannot be split. The replay removal
+    that follows needs just that, and adds no exchange of its own.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread_small_input(df, LANDING_IDS[name]) if spread else df
-
-
-def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target, *keys)
-    return df
+    return df.repartition(*LANDING_IDS[name]) if spread else df
 
 
 def distinct_landed(df: DataFrame, name: str) -> DataFrame:
