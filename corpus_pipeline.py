@@ -45,13 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents that were nothing else go."""
     found = stored(passages.repeated_passages(docs))
-    cut = passages.remove_passages(docs, found)
-    left = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]")) > 0
-    touched = found.select(F.col("doc_id").alias("_cut")).distinct()
-    return cut.join(touched, F.col("doc_id") == F.col("_cut"), "left") \
-        .where(F.col("_cut").isNull() | left) \
-        .withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(
-            F.length("text").cast("bigint"))).select(*docs.columns)
+    return passages.remove_passages(docs, found).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

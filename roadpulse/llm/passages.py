@@ -280,13 +280,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
                     text_col: str = "text") -> DataFrame:
     """Cut repeated passages from the documents that are not their first source.
 
-    Texts without passages stay as they are; all columns stay.
+    Texts without passages stay as they are; all columns stay. A document that
+    was nothing but repeated passages goes.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word = re.compile(r"[^\x20\x09-\x0D]+")
         for batch in batches:
             column = batch.schema.get_field_index(text_col)
-            texts = []
+            texts, left = [], []
             for text, spans in zip(batch.column(column).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
                 if spans and text:
                     places = [m.start() for m in word.finditer(text)] + [len(text)]
@@ -296,9 +297,11 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
                         at = max(at, places[min(span["end"], len(places) - 1)])
                     text = "".join(kept) + text[at:]
                 texts.append(text)
+                left.append(not spans or word.search(text or "") is not None)
             columns = [*batch.columns[:-1]]
             columns[column] = pa.array(texts, batch.schema.field(column).type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1]) \
+                .filter(pa.array(left, pa.bool_()))
 
     ship_package(docs.sparkSession)
     spans = passages.groupBy(F.col(id_col).alias("_id")).agg(
