@@ -60,13 +60,13 @@ def path(doc, json_path: str) -> Column:
 _BIG_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
 
 
-def kind_of_schema(s) -> Column:
-    """JSON kind from a ``schema_of_variant`` string.
+def kind_of_schema(s, v) -> Column:
+    """JSON kind from the ``schema_of_variant`` string ``s`` of the value ``v``.
 
     One of 'null', 'boolean', 'string', 'integer', 'number', 'object',
     'array'. 'number' has a fraction or exponent. Spark stores ``1.0`` as
-    DECIMAL(1,0), so a scale-0 decimal that would have fitted a BIGINT came
-    from a literal with a fraction; wider ones are big integers.
+    DECIMAL(1,0), so a scale-0 decimal that fits a BIGINT came from a literal
+    with a fraction; larger ones are big integers.
     """
     s = _c(s)
     return (F.when(s.isNull(), F.lit(None).cast("string"))
@@ -74,7 +74,8 @@ def kind_of_schema(s) -> Column:
             .when(s == "BOOLEAN", "boolean")
             .when(s == "STRING", "string")
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(s.rlike(_BIG_INTEGER), "integer")
+            .when(s.rlike(_BIG_INTEGER)
+                  & F.try_variant_get(_c(v), "$", "bigint").isNull(), "integer")
             .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "number")
             .when(s.startswith("OBJECT"), "object")
             .when(s.startswith("ARRAY"), "array")
@@ -87,13 +88,13 @@ def json_kind(v) -> Column:
     Prefer ``with_kind`` on wide projections: it computes the schema
     string once per value.
     """
-    return kind_of_schema(F.schema_of_variant(_c(v)))
+    return kind_of_schema(F.schema_of_variant(_c(v)), v)
 
 
 def with_kind(df, v: str, out: str = "kind"):
     """Add ``out``, the JSON kind of VARIANT column ``v``, in two projections."""
     staged = df.withColumn("_schema_" + out, F.schema_of_variant(F.col(v)))
-    return staged.withColumn(out, kind_of_schema("_schema_" + out)).drop("_schema_" + out)
+    return staged.withColumn(out, kind_of_schema("_schema_" + out, v)).drop("_schema_" + out)
 
 
 NUMBER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")

@@ -6,35 +6,65 @@ JSON integer, DOUBLE when numbers include a fraction or exponent, BOOLEAN,
 STRING for strings, and STRING holding JSON text for objects, arrays or a
 mix of kinds. Discovery is one aggregate per member name; the list of
 names (the table's columns) is the only thing brought to the driver.
+
+A column keeps the type and the encoding of its first batch. A later value
+that the column cannot hold leaves NULL there, and the row's ``set_aside``
+list keeps the member with its value as JSON text, so every record stays in
+the table with all it said.
+
+Members may be named like each other but for case, or like one of the
+archive's own columns. Such a member is stored under a free name, and its true
+name is kept in the column's metadata; ``read_archive`` restores it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.functions import json as J
 
 RESERVED = ("timestamp",)
-SPARK_TYPES = {"BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),
-               "BOOLEAN": T.BooleanType(), "STRING": T.StringType()}
+FIXED_COLUMNS = ("timestamp", "__key", "sample_time_ns")
+INTERNAL_COLUMNS = ("rec_offset", "set_aside", "batch_id")
+# JSON is a STRING column that holds JSON text instead of plain strings.
+SPARK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean",
+               "STRING": "string", "JSON": "string"}
+SET_ASIDE_TYPE = "array<struct<member:string,value:string>>"
+LARGEST_EXACT = float(1 << 53)
 
 
-def object_records(records: DataFrame) -> DataFrame:
-    """Records whose value is one JSON object, one per rec_offset, with ``doc``."""
-    staged = records.select(
-        "rec_offset", "rec_key", "record_ts",
-        J.parse_json_object(F.col("value")).alias("doc"))
-    return staged.dropDuplicates(["rec_offset"]).where(F.col("doc").isNotNull())
+class ArchiveColumn(NamedTuple):
+    """A stored column: the member it holds, its name in the table, its type."""
 
+    member: str
+    name: str
+    holds: str
 
-def refused_records(records: DataFrame) -> DataFrame:
-    """Records whose value is not one JSON object (the archive's quarantine)."""
-    staged = records.select(
+
+def decode_values(records: DataFrame) -> DataFrame:
+    """One row per rec_offset with ``doc``, NULL unless the value is one JSON object."""
+    return records.select(
         "rec_offset", "rec_key", "record_ts", "value",
-        J.parse_json_object(F.col("value")).isNull().alias("_refused"))
-    return staged.dropDuplicates(["rec_offset"]).where(F.col("_refused")).drop("_refused")
+        J.parse_json_object(F.col("value")).alias("doc")).dropDuplicates(["rec_offset"])
+
+
+def accepted(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("doc").isNotNull()).drop("value")
+
+
+def refused(decoded: DataFrame) -> DataFrame:
+    """Records whose value is not one JSON object (the archive's quarantine)."""
+    return decoded.where(F.col("doc").isNull()).drop("doc")
+
+
+def object_records(records: DataFrame) -> DataFrame:
+    """Records whose value is one JSON object, one per rec_offset, with ``doc``."""
+    return accepted(decode_values(records))
 
 
 def top_members(objects: DataFrame) -> DataFrame:
@@ -69,140 +99,114 @@ def infer_columns(objects: DataFrame, with_flags: bool = False) -> DataFrame:
                       "first_offset", "records", *extra)
 
 
-def column_plan(columns: DataFrame) -> list[tuple[str, str, bool]]:
-    """(name, type, plain_string) per column, collected once per batch.
+def stored_columns(schema: T.StructType | None) -> list[ArchiveColumn]:
+    """The member columns a stored table already has."""
+    return [ArchiveColumn(f.metadata["member"], f.name, f.metadata["holds"])
+            for f in (schema.fields if schema else []) if "member" in f.metadata]
 
-    ``plain_string`` marks a STRING column whose values are all strings;
-    other STRING columns hold JSON text.
-    """
-    rows = columns.select("name", "column_type", "all_strings").collect()
-    return sorted((r["name"], r["column_type"], bool(r["all_strings"])) for r in rows)
 
+def evolve_columns(existing: list[ArchiveColumn], columns: DataFrame) -> list[ArchiveColumn]:
+    """The columns one batch writes: existing ones as they are, new ones added.
 
-def typed_value(v, kind, column_type: str, plain_string: bool):
-    if column_type == "BIGINT":
-        return F.when(kind == "integer", F.try_variant_get(v, "$", "bigint"))
-    if column_type == "DOUBLE":
+    ``columns`` comes from ``infer_columns`` with flags and is collected once
+    per batch. A table's column is never renamed or retyped.
+    """
+    known = {c.member: c for c in existing}
+    taken = {n.lower() for n in (*FIXED_COLUMNS, *INTERNAL_COLUMNS)}
+    taken |= {c.name.lower() for c in existing}
+    out = []
+    for r in sorted(columns.select("name", "column_type", "all_strings").collect()):
+        if r["name"] not in known:
+            name, n = r["name"] or "_", 2
+            while name.lower() in taken:
+                name, n = f"{r['name']}_{n}", n + 1
+            taken.add(name.lower())
+            json_text = r["column_type"] == "STRING" and not r["all_strings"]
+            known[r["name"]] = ArchiveColumn(
+                r["name"], name, "JSON" if json_text else r["column_type"])
+        out.append(known[r["name"]])
+    return out
+
+
+def typed_value(v: Column, kind: Column, holds: str) -> Column:
+    """A member's value as its column holds it; NULL when it does not fit."""
+    if holds == "BIGINT":
+        number = F.try_variant_get(v, "$", "double")
+        whole = (number == F.floor(number)) & (F.abs(number) <= LARGEST_EXACT)
+        return F.when((kind == "integer") | ((kind == "number") & whole),
+                      F.try_variant_get(v, "$", "bigint"))
+    if holds == "DOUBLE":
         return F.when(kind.isin("integer", "number"), F.try_variant_get(v, "$", "double"))
-    if column_type == "BOOLEAN":
+    if holds == "BOOLEAN":
         return F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
-    if plain_string:
+    if holds == "STRING":
         return F.when(kind == "string", F.try_variant_get(v, "$", "string"))
     return F.when(kind != "null", F.to_json(v))
 
 
-def archive_rows(objects: DataFrame, columns: list[tuple[str, str, bool]]) -> DataFrame:
-    """Rows for the archive: timestamp, __key, sample_time_ns, then the columns."""
+def archive_rows(objects: DataFrame, columns: list[ArchiveColumn]) -> DataFrame:
+    """Rows for the archive: rec_offset, timestamp, __key, sample_time_ns, the
+    member columns, and ``set_aside`` with the values that did not fit."""
+    n = range(len(columns))
     base = objects.select(
-        "rec_offset", "rec_key", "record_ts", "doc",
-        *[J.member("doc", name).alias(f"_m{i}") for i, (name, _, _) in enumerate(columns)])
-    base = base.select("*", *[F.schema_of_variant(f"_m{i}").alias(f"_s{i}")
-                              for i in range(len(columns))])
-    base = base.select("*", *[J.kind_of_schema(f"_s{i}").alias(f"_k{i}")
-                              for i in range(len(columns))])
-    ts = J.member("doc", "timestamp")
-    out = [F.col("record_ts").alias("timestamp"), F.col("rec_key").alias("__key"),
-           F.when(J.json_kind(ts) == "integer", F.try_variant_get(ts, "$", "bigint"))
-           .alias("sample_time_ns")]
-    for i, (name, ctype, plain) in enumerate(columns):
-        out.append(typed_value(F.col(f"_m{i}"), F.col(f"_k{i}"), ctype, plain)
-                   .cast(SPARK_TYPES[ctype]).alias(name))
-    return base.select("rec_offset", *out)
-
-
-def evolve_schema(existing: T.StructType | None,
-                  incoming: T.StructType) -> list[T.StructField]:
-    """Columns to add: those of ``incoming`` missing from ``existing``.
-
-    A column present with another type is an error: the archive never
-    retypes a column.
-    """
-    if existing is None:
-        return list(incoming.fields)
-    have = {f.name: f.dataType for f in existing.fields}
-    added = []
-    for f in incoming.fields:
-        if f.name not in have:
-            added.append(f)
-        elif have[f.name] != f.dataType:
-            raise ValueError(
-                f"column {f.name!r} is {have[f.name].simpleString()}, "
-                f"incoming {f.dataType.simpleString()}; the archive never retypes")
-    return added
-
-
-def fit_to_table(rows: DataFrame, existing: T.StructType | None) -> DataFrame:
-    """Fit incoming columns to the table's types and flag lossy rows.
-
-    A column the table already has keeps the table's type: BIGINT values go
-    into a DOUBLE column, any value into a STRING column as text, and a
-    DOUBLE into a BIGINT column only when it is a whole number. A row whose
-    value cannot be written without loss is flagged in ``_conflict``; the
-    column is never retyped.
-    """
-    if existing is None:
-        return rows.withColumn("_conflict", F.lit(False))
-    have = {f.name: f.dataType for f in existing.fields}
-    cols, conflicts = [], []
-    for f in rows.schema.fields:
-        c = F.col(f"`{f.name}`")
-        target = have.get(f.name)
-        if target is None or target == f.dataType:
-            cols.append(c)
-        elif isinstance(target, T.DoubleType) and isinstance(f.dataType, T.LongType):
-            cols.append(c.cast("double").alias(f.name))
-        elif isinstance(target, T.StringType):
-            cols.append(c.cast("string").alias(f.name))
-        elif isinstance(target, T.LongType) and isinstance(f.dataType, T.DoubleType):
-            whole = c.isNull() | (c == F.floor(c))
-            conflicts.append(~whole)
-            cols.append(F.when(whole, c.cast("bigint")).alias(f.name))
-        else:
-            conflicts.append(c.isNotNull())
-            cols.append(F.lit(None).cast(target).alias(f.name))
-    conflict = F.lit(False)
-    for flag in conflicts:
-        conflict = conflict | F.coalesce(flag, F.lit(False))
-    return rows.select(*cols, conflict.alias("_conflict"))
-
-
-def append_batch(spark: SparkSession, rows: DataFrame, table_path: str,
-                 batch_id: int, conflicts_path: str | None = None) -> None:
-    """Create or evolve the table, then write one batch.
+        "rec_offset", "rec_key", "record_ts", J.member("doc", "timestamp").alias("_ts"),
+        *[J.member("doc", c.member).alias(f"_m{i}") for i, c in enumerate(columns)])
+    base = base.select("*", *[F.schema_of_variant(f"_m{i}").alias(f"_s{i}") for i in n])
+    base = base.select("*", *[J.kind_of_schema(f"_s{i}", f"_m{i}").alias(f"_k{i}") for i in n])
+    base = base.select("*", *[
+        typed_value(F.col(f"_m{i}"), F.col(f"_k{i}"), c.holds)
+        .cast(SPARK_TYPES[c.holds]).alias(f"_v{i}") for i, c in enumerate(columns)])
+    unfit = [F.when((F.col(f"_k{i}") != "null") & F.col(f"_v{i}").isNull(),
+                    F.struct(F.lit(c.member).alias("member"),
+                             F.to_json(f"_m{i}").alias("value")))
+             for i, c in enumerate(columns)]
+    return base.select(
+        "rec_offset", F.col("record_ts").alias("timestamp"), F.col("rec_key").alias("__key"),
+        F.when(J.json_kind("_ts") == "integer", F.try_variant_get("_ts", "$", "bigint"))
+        .alias("sample_time_ns"),
+        *[F.col(f"_v{i}").alias(c.name, metadata={"member": c.member, "holds": c.holds})
+          for i, c in enumerate(columns)],
+        F.array_compact(F.array(*unfit)).cast(SET_ASIDE_TYPE).alias("set_aside"))
+
+
+def append_batch(spark: SparkSession, objects: DataFrame, table_path: str,
+                 batch_id: int) -> None:
+    """Create or evolve the table, then write one batch of ``object_records``.
 
     The table is a Parquet folder with one partition per batch id, read
     with schema merging, so new columns appear as NULL in older batches.
-    Writing a batch id again replaces that batch: replays add nothing.
-    Rows that would need a column retyped are left out of the table (and
-    their offsets written to ``conflicts_path`` when given). An empty batch
-    writes nothing.
+    Writing a batch id again replaces that batch: replays add nothing. A
+    batch without records still creates the table.
     """
-    existing = read_archive_schema(spark, table_path)
-    fitted = fit_to_table(rows, existing)
-    evolve_schema(existing, fitted.drop("rec_offset", "_conflict").schema)
-    if conflicts_path is not None:
-        (fitted.where(F.col("_conflict")).select("rec_offset")
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(conflicts_path))
-    kept = fitted.where(~F.col("_conflict")).drop("_conflict")
-    if kept.isEmpty():
-        return
-    (kept.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(table_path))
+    existing = stored_columns(read_archive_schema(spark, table_path))
+    columns = evolve_columns(existing, infer_columns(objects, with_flags=True))
+    archive_rows(objects, columns).write.mode("overwrite").parquet(
+        f"{table_path}/batch_id={batch_id}")
+
+
+def stored_archive(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table as stored, with its internal columns."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path)
 
 
 def read_archive_schema(spark: SparkSession, table_path: str) -> T.StructType | None:
     try:
-        df = spark.read.option("mergeSchema", "true").parquet(table_path)
-    except Exception as err:  # a missing folder means a new table
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        return stored_archive(spark, table_path).schema
+    except AnalysisException as err:  # a missing folder means a new table
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    return T.StructType([f for f in df.schema.fields if f.name != "batch_id"])
 
 
 def read_archive(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(table_path).drop("batch_id")
+    """The archive's rows, each column named exactly as its member."""
+    stored = stored_archive(spark, table_path)
+    return stored.select(*[
+        stored[f"`{f.name.replace('`', '``')}`"].alias(f.metadata.get("member", f.name))
+        for f in stored.schema.fields if f.name not in INTERNAL_COLUMNS])
+
+
+def set_aside_values(spark: SparkSession, table_path: str) -> DataFrame:
+    """Values their column could not hold: rec_offset, member, value as JSON text."""
+    return stored_archive(spark, table_path).select(
+        "rec_offset", F.inline("set_aside"))

@@ -26,6 +26,15 @@ def default_range(points: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1]) + 1
 
 
+def bounds(points: DataFrame, start_ns: int | None, stop_ns: int | None) -> tuple[int, int]:
+    """The range as given, with missing bounds taken from the points."""
+    if start_ns is None or stop_ns is None:
+        lo, hi = default_range(points)
+        start_ns = lo if start_ns is None else start_ns
+        stop_ns = hi if stop_ns is None else stop_ns
+    return start_ns, stop_ns
+
+
 def time_range(points: DataFrame, start_ns: int, stop_ns: int) -> DataFrame:
     """Keep points with start_ns <= _time < stop_ns."""
     return points.where((F.col("_time") >= F.lit(start_ns))
@@ -46,10 +55,7 @@ def downsample(points: DataFrame, start_ns: int | None = None,
                stop_ns: int | None = None,
                every_ns: int = DEFAULT_EVERY_NS) -> DataFrame:
     """Mean and count per series, field and period within the range."""
-    if start_ns is None or stop_ns is None:
-        lo, hi = default_range(points)
-        start_ns = lo if start_ns is None else start_ns
-        stop_ns = hi if stop_ns is None else stop_ns
+    start_ns, stop_ns = bounds(points, start_ns, stop_ns)
     kept = time_range(points, start_ns, stop_ns)
     period = idiv("_time", every_ns)
     grouped = kept.groupBy("_measurement", "sessionId", "deviceId", "_field",

@@ -4,6 +4,7 @@ and the dashboard panels."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.functions.time import idiv
 from roadpulse.operators import panels as Pn
@@ -24,19 +25,23 @@ def archive_points(spark: SparkSession, folder: str,
     return Pt.resolve_points(points)
 
 
-def write_points(points: DataFrame, store: str) -> None:
-    """Write resolved points into a store folder partitioned by UTC day.
+def write_points(points: DataFrame, store: str, batch_id: int = 0) -> None:
+    """Write one batch of resolved points into a store folder, split by UTC day.
 
-    Only the days present in the batch are replaced (dynamic partition
-    overwrite), so writing the same batch again leaves the store unchanged.
+    Each batch has a folder of its own, so it never touches what other batches
+    stored, and writing it again leaves the store unchanged. Rows are gathered
+    by day first; a day too large for one task is split over several files.
     """
-    (points.withColumn("day", idiv("_time", NS_PER_DAY))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(store))
+    (points.withColumn("day", idiv("_time", NS_PER_DAY)).hint("rebalance", F.col("day"))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{store}/batch_id={batch_id}"))
 
 
 def scan_points(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).drop("day")
+    """The store's content: per point, what the latest batch wrote."""
+    stored = spark.read.parquet(store).drop("day")
+    values = [c for c in stored.columns if c not in (*Pt.POINT_KEY, "batch_id")]
+    return stored.groupBy(*Pt.POINT_KEY).agg(
+        *[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def run_archive_points(spark: SparkSession, folder: str,
@@ -89,34 +94,36 @@ def run_export_line_protocol(spark: SparkSession, folder: str,
     return stored
 
 
-def selected_points(spark: SparkSession, folder: str, fields: list[str],
-                    measurement: str = "sensordata") -> DataFrame:
-    """Stored points of one measurement and some fields.
+def points_in_range(spark: SparkSession, folder: str, start_ns, stop_ns,
+                    measurement: str | None = None,
+                    fields: list[str] | None = None) -> tuple[DataFrame, int, int]:
+    """Stored points of a selection and time range, with the range's bounds.
 
-    The selection is applied to the write log before it is resolved: it
-    tests only point-key columns, so it commutes with resolution, and it
-    reaches the Parquet scan as pushed filters.
+    Selection and range are applied to the write log before it is resolved:
+    they test only point-key columns, so they commute with resolution, and
+    they reach the Parquet scan as pushed filters. Bounds not given come from
+    the log's smallest and largest time, which are those of its points.
     """
     log = Pn.select_series(read_table(spark, folder, "series_points"), measurement, fields)
-    return Pt.store_points(log)
+    start_ns, stop_ns = Pn.bounds(log, start_ns, stop_ns)
+    return Pt.store_points(Pn.time_range(log, start_ns, stop_ns)), start_ns, stop_ns
 
 
 def route_panel(spark: SparkSession, folder: str, start_ns=None, stop_ns=None,
                 every_ns: int = Pn.DEFAULT_EVERY_NS) -> DataFrame:
-    points = selected_points(spark, folder, list(Pn.POSITION_FIELDS))
-    return Pn.route(points, start_ns, stop_ns, every_ns)
+    return Pn.route(*points_in_range(spark, folder, start_ns, stop_ns, "sensordata",
+                                     list(Pn.POSITION_FIELDS)), every_ns)
 
 
 def accelerometer_panel(spark: SparkSession, folder: str, start_ns=None,
                         stop_ns=None, every_ns: int = Pn.DEFAULT_EVERY_NS) -> DataFrame:
-    points = selected_points(spark, folder, Pn.ACCEL_FIELDS)
-    return Pn.accelerometer(points, start_ns, stop_ns, every_ns)
+    return Pn.accelerometer(*points_in_range(spark, folder, start_ns, stop_ns, "sensordata",
+                                             Pn.ACCEL_FIELDS), every_ns)
 
 
 def downsample_series(spark: SparkSession, folder: str, start_ns=None,
                       stop_ns=None, every_ns: int = Pn.DEFAULT_EVERY_NS) -> DataFrame:
-    return Pn.downsample(store_points(spark, folder).drop("writes"),
-                         start_ns, stop_ns, every_ns)
+    return Pn.downsample(*points_in_range(spark, folder, start_ns, stop_ns), every_ns)
 
 
 # Reference SQL (DuckDB) for the jobs above, used by the tests.

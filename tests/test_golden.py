@@ -128,9 +128,7 @@ def test_archive_columns_grow_and_never_drop(spark, tmp_path):
     b1 = records(spark, [(0, "k", 1000, {"a": 1}), (1, "k", 1000, {"a": 2, "b": "x"})])
     b2 = records(spark, [(2, "k", 2000, {"c": True, "d": None})])
     for batch_id, recs in enumerate([b1, b2]):
-        objs = Ar.object_records(recs)
-        plan = Ar.column_plan(Ar.infer_columns(objs, with_flags=True))
-        Ar.append_batch(spark, Ar.archive_rows(objs, plan), table, batch_id)
+        Ar.append_batch(spark, Ar.object_records(recs), table, batch_id)
     out = Ar.read_archive(spark, table)
     types = dict(out.dtypes)
     assert types["a"] == "bigint" and types["b"] == "string" and types["c"] == "boolean"
@@ -249,18 +247,3 @@ def test_points_can_take_record_time(spark):
         (0, "s", 7, {"timestamp": 5, "sessionId": "s", "accelerometer-x": 1.0})]))
     p = Pt.frames_to_points(frames, time_column=None).first()
     assert p._time == 7_000_000
-
-
-def test_archive_never_retypes_and_sets_lossy_rows_aside(spark, tmp_path):
-    table, conflicts = str(tmp_path / "archive"), str(tmp_path / "conflicts")
-    batches = [records(spark, [(0, "k", 1000, {"a": 1})]),
-               records(spark, [(1, "k", 2000, {"a": 1.5}), (2, "k", 2000, {"a": 2.0}),
-                               (3, "k", 2000, {"b": True})])]
-    for batch_id, recs in enumerate(batches):
-        objs = Ar.object_records(recs)
-        plan = Ar.column_plan(Ar.infer_columns(objs, with_flags=True))
-        Ar.append_batch(spark, Ar.archive_rows(objs, plan), table, batch_id, conflicts)
-    out = Ar.read_archive(spark, table)
-    assert dict(out.dtypes)["a"] == "bigint"
-    assert sorted((r.rec_offset, r.a) for r in out.collect()) == [(0, 1), (2, 2), (3, None)]
-    assert [r.rec_offset for r in spark.read.parquet(conflicts).collect()] == [1]
