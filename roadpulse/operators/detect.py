@@ -244,3 +244,28 @@ def detector_agreement(rule_alerts: DataFrame, model_alerts_df: DataFrame,
         F.coalesce("threshold_alerts", F.lit(0)).cast("bigint").alias("threshold_alerts"),
         F.coalesce("model_alerts", F.lit(0)).cast("bigint").alias("model_alerts"),
         F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))
+
+
+def lateness(rows: DataFrame, detectors: dict[str, tuple[int, int]],
+             order: str = "rec_offset") -> DataFrame:
+    """Per key and detector, the rows that windows already closed leave out.
+
+    ``detectors`` maps a name to its window size and hop in ms, the size being a
+    multiple of the hop. A window is closed for a row once its end is at or
+    below the key's largest earlier time. A row is late when its earliest
+    window was closed, and lost when its latest one was.
+    """
+    seen = with_seen(rows.select("key", order, "event_ms"), order)
+    aggs = []
+    for i, (size_ms, hop_ms) in enumerate(detectors.values()):
+        hop_start = idiv("event_ms", hop_ms) * F.lit(hop_ms)
+        late = hop_start + F.lit(hop_ms) <= F.col("max_before")
+        lost = hop_start + F.lit(size_ms) <= F.col("max_before")
+        aggs += [F.count_if(late).alias(f"_late{i}"), F.count_if(lost).alias(f"_lost{i}"),
+                 F.max(F.when(late, F.col("max_before") - F.col("event_ms"))).alias(f"_max{i}")]
+    per_key = seen.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    return per_key.select("key", "rows", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("detector"), F.col(f"_late{i}").alias("late_rows"),
+                 F.col(f"_lost{i}").alias("lost_rows"), F.col(f"_max{i}").alias("max_late_ms"))
+        for i, name in enumerate(detectors)]))).select(
+        "key", "detector", "rows", "late_rows", "lost_rows", "max_late_ms")

@@ -13,6 +13,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.operators.detect import l1_force
+from roadpulse.operators.scan import totals_after
+
 FEATURES = ["x", "y", "z"]
 MAX_DEPTH = 30  # the deepest tree MLlib builds
 BUCKETS = 1_000_000
@@ -111,3 +114,33 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def best_force_threshold(prepared: DataFrame) -> DataFrame:
+    """The threshold on total force that separates crashes best, by F1.
+
+    Candidates are 0 and every distinct force; samples strictly above one are
+    flagged. Samples are counted per distinct force first, then summed from the
+    largest force down. A force that is not a number is never flagged. Ties go
+    to the smallest threshold; undefined ratios are 0.
+    """
+    force = l1_force("x", "y", "z")
+    counted = prepared.select(force.alias("threshold"), "label")
+    zero = prepared.sparkSession.createDataFrame(
+        [(0.0, 0, 0)], "threshold double, n long, ones long")
+    per_force = counted.where(~F.isnan("threshold")).groupBy("threshold").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("ones"))
+    candidates = per_force.unionByName(zero).groupBy("threshold").agg(
+        F.sum("n").alias("n"), F.sum("ones").alias("ones"))
+    positives = F.lit(counted.where("label = 1").count())
+
+    def ratio(a, b):
+        return F.when(b > 0, a / b).otherwise(0.0)
+    flagged, hits = F.col("flagged"), F.col("hits")
+    return (totals_after(candidates, "threshold", ["n", "ones"])
+            .select("threshold", F.col("n_after").alias("flagged"),
+                    F.col("ones_after").alias("hits"), positives.alias("positives"))
+            .select("*", ratio(hits, flagged).alias("precision"),
+                    ratio(hits, positives).alias("recall"),
+                    ratio(2 * hits, flagged + positives).alias("f1"))
+            .orderBy(F.desc("f1"), "threshold").limit(1))

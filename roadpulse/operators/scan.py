@@ -110,3 +110,24 @@ def global_rank(df: DataFrame, order_cols: list, out: str = "rank") -> DataFrame
     return (ids.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.coalesce("_off", F.lit(0)) + local + 1).cast("bigint"))
             .drop("_pid", "_mid", "_off"))
+
+
+def totals_after(df: DataFrame, order: str, cols: list[str]) -> DataFrame:
+    """Add ``<col>_after``: the column's sum over all rows later in ``order``.
+
+    ``order`` must be unique. The rows are range-partitioned and sorted once,
+    as in ``global_rank``; what later partitions add is one row per partition.
+    """
+    ordered = df.orderBy(order).checkpoint(eager=True).withColumn(
+        "_pid", F.spark_partition_id())
+    later = Window.orderBy(F.desc("_pid")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ordered.groupBy("_pid").agg(*[F.sum(c).alias(f"_s_{c}") for c in cols]).select(
+        "_pid", *[F.coalesce(F.sum(f"_s_{c}").over(later), F.lit(0)).alias(f"_l_{c}")
+                  for c in cols])
+    within = Window.partitionBy("_pid").orderBy(F.desc(order)).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (ordered.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_w_{c}")
+                                  for c in cols])
+            .join(F.broadcast(carried), "_pid")
+            .select(*df.columns, *[(F.col(f"_w_{c}") + F.col(f"_l_{c}")).alias(f"{c}_after")
+                                   for c in cols]))

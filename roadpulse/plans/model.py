@@ -38,6 +38,11 @@ def split_training_samples(spark: SparkSession, folder: str,
                             test_share, seed).select("sample_id", "label", "is_test")
 
 
+def tune_force_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The force threshold that best separates crashes in the labelled samples."""
+    return Md.best_force_threshold(prepare_training_samples(spark, folder))
+
+
 def default_model_dir(spark: SparkSession, folder: str) -> str:
     """Where the model trained on a folder's samples is kept (shared storage)."""
     digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
@@ -156,3 +161,21 @@ UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f1), sum(actual) FROM f
 UNION ALL SELECT 'weighted avg', sum(p * actual) / sum(actual), sum(r * actual) / sum(actual),
   sum(f1 * actual) / sum(actual), sum(actual) FROM f
 UNION ALL SELECT 'accuracy', a, a, a, (SELECT n FROM total) FROM acc"""
+
+
+TUNE_FORCE_THRESHOLD_SQL = """
+WITH prepared AS (""" + PREPARE_TRAINING_SAMPLES_SQL + """),
+forces AS (SELECT abs(x) + abs(y) + abs(z) AS force, label FROM prepared),
+candidates AS (SELECT 0.0::DOUBLE AS threshold
+               UNION SELECT force FROM forces WHERE NOT isnan(force)),
+counts AS (
+  SELECT threshold,
+    (SELECT count(*) FROM forces WHERE force > threshold AND NOT isnan(force)) AS flagged,
+    (SELECT count(*) FROM forces WHERE force > threshold AND NOT isnan(force) AND label = 1) AS hits,
+    (SELECT count(*) FROM forces WHERE label = 1) AS positives
+  FROM candidates
+)
+SELECT *, CASE WHEN flagged > 0 THEN hits / flagged ELSE 0 END AS precision,
+  CASE WHEN positives > 0 THEN hits / positives ELSE 0 END AS recall,
+  CASE WHEN flagged + positives > 0 THEN 2 * hits / (flagged + positives) ELSE 0 END AS f1
+FROM counts ORDER BY f1 DESC, threshold LIMIT 1"""

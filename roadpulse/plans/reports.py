@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import detect as Dt
+from roadpulse.operators import trips as Tr
 from roadpulse.operators.decode import ACCELEROMETER, DECLARED_CHANNELS
+from roadpulse.plans.alerts import suppress_alerts
 from roadpulse.plans.detection import detector_rows, frames
-from roadpulse.plans.reference_sql import CHANNELS, FRAMES_CTE
+from roadpulse.plans.gateway import readings
+from roadpulse.plans.reference_sql import ALERTS_CTE, CHANNELS, DETECTOR_ROWS_CTE, FRAMES_CTE
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +48,22 @@ def channel_coverage(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("c.with_value") / F.col("frames")).alias("share"))
 
 
+def detector_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session, the rows each continuous detector leaves out as late."""
+    return Dt.lateness(detector_rows(spark, folder),
+                       {"threshold": (1000, 250), "model": (5000, 1000)})
+
+
+def trip_log(spark: SparkSession, folder: str, gap_s: int = 120) -> DataFrame:
+    """Each phone's trips from raw posted bodies."""
+    return Tr.trip_log(Tr.position_fixes(readings(spark, folder)), gap_s)
+
+
+def alert_aftermath(spark: SparkSession, folder: str, span_ms: int = 60_000) -> DataFrame:
+    """Whether each vehicle drove on after its crash alerts."""
+    return Tr.alert_aftermath(suppress_alerts(spark, folder), frames(spark, folder), span_ms)
+
+
 def force_quantiles(spark: SparkSession, folder: str,
                     accuracy: int = 10_000) -> DataFrame:
     """Per device: exact row count, peak and over-threshold count of the
@@ -76,3 +95,35 @@ CHANNEL_COVERAGE_SQL = "WITH " + FRAMES_CTE + ",\nstacked AS (\n" + "\n  UNION A
     for c in CHANNELS) + """
 )
 SELECT key, channel, frames, with_value, with_value / frames AS share FROM stacked"""
+
+DETECTOR_LATENESS_SQL = "WITH " + DETECTOR_ROWS_CTE + """,
+seen AS (
+  SELECT key, event_ms, max(event_ms) OVER (PARTITION BY key ORDER BY rec_offset
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM detector_rows
+),
+ends AS (
+  SELECT key, detector, event_ms, m, (event_ms // hop) * hop + hop AS first_end,
+    (event_ms // hop) * hop + size AS last_end
+  FROM seen, (VALUES ('threshold', 1000, 250), ('model', 5000, 1000)) d(detector, size, hop)
+)
+SELECT key, detector, count(*) AS "rows", count(*) FILTER (WHERE first_end <= m) AS late_rows,
+  count(*) FILTER (WHERE last_end <= m) AS lost_rows,
+  max(m - event_ms) FILTER (WHERE first_end <= m) AS max_late_ms
+FROM ends GROUP BY key, detector"""
+
+ALERT_AFTERMATH_SQL = "WITH " + FRAMES_CTE + ", " + ALERTS_CTE.strip() + """,
+kept AS (
+  SELECT DISTINCT ON (key, alert_ms // 60000) rec_offset, key, alert_ms
+  FROM alerts WHERE key IS NOT NULL ORDER BY key, alert_ms // 60000, alert_ms, rec_offset
+),
+near AS (
+  SELECT k.*, f.event_ms, f.rec_offset AS o, f."location-speed" AS speed
+  FROM kept k LEFT JOIN frames f ON f.rec_key = k.key
+    AND f.event_ms BETWEEN k.alert_ms - 60000 AND k.alert_ms + 60000
+)
+SELECT rec_offset, key, alert_ms,
+  arg_max(speed, (event_ms, o)) FILTER (WHERE event_ms <= alert_ms AND speed >= 0) AS speed_before,
+  arg_max(speed, (event_ms, o)) FILTER (WHERE event_ms > alert_ms AND speed >= 0) AS speed_after,
+  count(*) FILTER (WHERE event_ms > alert_ms) AS frames_after
+FROM near GROUP BY rec_offset, key, alert_ms"""

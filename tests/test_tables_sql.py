@@ -23,6 +23,9 @@ CASES = [
     (Fl.vehicle_roster, Fl.VEHICLE_ROSTER_SQL),
     (R.session_summary, R.SESSION_SUMMARY_SQL),
     (R.channel_coverage, R.CHANNEL_COVERAGE_SQL),
+    (R.detector_lateness, R.DETECTOR_LATENESS_SQL),
+    (R.alert_aftermath, R.ALERT_AFTERMATH_SQL),
+    (Mo.tune_force_threshold, Mo.TUNE_FORCE_THRESHOLD_SQL),
     (Mo.prepare_training_samples, Mo.PREPARE_TRAINING_SAMPLES_SQL),
     (Mo.evaluate_threshold_rule, Mo.EVALUATE_THRESHOLD_RULE_SQL),
 ]
