@@ -8,6 +8,7 @@ equal on every machine and in every run.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -178,6 +179,18 @@ def split_words(data: np.ndarray, offset: np.ndarray, powers: Powers,
                  ranges.of(start, end))
 
 
+def return_free_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    A Python worker lives through many stages, beside others and the JVM, and
+    would keep what its largest batch once needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``chunk_bytes``: first row, end row, bytes, offsets.
 
@@ -194,6 +207,7 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         to = min(max(to, row + 1), row + CHUNK_ROWS, len(texts))
         yield row, to, data[offset[row]:offset[to]], offset[row:to + 1] - offset[row]
         row = to
+    return_free_memory()
 
 
 def word_batches(texts: pa.Array, separators: np.ndarray = WHITE_SPACE,
