@@ -176,12 +176,16 @@ def fertility_rules(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id",
     folder = new_run_dir(spark, "fertility")
     measure_documents(docs, tokenizer_dir, id_col, text_col, lang_col).write.parquet(folder)
     measured = spark.read.parquet(folder)
+    # a table of known size: while it is small it goes to all tasks, and no language to one
+    folder = new_run_dir(spark, "fertility")
+    language_bands(measured).write.parquet(folder)
+    bands = spark.read.parquet(folder)
     slack = F.sqrt(1 + short_text_tokens / F.greatest(F.col("n_tokens"), F.lit(1)))
     inside = F.lit(True)
     for measure, sign in (("chars_per_token", 1), ("token_entropy", 1), ("byte_share", -1)):
         inside &= (F.col(measure) - F.col(f"{measure}_middle")) * sign >= -F.col(f"{measure}_reach") * slack
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return measured.join(language_bands(measured), "language", "left").select(
+    return measured.join(bands, "language", "left").select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.coalesce(inside, F.lit(False))).alias("kept"),
         "language", "n_tokens", *MEASURES)
