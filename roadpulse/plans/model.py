@@ -74,7 +74,9 @@ def crash_model(spark: SparkSession, folder: str,
     path = f"{model_dir}/model"
     try:
         return Md.load_model(path)
-    except Exception:  # not trained yet
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise  # a fault of the storage, not a missing model
         train_crash_model(spark, folder, model_dir)
         return Md.load_model(path)
 
