@@ -203,6 +203,25 @@ def align(x: np.ndarray, y: np.ndarray, runs: np.ndarray) -> tuple[int, int, int
     return first, last, b - before, other_end + after, equal
 
 
+def settle_chain(x: np.ndarray, y: np.ndarray, runs: np.ndarray, least_words: int,
+                 percent: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """The passages along a chain, aligned; one that agrees too little is split at its widest gap.
+
+    So passages in the same order in both texts are found whatever lies between.
+    """
+    parts = [runs]
+    while parts:
+        runs = parts.pop()
+        a, b, c, d, equal = found = align(x, y, runs)
+        if b - a >= least_words and 100 * equal >= percent * max(b - a, d - c):
+            yield found
+        elif len(runs) > 1 and b - a >= least_words:
+            start, end, other = runs.T
+            gap = np.maximum(start[1:] - end[:-1], other[1:] - other[:-1] - (end - start)[:-1])
+            at = int(gap.argmax()) + 1
+            parts += [runs[at:], runs[:at]]
+
+
 def align_chains(chains: DataFrame, docs: DataFrame, least_words: int, percent: int) -> DataFrame:
     """Keep chains whose aligned words make a passage; word hashes stand for words."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,8 +241,7 @@ def align_chains(chains: DataFrame, docs: DataFrame, least_words: int, percent:
                 x, y = np.frombuffer(r["own_words"], np.uint16), np.frombuffer(r["other_words"], np.uint16)
                 if runs[-1][1] > len(x) or runs[-1][2] + runs[-1][1] - runs[-1][0] > len(y):
                     continue  # another text under the same id
-                a, b, c, d, equal = align(x, y, runs)
-                if b - a >= least_words and 100 * equal >= percent * max(b - a, d - c):
+                for a, b, c, d, equal in settle_chain(x, y, runs, least_words, percent):
                     rows.append((r["id"], a + r["low"], b + r["low"], r["source"],
                                  c + r["other_low"], d + r["other_low"], equal))
             columns = zip(*rows) if rows else [[]] * 7

@@ -90,6 +90,28 @@ def test_passages_find_every_repeated_window(docs, texts):
     assert all(r.end - r.start >= 50 and r.doc_id != r.source for r in found)
 
 
+def repeated_words(spark, rows):
+    """The numbers of the repeated words of each document, by document."""
+    found = collections.defaultdict(set)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").coalesce(1)
+    for r in passages.repeated_passages(docs).collect():
+        found[r.doc_id] |= set(range(r.start, r.end))
+    return found
+
+
+@pytest.fixture
+def say():
+    """Texts of so many words that no other text has."""
+    number = iter(range(10**6))
+    return lambda n: " ".join(f"w{next(number)}" for _ in range(n))
+
+
+def test_two_shared_passages_with_own_words_between(spark, say):
+    opening, closing = say(60), say(60)
+    rows = [f"{opening} {say(100)} {closing}" for _ in range(2)]
+    assert repeated_words(spark, rows) == {1: {*range(60), *range(160, 220)}}
+
+
 def test_removed_passages_leave_the_rest(spark):
     docs = spark.createDataFrame([(1, "a b  c d\ne"), (2, "a b"), (3, None)], "doc_id bigint, text string")
     spans = spark.createDataFrame([(1, 1, 3), (1, 2, 4)], "doc_id bigint, start bigint, end bigint")
