@@ -1,9 +1,11 @@
 """Find passages that documents share, even with small changes.
 
-Seeds are runs of five words; of eight neighbouring runs the one with the
+Seeds are runs of words of three lengths; of some neighbouring runs the one with the
 smallest hash is taken, so equal passages have equal seeds. Each seed is joined
-to the first and to the latest earlier document that has it, which finds every
-repetition without listing pairs of a group. The matches between two documents
+to the first and to the latest earlier document that has it, without listing pairs
+of a group. Short seeds find passages with changes. Parts of a passage may also be in
+other documents, so that its short seeds lead there; long seeds, almost as long as the
+shortest passage, lead to a document that has the whole stretch. The matches between two documents
 are chained where they keep their order: a Fenwick tree holds the best chain up
 to each position of the earlier document, and gaps cost by their length. Last, the
 words of both documents are aligned along each chain, which settles where the
@@ -25,44 +27,70 @@ from roadpulse.llm.words import Words, word_batches
 from roadpulse.session import new_run_dir, ship_package
 
 SEED_WORDS = 5
-#: Of so many neighbouring runs, one is a seed.
-WINDOW = 8
+#: Of so many neighbouring runs, one is a seed: for short, middle and long seeds.
+WINDOWS = (8, 8, 5)
+#: Low bits of a key that tell the length of its seed.
+KIND_MASK = np.uint64(3)
+#: Matches on one diagonal are one run if no more words than these are between them.
+RUN_GAP = 11
 #: Words beyond a chain's ends that may belong to the passage.
 MARGIN = 24
 #: Costs of a word that a chain skips, and of one that differs in an alignment.
 GAP_COST, CHANGE_COST = 0.1, 3
 
-MATCH = np.dtype([("text", "<u2"), ("at", "<u4"), ("other", "<i8"), ("other_at", "<u4")])
+MATCH = np.dtype([("text", "<u2"), ("at", "<u4"), ("size", "<u2"), ("other", "<i8"), ("other_at", "<u4")])
 MATCHES = "chunk bigint, matches binary, ids array<bigint>"
 CHAINS = "id bigint, other bigint, first bigint, last bigint, other_first bigint, other_last bigint, runs binary"
 PASSAGES = ("id bigint, start bigint, end bigint, source bigint, source_start bigint, "
             "source_end bigint, n_equal bigint")
 
 
-def find_seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def seed_sizes(least_words: int) -> list[int]:
+    """Words of short, middle and long seeds.
+
+    A passage of ``least_words`` holds a whole window of each, so it has such a seed.
+    """
+    long = max(SEED_WORDS, least_words + 1 - WINDOWS[2])
+    return [SEED_WORDS, max(SEED_WORDS, long * 2 // 5), long]
+
+
+def choose_seeds(words: Words, size: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, texts, and positions in the text, of the runs with locally smallest hash."""
-    at, keys = words.windows(SEED_WORDS)
+    at, keys = words.windows(size)
     text = words.text[at]
-    if len(keys) >= WINDOW:
-        least = np.lib.stride_tricks.sliding_window_view(keys, WINDOW).argmin(axis=1)
-        chosen = np.zeros(len(keys), bool)
-        inside = text[:len(least)] == text[WINDOW - 1:]
+    few = np.bincount(text, minlength=len(words.first)) < window
+    chosen = few[text]
+    if len(keys) >= window:
+        least = np.lib.stride_tricks.sliding_window_view(keys, window).argmin(axis=1)
+        inside = text[:len(least)] == text[window - 1:]
         chosen[(least + np.arange(len(least)))[inside]] = True
-        few = np.bincount(text, minlength=len(words.first)) < WINDOW
-        chosen |= few[text]
-    else:
-        chosen = np.ones(len(keys), bool)
     at, keys, text = at[chosen], keys[chosen], text[chosen]
     return keys, text, at - words.first[text]
 
 
+def find_seeds(least_words: int):
+    """Find the seeds of all lengths; a key tells which length it has."""
+    def find(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = []
+        for kind, (size, window) in enumerate(zip(seed_sizes(least_words), WINDOWS)):
+            keys, text, at = choose_seeds(words, size, window)
+            found.append((keys & ~(KIND_MASK << TEXT_BITS) | np.uint64(kind) << TEXT_BITS, text, at))
+        return tuple(map(np.concatenate, zip(*found)))
+    return find
+
+
 def first_seeds(keys: np.ndarray, texts: np.ndarray, at: np.ndarray, ids: pa.Array):
     """A chunk's entries with the first position of each seed in its text."""
     entries, first = np.unique(entries_of(keys, texts), return_index=True)
     return entries, at[first].astype(np.uint32), np.zeros(0)
 
 
-def match_block(table: pa.Table) -> pa.Table:
+def match_block(sizes: list[int]):
+    """Match the seeds of a block, which have one of the ``sizes``."""
+    return lambda table: match_seeds(table, np.array(sizes))
+
+
+def match_seeds(table: pa.Table, sizes: np.ndarray) -> pa.Table:
     """Join each seed of a block to the first and the latest earlier text that has it."""
     if table["block"][0].as_py() < 0:
         return pa.table({"chunk": table["chunk"], "matches": pa.nulls(len(table), pa.binary()),
@@ -82,6 +110,7 @@ def match_block(table: pa.Table) -> pa.Table:
     other = order[np.concatenate([first[later], place[again] - 1])]
     matches = np.empty(len(own), MATCH)
     matches["text"], matches["at"] = entries[own] & TEXT_MASK, at[own]
+    matches["size"] = sizes[(entries[own] >> TEXT_BITS & KIND_MASK).astype(np.int64)]
     matches["other"], matches["other_at"] = uid[other], at[other]
     sort = np.argsort(row[own], kind="stable")
     cuts = np.searchsorted(row[own][sort], np.arange(len(chunks) + 1))
@@ -130,16 +159,21 @@ def chain_chunk(least_words: int):
         ids = next(x for x in table["ids"] if x.is_valid).as_py()
         m = np.concatenate([np.frombuffer(x.as_py() or b"", MATCH) for x in table["matches"]])
         text, at = m["text"].astype(np.int64), m["at"].astype(np.int64)
+        stop = at + m["size"]
         other, y = m["other"], m["other_at"].astype(np.int64)
         order = np.lexsort((at, at - y, other, text))
-        text, at, other, y = text[order], at[order], other[order], y[order]
+        text, at, stop, other, y = (x[order] for x in (text, at, stop, other, y))
         # matches on one diagonal, with small gaps, are one run
         new = np.ones(len(m), bool)
         new[1:] = ((text[1:] != text[:-1]) | (other[1:] != other[:-1])
-                   | (at[1:] - y[1:] != at[:-1] - y[:-1]) | (at[1:] - at[:-1] > 2 * WINDOW))
+                   | (at[1:] - y[1:] != at[:-1] - y[:-1]))
+        # how far the matches of a diagonal reach, up to each of them
+        diagonal = np.cumsum(new) << 40
+        reached = np.maximum.accumulate(diagonal + stop) - diagonal
+        new[1:] |= at[1:] - reached[:-1] > RUN_GAP
         head = np.flatnonzero(new)
-        tail = np.append(head[1:], len(m))[:len(head)] - 1
-        text, other, start, end, y = text[head], other[head], at[head], at[tail] + SEED_WORDS, y[head]
+        end = np.maximum.reduceat(stop, head) if len(head) else head
+        text, other, start, y = text[head], other[head], at[head], y[head]
         order = np.lexsort((y, start, other, text))
         text, other, start, end, y = (x[order] for x in (text, other, start, end, y))
         edge = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (other[1:] != other[:-1]))) if len(text) else order
@@ -152,7 +186,7 @@ def chain_chunk(least_words: int):
             s, e, o = start[a:b].tolist(), end[a:b].tolist(), y[a:b].tolist()
             for found in chain(s, e, o) if b - a > 1 else [[0]]:
                 i, j = found[0], found[-1]
-                if e[j] - s[i] + 2 * (WINDOW + SEED_WORDS) < least_words:
+                if e[j] - s[i] + 2 * (WINDOWS[0] + SEED_WORDS) < least_words:
                     continue
                 runs = np.array([(s[k], e[k], o[k]) for k in found], np.int32)
                 rows.append((ids[text[a]], int(other[a]), s[i], e[j], o[i], o[j] + e[j] - s[j], runs.tobytes()))
@@ -281,8 +315,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")) \
         .where(F.col("id").isNotNull())
     folder = new_run_dir(spark, "passages")
-    pack_blocks(docs, count_blocks(docs, "text"), find_seeds, first_seeds) \
-        .groupBy("block").applyInArrow(match_block, MATCHES).write.parquet(folder)
+    pack_blocks(docs, count_blocks(docs, "text"), find_seeds(least_words), first_seeds) \
+        .groupBy("block").applyInArrow(match_block(seed_sizes(least_words)), MATCHES).write.parquet(folder)
     matched = spark.read.parquet(folder)
     numbers = matched.where("ids is not null").select(
         F.col("chunk"), F.posexplode("ids").alias("text", "source")) \

@@ -112,6 +112,13 @@ def test_two_shared_passages_with_own_words_between(spark, say):
     assert repeated_words(spark, rows) == {1: {*range(60), *range(160, 220)}}
 
 
+def test_shared_passage_whose_parts_are_also_elsewhere(spark, say):
+    one, two = say(30), say(30)
+    rows = [f"{one} {say(40)}", f"{say(40)} {two}", f"{say(20)} {one} {two} {say(30)}",
+            f"{one} {say(30)}", f"{say(30)} {two}", f"{say(50)} {one} {two} {say(10)}"]
+    assert repeated_words(spark, rows) == {5: set(range(50, 110))}
+
+
 def test_removed_passages_leave_the_rest(spark):
     docs = spark.createDataFrame([(1, "a b  c d\ne"), (2, "a b"), (3, None)], "doc_id bigint, text string")
     spans = spark.createDataFrame([(1, 1, 3), (1, 2, 4)], "doc_id bigint, start bigint, end bigint")
