@@ -79,10 +79,11 @@ def find_seeds(least_words: int):
     return find
 
 
-def first_seeds(keys: np.ndarray, texts: np.ndarray, at: np.ndarray, ids: pa.Array):
-    """A chunk's entries with the first position of each seed in its text."""
-    entries, first = np.unique(entries_of(keys, texts), return_index=True)
-    return entries, at[first].astype(np.uint32), np.zeros(0)
+def sort_seeds(keys: np.ndarray, texts: np.ndarray, at: np.ndarray, ids: pa.Array):
+    """A chunk's entries with all positions of each seed in its text, in order."""
+    entries = entries_of(keys, texts)
+    order = np.argsort(entries, kind="stable")
+    return entries[order], at[order].astype(np.uint32), np.zeros(0)
 
 
 def match_block(sizes: list[int]):
@@ -91,7 +92,14 @@ def match_block(sizes: list[int]):
 
 
 def match_seeds(table: pa.Table, sizes: np.ndarray) -> pa.Table:
-    """Join each seed of a block to the first and the latest earlier text that has it."""
+    """Join each seed of a block to the first and the latest earlier text that has it.
+
+    A text may have a seed several times. Each place is joined to the first one in the
+    earlier text and to the one that it meets when both texts' places are counted off,
+    again from the first if the earlier text has fewer. So every copy of a passage is
+    found. Places that overlap, as in a run of one word, are only counted off, which
+    keeps the run on few diagonals.
+    """
     if table["block"][0].as_py() < 0:
         return pa.table({"chunk": table["chunk"], "matches": pa.nulls(len(table), pa.binary()),
                          "ids": table["ids"]})
@@ -101,13 +109,25 @@ def match_seeds(table: pa.Table, sizes: np.ndarray) -> pa.Table:
     row = np.repeat(np.arange(len(chunks)), np.diff(edges))
     uid = (chunks[row] << 16) + (entries & TEXT_MASK).astype(np.int64)
     order = np.argsort(entries >> TEXT_BITS, kind="stable")
-    key = (entries >> TEXT_BITS)[order]
-    head = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else order
+    key, holder = (entries >> TEXT_BITS)[order], uid[order]
     place = np.arange(len(key))
-    first = np.repeat(head, np.diff(np.append(head, len(key))))
-    later, again = place > first, place > first + 1
-    own = order[np.concatenate([place[later], place[again]])]
-    other = order[np.concatenate([first[later], place[again] - 1])]
+    new_key = np.append(True, key[1:] != key[:-1])[:len(key)]
+    new_text = new_key | np.append(True, holder[1:] != holder[:-1])[:len(key)]
+    head = np.flatnonzero(new_text)  # of each text's places of a key
+    size = np.diff(np.append(head, len(key)))
+    group = np.cumsum(new_text) - 1
+    first = np.maximum.accumulate(np.where(new_key[head], np.arange(len(head)), 0))[group]
+    nth = place - head[group]
+    later, again = group > first, group > first + 1
+    own = np.concatenate([place[later], place[again]])
+    source = np.concatenate([first[later], group[again] - 1])
+    met = nth[own] % size[source]
+    length = sizes[(entries[order] >> TEXT_BITS & KIND_MASK).astype(np.int64)]
+    where = at[order].astype(np.int64)
+    overlaps = ~new_text & (where - np.append(0, where[:-1])[:len(where)] < length)
+    apart = (met == 0) | ~overlaps[own]
+    own, other = np.append(own[apart], own[met > 0]), np.append(head[source][apart], (head[source] + met)[met > 0])
+    own, other = order[own], order[other]
     matches = np.empty(len(own), MATCH)
     matches["text"], matches["at"] = entries[own] & TEXT_MASK, at[own]
     matches["size"] = sizes[(entries[own] >> TEXT_BITS & KIND_MASK).astype(np.int64)]
@@ -315,7 +335,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")) \
         .where(F.col("id").isNotNull())
     folder = new_run_dir(spark, "passages")
-    pack_blocks(docs, count_blocks(docs, "text"), find_seeds(least_words), first_seeds) \
+    pack_blocks(docs, count_blocks(docs, "text"), find_seeds(least_words), sort_seeds) \
         .groupBy("block").applyInArrow(match_block(seed_sizes(least_words)), MATCHES).write.parquet(folder)
     matched = spark.read.parquet(folder)
     numbers = matched.where("ids is not null").select(

@@ -119,6 +119,13 @@ def test_shared_passage_whose_parts_are_also_elsewhere(spark, say):
     assert repeated_words(spark, rows) == {5: set(range(50, 110))}
 
 
+def test_every_copy_of_a_passage_and_runs_of_one_word(spark, say):
+    notice, run = say(60), "la " * 200
+    rows = [f"{say(20)} {notice} {say(30)}", f"{notice} {say(100)} {notice} {say(10)}",
+            f"{say(30)} {run} {say(5)}", f"{say(7)} {run} {say(40)}"]
+    assert repeated_words(spark, rows) == {1: {*range(60), *range(160, 220)}, 3: set(range(7, 207))}
+
+
 def test_removed_passages_leave_the_rest(spark):
     docs = spark.createDataFrame([(1, "a b  c d\ne"), (2, "a b"), (3, None)], "doc_id bigint, text string")
     spans = spark.createDataFrame([(1, 1, 3), (1, 2, 4)], "doc_id bigint, start bigint, end bigint")
