@@ -28,15 +28,18 @@ from roadpulse.session import new_run_dir, ship_package
 
 SEED_WORDS = 5
 #: Of so many neighbouring runs, one is a seed: for short, middle and long seeds.
-WINDOWS = (8, 8, 5)
+WINDOWS = (2, 8, 5)
 #: Low bits of a key that tell the length of its seed.
 KIND_MASK = np.uint64(3)
 #: Matches on one diagonal are one run if no more words than these are between them.
 RUN_GAP = 11
 #: Words beyond a chain's ends that may belong to the passage.
-MARGIN = 24
-#: Costs of a word that a chain skips, and of one that differs in an alignment.
-GAP_COST, CHANGE_COST = 0.1, 3
+MARGIN = 48
+#: Cost of a word that a chain skips.
+GAP_COST = 0.1
+#: Costs of a word that differs beyond a chain's ends; the first that gives a passage counts.
+#: The last, lowest one reaches farthest.
+CHANGE_COSTS = (3, 4, 1, 0.45)
 
 MATCH = np.dtype([("text", "<u2"), ("at", "<u4"), ("size", "<u2"), ("other", "<i8"), ("other_at", "<u4")])
 MATCHES = "chunk bigint, matches binary, ids array<bigint>"
@@ -198,15 +201,15 @@ def chain_chunk(least_words: int):
         text, other, start, end, y = (x[order] for x in (text, other, start, end, y))
         edge = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (other[1:] != other[:-1]))) if len(text) else order
         stop = np.append(edge[1:], len(text))[:len(edge)]
-        # together, the runs must reach far enough for a passage
+        # one short seed alone is a common phrase; of all others, the alignment decides
         covered = np.add.reduceat(end - start, edge) if len(edge) else edge
-        enough = covered >= least_words // 3
+        enough = covered > SEED_WORDS
         rows = []
         for a, b in zip(edge[enough], stop[enough]):
             s, e, o = start[a:b].tolist(), end[a:b].tolist(), y[a:b].tolist()
             for found in chain(s, e, o) if b - a > 1 else [[0]]:
                 i, j = found[0], found[-1]
-                if e[j] - s[i] + 2 * (WINDOWS[0] + SEED_WORDS) < least_words:
+                if sum(e[k] - s[k] for k in found) <= SEED_WORDS or e[j] - s[i] + 2 * MARGIN < least_words:
                     continue
                 runs = np.array([(s[k], e[k], o[k]) for k in found], np.int32)
                 rows.append((ids[text[a]], int(other[a]), s[i], e[j], o[i], o[j] + e[j] - s[j], runs.tobytes()))
@@ -217,23 +220,23 @@ def chain_chunk(least_words: int):
     return build
 
 
-def extend(equal: np.ndarray) -> int:
+def extend(equal: np.ndarray, change_cost: float) -> int:
     """How far a passage goes on along ``equal`` words before changes outweigh them."""
-    total = np.cumsum(np.where(equal, 1, -CHANGE_COST))
+    total = np.cumsum(np.where(equal, 1, -change_cost))
     return int(total.argmax()) + 1 if len(total) and total.max() > 0 else 0
 
 
-def align(x: np.ndarray, y: np.ndarray, runs: np.ndarray) -> tuple[int, int, int, int, int]:
+def align(x: np.ndarray, y: np.ndarray, runs: np.ndarray, change_cost: float) -> tuple[int, int, int, int, int]:
     """Align two word sequences along a chain: bounds in both, and equal words.
 
     ``runs`` holds start, end and other start of each run within ``x`` and ``y``.
     """
     (a, _, b), (_, end, _) = runs[0], runs[-1]
     n = min(a, b)
-    before = extend(x[a - n:a][::-1] == y[b - n:b][::-1])
+    before = extend(x[a - n:a][::-1] == y[b - n:b][::-1], change_cost)
     other_end = runs[-1][2] + end - runs[-1][0]
     n = min(len(x) - end, len(y) - other_end)
-    after = extend(x[end:end + n] == y[other_end:other_end + n])
+    after = extend(x[end:end + n] == y[other_end:other_end + n], change_cost)
     first, last = a - before, end + after
     equal, at = 0, first
     for k, (start, stop, other) in enumerate(runs):
@@ -266,10 +269,17 @@ def settle_chain(x: np.ndarray, y: np.ndarray, runs: np.ndarray, least_words: in
     parts = [runs]
     while parts:
         runs = parts.pop()
-        a, b, c, d, equal = found = align(x, y, runs)
-        if b - a >= least_words and 100 * equal >= percent * max(b - a, d - c):
-            yield found
-        elif len(runs) > 1 and b - a >= least_words:
+        first, last, *_ = align(x, y, runs, CHANGE_COSTS[-1])
+        if last - first < least_words:
+            continue
+        for change_cost in CHANGE_COSTS:
+            a, b, c, d, equal = found = align(x, y, runs, change_cost)
+            if b - a >= least_words and 100 * equal >= percent * max(b - a, d - c):
+                yield found
+                break
+        else:
+            if len(runs) == 1:
+                continue
             start, end, other = runs.T
             gap = np.maximum(start[1:] - end[:-1], other[1:] - other[:-1] - (end - start)[:-1])
             at = int(gap.argmax()) + 1

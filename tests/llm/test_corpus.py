@@ -126,6 +126,15 @@ def test_every_copy_of_a_passage_and_runs_of_one_word(spark, say):
     assert repeated_words(spark, rows) == {1: {*range(60), *range(160, 220)}, 3: set(range(7, 207))}
 
 
+def test_short_passages_with_many_changed_words(spark, say):
+    rows = []
+    for _ in range(20):
+        notice = say(60).split()
+        changed = [say(1) if i % 7 == 4 else w for i, w in enumerate(notice)]
+        rows += [f"{say(20)} {' '.join(notice)} {say(30)}", f"{say(40)} {' '.join(changed)} {say(10)}"]
+    assert repeated_words(spark, rows) == {i: set(range(40, 100)) for i in range(1, 40, 2)}
+
+
 def test_removed_passages_leave_the_rest(spark):
     docs = spark.createDataFrame([(1, "a b  c d\ne"), (2, "a b"), (3, None)], "doc_id bigint, text string")
     spans = spark.createDataFrame([(1, 1, 3), (1, 2, 4)], "doc_id bigint, start bigint, end bigint")
