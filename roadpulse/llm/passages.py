@@ -208,11 +208,13 @@ def chain_chunk(least_words: int):
         for a, b in zip(edge[enough], stop[enough]):
             s, e, o = start[a:b].tolist(), end[a:b].tolist(), y[a:b].tolist()
             for found in chain(s, e, o) if b - a > 1 else [[0]]:
-                i, j = found[0], found[-1]
-                if sum(e[k] - s[k] for k in found) <= SEED_WORDS or e[j] - s[i] + 2 * MARGIN < least_words:
+                i = found[0]
+                # runs of a chain may overlap, so that the last one need not reach farthest
+                last, other_last = max(e[k] for k in found), max(o[k] + e[k] - s[k] for k in found)
+                if sum(e[k] - s[k] for k in found) <= SEED_WORDS or last - s[i] + 2 * MARGIN < least_words:
                     continue
                 runs = np.array([(s[k], e[k], o[k]) for k in found], np.int32)
-                rows.append((ids[text[a]], int(other[a]), s[i], e[j], o[i], o[j] + e[j] - s[j], runs.tobytes()))
+                rows.append((ids[text[a]], int(other[a]), s[i], last, o[i], other_last, runs.tobytes()))
         kinds = [pa.int64()] * 6 + [pa.binary()]
         columns = zip(*rows) if rows else [[]] * 7
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -303,7 +305,7 @@ def align_chains(chains: DataFrame, docs: DataFrame, least_words: int, percent:
             for r in batch.to_pylist():
                 runs = np.frombuffer(r["runs"], np.int32).reshape(-1, 3) - [r["low"], r["low"], r["other_low"]]
                 x, y = np.frombuffer(r["own_words"], np.uint16), np.frombuffer(r["other_words"], np.uint16)
-                if runs[-1][1] > len(x) or runs[-1][2] + runs[-1][1] - runs[-1][0] > len(y):
+                if runs[:, 1].max() > len(x) or (runs[:, 2] + runs[:, 1] - runs[:, 0]).max() > len(y):
                     continue  # another text under the same id
                 for a, b, c, d, equal in settle_chain(x, y, runs, least_words, percent):
                     rows.append((r["id"], a + r["low"], b + r["low"], r["source"],
