@@ -35,6 +35,8 @@ BLOCKS = CONTAINERS | frozenset(
     "address fieldset legend summary hr html head".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("br img hr input meta link area base col embed source track wbr".split())
+#: Containers with these tags are never the article.
+FRAME = frozenset("nav aside footer dialog menu".split())
 #: Tags, and words in classes, ids and roles, of parts that are not the article.
 BOILERPLATE = frozenset(
     "nav aside footer form dialog menu navigation navbar breadcrumb breadcrumbs pagination pager "
@@ -44,14 +46,32 @@ BOILERPLATE = frozenset(
     "complementary contentinfo search toolbar skip hidden".split())
 
 
-def blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, int]]:
+def blocks_of(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
     """The blocks of a page in order: container path, read or not, text, link characters.
 
     A block within boilerplate is not read; neither is a page header, but for
-    its headings, which may be the article's.
+    its headings, which may be the article's. Names only tell boilerplate from
+    containers that hold less than half of the running text: a layout's name may
+    speak of its sidebar, and a form may enclose the page.
+    """
+    blocks = [block for block in named_blocks(page) if block[1] is not None]
+    held: Counter = Counter()
+    for _, named, words, linked in blocks:
+        held.update(dict.fromkeys([-1, *named], len(words) - linked))
+    small = {number for number, n in held.items() if 2 * n <= held[-1]}
+    return [(path, small.isdisjoint(named), words, linked)
+            for path, named, words, linked in blocks]
+
+
+def named_blocks(page: str) -> Iterator[tuple[tuple[str, ...], list[int] | None, str, int]]:
+    """Blocks with the numbered containers around them that have names of boilerplate.
+
+    None stands for a block in a container that is hidden or belongs to the frame.
     """
     path: list[str] = []
-    kinds: list[tuple[str, bool, bool]] = []
+    # tag, never read, number if named like boilerplate, number if named like a header
+    kinds: list[tuple[str, bool, int, int]] = []
+    opened = 0
     text: list[str] = []
     link, linked, heading = False, 0, False
     at = 0
@@ -61,8 +81,11 @@ def blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, int]]:
         words = " ".join(html.unescape("".join(text)).split())
         result = None
         if words:
-            skipped = any(kind[1] for kind in kinds) or (any(kind[2] for kind in kinds) and not heading)
-            result = tuple(path), not skipped, words, min(linked, len(words))
+            named = [kind[2] for kind in kinds if kind[2]]
+            if not heading:
+                named += [kind[3] for kind in kinds if kind[3]]
+            result = (tuple(path), None if any(kind[1] for kind in kinds) else named,
+                      words, min(linked, len(words)))
         text, linked = [], 0
         return result
 
@@ -98,8 +121,11 @@ def blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, int]]:
         hidden = "hidden" in names or names.get("aria-hidden") == "true" or \
             "display:none" in names.get("style", "").replace(" ", "")
         # the page's own body is read whatever its classes say
-        skipped = tag != "body" and (hidden or tag in BOILERPLATE or bool(words & BOILERPLATE))
-        kinds.append((tag, skipped, tag == "header" or "header" in words and tag != "body"))
+        opened += 1
+        inner = tag != "body"
+        kinds.append((tag, inner and (hidden or tag in FRAME),
+                      opened * (inner and (tag in BOILERPLATE or bool(words & BOILERPLATE))),
+                      opened * (inner and (tag == "header" or "header" in words))))
         general = sorted({re.sub(r"\d+", "0", c) for c in names.get("class", "").lower().split()})
         path.append(".".join([tag, *general]))
     if at < len(page):
@@ -133,7 +159,7 @@ def host_paths(pages: DataFrame, most: int = 5) -> DataFrame:
     """The container paths that most pages of each host propose, best first."""
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = Counter((host, main_container(list(blocks_of(page or ""))))
+            votes = Counter((host, main_container(blocks_of(page or "")))
                             for host, page in zip(*(c.to_pylist() for c in batch.columns)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()),
@@ -166,7 +192,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                blocks = list(blocks_of(page or ""))
+                blocks = blocks_of(page or "")
                 texts.append(text_within(blocks, paths or []) or text_within(blocks, [main_container(blocks)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),

@@ -241,6 +241,14 @@ def test_page_text_leaves_the_frame_out(spark):
     assert got == {**{i: f"Head & line\nSome words more\nLast {i}" for i in range(3)}, 8: "", 9: "plain < text"}
 
 
+@pytest.mark.parametrize("layout", ["div class='content has-sidebar'", "div class='post no-comments'", "form", "div class=has-header"])
+def test_page_text_within_a_layout_named_like_boilerplate(layout):
+    page = (f"<body><{layout}><p>{'An article. ' * 20}</p><div class=sidebar>Other news</div>"
+            f"</{layout.split()[0]}><p>Small print</p></body>")
+    read = [words for _, read, words, _ in html_text.blocks_of(page) if read]
+    assert read == [("An article. " * 20).strip(), "Small print"]
+
+
 def test_toxicity_learns_from_votes(spark):
     pick = random.Random(2)
     calm = ["".join(pick.choices("aeiourstln", k=6)) for _ in range(300)]
