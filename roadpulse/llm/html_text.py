@@ -146,10 +146,28 @@ def main_container(blocks: list, least_share: float = 0.6) -> str:
                         key=len, default=()))
 
 
+def with_surroundings(blocks: list, wanted: tuple[str, ...], most_linked: float = 0.3) -> list[str]:
+    """The blocks of a container, and of those around it while they add text with few links.
+
+    So a headline and a lead beside the container of an article's body are kept. Of
+    the page's own body, only text that is in no other container is added.
+    """
+    inside = {i for i, (path, read, _, _) in enumerate(blocks) if read and path[:len(wanted)] == wanted}
+    for depth in range(len(wanted) - 1, 0, -1) if inside else ():
+        around = wanted[:depth]
+        whole = not around[-1].startswith("body")
+        added = {i for i, (path, read, _, _) in enumerate(blocks)
+                 if read and (path[:depth] == around if whole else path == around)} - inside
+        if sum(blocks[i][3] for i in added) > most_linked * sum(len(blocks[i][2]) for i in added):
+            break
+        inside |= added
+    return [blocks[i][2] for i in sorted(inside)]
+
+
 def text_within(blocks: list, paths: list[str]) -> str:
     """The blocks in the first of the containers that has text, one per line."""
     for wanted in [tuple(p.split(">")) if p else () for p in paths]:
-        found = [words for path, read, words, _ in blocks if read and path[:len(wanted)] == wanted]
+        found = with_surroundings(blocks, wanted)
         if found:
             return "\n".join(found)
     return ""

@@ -249,6 +249,13 @@ def test_page_text_within_a_layout_named_like_boilerplate(layout):
     assert read == [("An article. " * 20).strip(), "Small print"]
 
 
+def test_page_text_keeps_headline_and_lead(spark):
+    page = ("<body><nav>Menu</nav><article><h1>Headline</h1><p>The lead.</p><div class=body><p>"
+            + "Body text. " * 30 + "</p></div></article></body>")
+    pages = spark.createDataFrame([(1, "http://h.example/x", page)], "page_id bigint, url string, html string")
+    assert html_text.extract_text(pages).first().text == "Headline\nThe lead.\n" + ("Body text. " * 30).strip()
+
+
 def test_toxicity_learns_from_votes(spark):
     pick = random.Random(2)
     calm = ["".join(pick.choices("aeiourstln", k=6)) for _ in range(300)]
