@@ -29,6 +29,8 @@ from roadpulse.session import new_run_dir, ship_package
 SEED_WORDS = 5
 #: Of so many neighbouring runs, one is a seed: for short, middle and long seeds.
 WINDOWS = (2, 8, 5)
+#: There are about as many seeds as words, so blocks share less text by this factor.
+SMALLER_BLOCKS = 4
 #: Low bits of a key that tell the length of its seed.
 KIND_MASK = np.uint64(3)
 #: Matches on one diagonal are one run if no more words than these are between them.
@@ -347,7 +349,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")) \
         .where(F.col("id").isNotNull())
     folder = new_run_dir(spark, "passages")
-    pack_blocks(docs, count_blocks(docs, "text"), find_seeds(least_words), sort_seeds) \
+    pack_blocks(docs, SMALLER_BLOCKS * count_blocks(docs, "text"), find_seeds(least_words), sort_seeds) \
         .groupBy("block").applyInArrow(match_block(seed_sizes(least_words)), MATCHES).write.parquet(folder)
     matched = spark.read.parquet(folder)
     numbers = matched.where("ids is not null").select(
