@@ -163,6 +163,30 @@ def route_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (staged.where(is_alert).drop(*drop), staged.where(is_telemetry).drop(*drop))
 
 
+#: What the console lists of a vehicle's alerts: their number and the last one.
+ALERT_SUMMARY = ["alert_count", "last_alert_offset", "last_alert_ms", "last_alert_title",
+                 "last_alert_latitude", "last_alert_longitude"]
+
+
+def alert_summary(alerts: DataFrame) -> DataFrame:
+    """Per vehicle, how many alerts it had and the last to arrive."""
+    last = F.struct("alert_ms", "title", F.coalesce("latitude", F.lit(0.0)).alias("latitude"),
+                    F.coalesce("longitude", F.lit(0.0)).alias("longitude"))
+    found = alerts.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("name")).agg(
+        F.count(F.lit(1)).alias("alert_count"), F.max("rec_offset").alias("last_alert_offset"),
+        F.max_by(last, "rec_offset").alias("last"))
+    return found.select("name", "alert_count", "last_alert_offset",
+                        *[F.col(f"last.{c}").alias(f"last_alert_{n}") for c, n in (
+                            ("alert_ms", "ms"), ("title", "title"), ("latitude", "latitude"),
+                            ("longitude", "longitude"))])
+
+
+def trail_summary(trail: DataFrame) -> DataFrame:
+    """Per vehicle, how long its trail is and which record added the last point."""
+    return trail.groupBy(F.col("key").alias("name")).agg(
+        F.count(F.lit(1)).alias("trail_points"), F.max("rec_offset").alias("last_point_offset"))
+
+
 def fleet_view(state: DataFrame, trail: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per vehicle: latest state, trail summary and alert summary.
 
@@ -171,21 +195,13 @@ def fleet_view(state: DataFrame, trail: DataFrame, alerts: DataFrame) -> DataFra
     their own tables (``vehicle_trail``, ``alert_history``) rather than
     being gathered into one row.
     """
-    t = trail.groupBy(F.col("key").alias("name")).agg(
-        F.count(F.lit(1)).alias("trail_points"),
-        F.max_by("latitude", "rec_offset").alias("trail_latitude"),
-        F.max_by("longitude", "rec_offset").alias("trail_longitude"))
-    a = alerts.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("name")).agg(
-        F.count(F.lit(1)).alias("alert_count"),
-        F.max_by("alert_ms", "rec_offset").alias("last_alert_ms"),
-        F.max_by("title", "rec_offset").alias("last_alert_title"),
-        F.max_by(F.coalesce("latitude", F.lit(0.0)), "rec_offset").alias("last_alert_latitude"),
-        F.max_by(F.coalesce("longitude", F.lit(0.0)), "rec_offset").alias("last_alert_longitude"))
-    view = state.join(t, "name", "full_outer").join(a, "name", "full_outer")
-    return view.select(
+    return joined_view(state.join(trail_summary(trail), "name", "left"), alert_summary(alerts))
+
+
+def joined_view(vehicles: DataFrame, alerted: DataFrame) -> DataFrame:
+    """The console's rows from both feeds' summaries."""
+    none = F.lit(0)
+    return vehicles.join(alerted, "name", "full_outer").select(
         "name", *STATE_FIELDS, "lastPosition",
-        F.coalesce("trail_points", F.lit(0)).cast("bigint").alias("trail_points"),
-        "trail_latitude", "trail_longitude",
-        F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alert_count"),
-        "last_alert_ms", "last_alert_title", "last_alert_latitude",
-        "last_alert_longitude")
+        F.coalesce("trail_points", none).cast("bigint").alias("trail_points"), "last_point_offset",
+        F.coalesce("alert_count", none).cast("bigint").alias("alert_count"), *ALERT_SUMMARY[1:])

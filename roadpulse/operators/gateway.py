@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import json as J
 
-JSON_MEDIA = r"^application/([^/]+\+)?json$"
+JSON_MEDIA = r"^application/([^/]+\+)?json\z"
+WHITE = " \t\n\x0b\f\r"
 BOM = "﻿"
 
 
 def media_type(content_type) -> "F.Column":
     """Media type: text before any ';', trimmed, lower case."""
-    return F.lower(F.trim(F.substring_index(content_type, ";", 1)))
+    return F.lower(F.trim(F.substring_index(content_type, ";", 1), F.lit(WHITE)))
 
 
 def parse_bodies(bodies: DataFrame, strip_bom: bool = True) -> DataFrame:
@@ -105,23 +106,26 @@ def envelope_readings(accepted: DataFrame) -> DataFrame:
         F.size("values").cast("int").alias("n_values"), "values")
 
 
+def channel_values(exploded: DataFrame) -> DataFrame:
+    """Add the channel of a reading's value ``v``, its kind, and its number or text."""
+    kind = F.when(F.col("_kind").isin("integer", "number"), "number").otherwise(F.col("_kind"))
+    text = (F.when(F.col("_kind") == "string", F.try_variant_get("v", "$", "string"))
+            .when(F.col("_kind") == "boolean",
+                  F.when(F.try_variant_get("v", "$", "boolean"), "true").otherwise("false"))
+            .when(F.col("_kind").isin("object", "array"), F.to_json("v")))
+    return J.with_kind(exploded, "v", "_kind").select(
+        *[c for c in exploded.columns if c not in ("name", "member", "v")],
+        F.concat(F.col("name"), F.lit("-"), F.col("member")).alias("channel"),
+        kind.alias("kind"),
+        F.when(kind == "number", F.try_variant_get("v", "$", "double")).alias("number"),
+        text.alias("text"))
+
+
 def reading_channels(readings: DataFrame) -> DataFrame:
     """Long form: one row per reading value, named '<name>-<member>'."""
-    exploded = readings.select(
+    return channel_values(readings.select(
         "post_id", "position", "key", "time", "name",
-        F.explode("values").alias("member", "v"))
-    kinded = J.with_kind(exploded, "v", "_kind")
-    return kinded.select(
-        "post_id", "position", "key", "time",
-        F.concat(F.col("name"), F.lit("-"), F.col("member")).alias("channel"),
-        F.when(F.col("_kind").isin("integer", "number"), "number")
-        .otherwise(F.col("_kind")).alias("kind"),
-        F.when(F.col("_kind").isin("integer", "number"),
-               F.try_variant_get("v", "$", "double")).alias("number"),
-        F.when(F.col("_kind") == "string", F.try_variant_get("v", "$", "string"))
-        .when(F.col("_kind") == "boolean",
-              F.when(F.try_variant_get("v", "$", "boolean"), "true").otherwise("false"))
-        .when(F.col("_kind").isin("object", "array"), F.to_json("v")).alias("text"))
+        F.explode("values").alias("member", "v")))
 
 
 def channel_inventory(channels: DataFrame) -> DataFrame:

@@ -76,6 +76,22 @@ def carry_forward(df: DataFrame, key: str, order: str, cols: list[str],
                        *[f"_p{i}" for i in range(len(cols))])
 
 
+def row_numbers(df: DataFrame, keys: list[str], order: str, out: str,
+                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: the row's number within its group in ``order``, from 0, without gaps.
+
+    For groups of any size; ``order`` must be unique within a group.
+    """
+    d = _with_block(df, order, block_size)
+    blocks = d.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = blocks.select(*keys, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prior"))
+    within = Window.partitionBy(*keys, "_blk").orderBy(order)
+    return (d.withColumn("_within", F.row_number().over(within) - 1).join(prior, [*keys, "_blk"])
+            .withColumn(out, (F.col("_prior") + F.col("_within")).cast("bigint"))
+            .drop("_blk", "_within", "_prior"))
+
+
 def running_count_before(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Add ``count_before``: rows of the same group earlier in ``order``.
 

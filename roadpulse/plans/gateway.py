@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from roadpulse.operators import detect as Dt
 from roadpulse.operators import gateway as G
 from roadpulse.operators import metrics as M
 from roadpulse.session import new_run_dir, use_json_settings
+from roadpulse.sources import record_log as Rl
 from roadpulse.sources import sinks
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import distinct_landed, read_table
 
 LOG = logging.getLogger(__name__)
 
@@ -161,6 +163,21 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_back(spark, f"{stages['out_dir']}/stage_counts")
 
 
+def record_log(spark: SparkSession, folder: str, partitions: int = 8,
+               out_dir: str | None = None) -> DataFrame:
+    """All landed feeds as topics of one log, read back from the earliest record."""
+    out_dir = out_dir or new_run_dir(spark, "record_log")
+    feeds = {"raw": gateway_ingest(spark, folder).where("accepted").withColumnRenamed("post_id", "source_id")}
+    for topic, table in (("sensor-data", "frame_records"), ("events", "alert_records")):
+        feeds[topic] = distinct_landed(read_table(spark, folder, table), table).withColumnsRenamed(
+            {"rec_offset": "source_id", "rec_key": "key"})
+    topics = []
+    for topic, records in feeds.items():
+        Rl.append(records, f"{out_dir}/{topic}", 0, partitions)
+        topics.append(Rl.read_topic(spark, f"{out_dir}/{topic}").select(F.lit(topic).alias("topic"), "*"))
+    return reduce(DataFrame.unionByName, topics)
+
+
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected inputs per source and reason, across the landed feeds."""
     use_json_settings(spark)

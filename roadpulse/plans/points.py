@@ -13,6 +13,7 @@ from roadpulse.plans.detection import frames
 from roadpulse.plans.reference_sql import FRAMES_CTE
 from roadpulse.session import new_run_dir, ship_package
 from roadpulse.sources import sinks
+from roadpulse.sources.store import COMMIT, compact, load_commits, read_store
 from roadpulse.sources.tables import read_table
 
 NS_PER_DAY = 86_400 * 1_000_000_000
@@ -44,6 +45,39 @@ def scan_points(spark: SparkSession, store: str) -> DataFrame:
         *[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
+COMMITTED_LINES = ("_measurement STRING, sessionId STRING, deviceId STRING, _time BIGINT, "
+                   "_field STRING, _value DOUBLE, line_no INT, day DATE")
+
+
+def merge_lines(lines: DataFrame) -> DataFrame:
+    """One row per point: the write with the highest commit and line."""
+    key = [*Pt.POINT_KEY, "day"]
+    last = F.max_by(F.struct("_value", "line_no", COMMIT), F.struct(COMMIT, "line_no"))
+    return lines.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*")
+
+
+def compact_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the write log into a store, one commit per write batch, and compact it.
+
+    Reports, per UTC day, what the batches wrote and what remains of it.
+    """
+    root = f"{out_dir or new_run_dir(spark, 'compact_store')}/points"
+    day = F.date_add(F.lit("1970-01-01").cast("date"), idiv("_time", NS_PER_DAY).cast("int"))
+    lines = read_table(spark, folder, "series_points").dropDuplicates(["batch_id", "line_no"])
+    load_commits(lines.withColumnRenamed("batch_id", COMMIT).withColumn("day", day), root, ["day"])
+    written = read_store(spark, root, COMMITTED_LINES).groupBy("day").agg(
+        F.count_distinct(COMMIT).alias("batches"), F.count(F.lit(1)).alias("lines"))
+    compact(spark, root, COMMITTED_LINES, merge_lines, partition_by=["day"])
+    # a null tag is a value, so tags are counted as one struct
+    series = F.struct(*[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in Pt.SERIES])
+    kept = read_store(spark, root, COMMITTED_LINES).groupBy("day").agg(
+        F.count(F.lit(1)).alias("points"), F.count_distinct(series).alias("series"),
+        F.min("_time").alias("first_time"), F.max("_time").alias("last_time"))
+    return written.join(kept, "day").select(
+        "day", "batches", "lines", "points", (F.col("lines") - F.col("points")).alias("overwritten"),
+        "series", "first_time", "last_time")
+
+
 def run_archive_points(spark: SparkSession, folder: str,
                        out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "archive_points")

@@ -7,24 +7,24 @@ leaves the same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def alert_records(alerts: DataFrame) -> DataFrame:
-    """Alerts as topic records keyed by session, in the console's form.
+def alert_text() -> Column:
+    """An alert row as JSON text in the console's form.
 
     ``{"alert": {"title", "id"?, "timestamp", "location": {...}}}``; the
     id member is left out when null, as the rule detector does.
     """
-    alert = F.struct(
-        F.col("title").alias("title"),
-        F.col("id").alias("id"),
-        F.col("alert_ms").alias("timestamp"),
-        F.struct(F.col("latitude").alias("latitude"),
-                 F.col("longitude").alias("longitude")).alias("location"))
-    return alerts.select(F.col("key"),
-                         F.to_json(F.struct(alert.alias("alert"))).alias("value"))
+    alert = F.struct("title", "id", F.col("alert_ms").alias("timestamp"),
+                     F.struct("latitude", "longitude").alias("location"))
+    return F.to_json(F.struct(alert.alias("alert")))
+
+
+def alert_records(alerts: DataFrame) -> DataFrame:
+    """Alerts as topic records keyed by session."""
+    return alerts.select("key", alert_text().alias("value"))
 
 
 def write_records(records: DataFrame, path: str) -> None:
