@@ -53,7 +53,7 @@ def live_entries(entries: list[Row], before: int | None = None) -> list[Row]:
 
 def _write(rows: DataFrame, root: str, first: int, commit: int, through: int | None,
            partition_by: Sequence[str]) -> None:
-    folder = f"{root}/data/{commit}-{uuid.uuid4().hex[:12]}"
+    folder = f"{root}/data/load={commit}-{uuid.uuid4().hex[:12]}"
     rows.write.partitionBy(*partition_by).parquet(folder)
     line = rows.sparkSession.range(1).coalesce(1).select(
         F.lit(first).alias("first"), F.lit(commit).alias(COMMIT), F.lit(through).alias("through"), F.lit(folder).alias("folder"))
@@ -61,7 +61,10 @@ def _write(rows: DataFrame, root: str, first: int, commit: int, through: int | N
 
 
 def commit(rows: DataFrame, root: str, number: int, partition_by: Sequence[str] = ()) -> bool:
-    """Add ``rows`` as commit ``number``; False if the table has that commit already."""
+    """Add ``rows`` as commit ``number``; False if the table has that commit already.
+
+    All commits of a table are partitioned by the same columns.
+    """
     if any(e.commit == number and e.through is None for e in log_entries(rows.sparkSession, root)):
         return False
     _write(rows.withColumn(COMMIT, F.lit(number).cast("bigint")), root, number, number, None, partition_by)
@@ -91,7 +94,9 @@ def read_entries(spark: SparkSession, entries: list[Row], schema: str) -> DataFr
     schema = f"{schema}, {COMMIT} BIGINT"
     if not entries:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[e.folder for e in entries])
+    # folders may have partitions below them, which are named from the table's own folder on
+    reader = spark.read.schema(schema).option("basePath", entries[0].folder.rsplit("/", 1)[0])
+    return reader.parquet(*[e.folder for e in entries]).drop("load")
 
 
 def compact(spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame],
