@@ -260,23 +260,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         lone[row["byte"]] = row["n"]
     parts = model_parts(counts)
     docs = docs.withColumn("carried", F.lit(0.0))
-    for last in parts[:-1]:
+    # a task that holds a part of the model does nothing else, so that both fit its memory
+    for last in parts:
         folder = new_run_dir(spark, "compression")
-        add_scores(docs, load_part(counts, lone, last, False)).write.parquet(folder)
+        add_scores(docs, load_part(counts, lone, last, len(parts) == 1)).write.parquet(folder)
         docs = spark.read.parquet(folder)
-    part = load_part(counts, lone, parts[-1], len(parts) == 1)
-    tries: list[ContextTrie] = []
 
     def find(words: Words):
-        if not tries:  # once a task
-            tries.append(ContextTrie(*part.value))
-        return words.hash, words.text, tries[0].text_scores(words.raw, words.offset)
+        return words.hash, words.text
 
-    def finish(keys, texts, scores, ids, carried):
+    def finish(keys, texts, ids, carried):
         entries, times = np.unique(entries_of(keys, texts), return_counts=True)
         held_out = is_held_out(ids, held_out_parts)
         extra = times << 1 | ~held_out[(entries & TEXT_MASK).astype(np.int64)]
-        facts = np.stack([np.bincount(texts, minlength=len(ids)), held_out, scores + carried]).astype(np.float64)
+        facts = np.stack([np.bincount(texts, minlength=len(ids)), held_out, carried]).astype(np.float64)
         return entries, extra.astype(np.uint32), facts
 
     folder = new_run_dir(spark, "compression")

@@ -22,7 +22,7 @@ from roadpulse.session import new_run_dir, ship_package
 #: Elements whose content is never text of the page.
 UNREAD = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|button|title"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({UNREAD})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?",
@@ -45,6 +45,20 @@ BOILERPLATE = frozenset(
     "cookie cookies consent gdpr notice alert comment comments reply replies respond disqus "
     "complementary contentinfo search toolbar skip hidden".split())
 
+#: First words of classes and ids of what readers wrote, and words after them that
+#: speak of the page instead, as in "comments-open".
+READERS = frozenset("comment comments commentlist reply replies respond disqus".split())
+SETTINGS = frozenset("open closed on off enabled disabled count link".split())
+
+
+def of_readers(names: str) -> bool:
+    """Whether a container's class or id names it as reader comments, however long they are."""
+    for name in names.lower().split():
+        first, *rest = re.split(r"[^a-z]+", name)
+        if first in READERS and SETTINGS.isdisjoint(rest):
+            return True
+    return False
+
 
 def blocks_of(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
     """The blocks of a page in order: container path, read or not, text, link characters.
@@ -123,7 +137,8 @@ def named_blocks(page: str) -> Iterator[tuple[tuple[str, ...], list[int] | None,
         # the page's own body is read whatever its classes say
         opened += 1
         inner = tag != "body"
-        kinds.append((tag, inner and (hidden or tag in FRAME),
+        never = hidden or tag in FRAME or of_readers(f"{names.get('class', '')} {names.get('id', '')}")
+        kinds.append((tag, inner and never,
                       opened * (inner and (tag in BOILERPLATE or bool(words & BOILERPLATE))),
                       opened * (inner and (tag == "header" or "header" in words))))
         general = sorted({re.sub(r"\d+", "0", c) for c in names.get("class", "").lower().split()})
@@ -149,15 +164,17 @@ def main_container(blocks: list, least_share: float = 0.6) -> str:
 def with_surroundings(blocks: list, wanted: tuple[str, ...], most_linked: float = 0.3) -> list[str]:
     """The blocks of a container, and of those around it while they add text with few links.
 
-    So a headline and a lead beside the container of an article's body are kept. Of
-    the page's own body, only text that is in no other container is added.
+    All of an article element is the article. Of other containers around it, only what
+    comes before it is added, as its headline and lead: what follows may be a side
+    column. Of the page's own body, only text that is in no other container is added.
     """
     inside = {i for i, (path, read, _, _) in enumerate(blocks) if read and path[:len(wanted)] == wanted}
     for depth in range(len(wanted) - 1, 0, -1) if inside else ():
         around = wanted[:depth]
-        whole = not around[-1].startswith("body")
+        tag = around[-1].split(".")[0]
         added = {i for i, (path, read, _, _) in enumerate(blocks)
-                 if read and (path[:depth] == around if whole else path == around)} - inside
+                 if read and (path == around if tag == "body" else path[:depth] == around)
+                 and (tag == "article" or i < min(inside))} - inside
         if sum(blocks[i][3] for i in added) > most_linked * sum(len(blocks[i][2]) for i in added):
             break
         inside |= added
@@ -165,12 +182,15 @@ def with_surroundings(blocks: list, wanted: tuple[str, ...], most_linked: float
 
 
 def text_within(blocks: list, paths: list[str]) -> str:
-    """The blocks in the first of the containers that has text, one per line."""
-    for wanted in [tuple(p.split(">")) if p else () for p in paths]:
-        found = with_surroundings(blocks, wanted)
-        if found:
-            return "\n".join(found)
-    return ""
+    """The blocks in the first of the containers that fits the page, one per line.
+
+    A host may have several layouts. A path fits if it holds at least half as much text
+    as any other one, the page's own proposal included.
+    """
+    paths = [*paths, main_container(blocks)]
+    found = ["\n".join(with_surroundings(blocks, tuple(p.split(">")) if p else ())) for p in paths]
+    most = max(map(len, found))
+    return next(text for text in found if 2 * len(text) >= most)
 
 
 def host_paths(pages: DataFrame, most: int = 5) -> DataFrame:
@@ -196,8 +216,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by line feeds. A null html gives an empty text.
-    Pages without a host vote together. A page without text in any of its
-    host's paths is read by the container that it proposes itself.
+    Pages without a host vote together; equal votes go by the path's name. A page
+    whose text is elsewhere than its host's paths is read by its own proposal.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -211,7 +231,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 blocks = blocks_of(page or "")
-                texts.append(text_within(blocks, paths or []) or text_within(blocks, [main_container(blocks)]))
+                texts.append(text_within(blocks, paths or []))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())],

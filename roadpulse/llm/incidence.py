@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,26 @@ def entries_of(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return keys & ~TEXT_MASK | texts.astype(np.uint64)
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Values in fewer bytes: those of equal weight lie side by side, compressed."""
+    rows = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize)
+    return zstandard.ZstdCompressor(level=1).compress(rows.T.tobytes())
+
+
+def unsqueeze(data: bytes | None, dtype: type | np.dtype) -> np.ndarray:
+    """The values that ``squeeze`` packed; none for null."""
+    if data is None:
+        return np.zeros(0, dtype)
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(raw.reshape(size, -1).T).view(dtype).reshape(-1)
+
+
+def squeeze_sorted(entries: np.ndarray) -> bytes:
+    """Sorted entries as their differences, which have fewer bytes."""
+    return squeeze(np.diff(entries, prepend=np.uint64(0)))
+
+
 def count_blocks(docs: DataFrame, text_col: str) -> int:
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     return 16 + size // BLOCK_BYTES
@@ -44,14 +65,17 @@ def count_blocks(docs: DataFrame, text_col: str) -> int:
 
 def pack_blocks(docs: DataFrame, blocks: int, find: Callable[[Words], tuple[np.ndarray, ...]],
                 finish: Callable[..., tuple], lower: bool = True,
-                separators: np.ndarray = WHITE_SPACE) -> DataFrame:
+                separators: np.ndarray = WHITE_SPACE, squeezed: bool = False) -> DataFrame:
     """Pack the keys of all texts; ``docs`` has ``id``, ``text``, and maybe a number ``carried``.
 
     ``find`` returns keys, text numbers, and further values of some texts' words.
     ``finish`` gets these for a whole chunk with its ids, and returns sorted
     entries, values that go with them or None, and a row of facts per kind and
     text; it also gets ``carried``, if there is one. The facts travel with the ids in a block of their own, numbered below 0.
+    With ``squeezed``, an exchange takes a third less space for some more time.
     """
+    pack_entries, pack_extra = (squeeze_sorted, squeeze) if squeezed else (np.ndarray.tobytes, np.ndarray.tobytes)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 24
         found, ids, carried, size = [], [], [], 0
@@ -63,8 +87,8 @@ def pack_blocks(docs: DataFrame, blocks: int, find: Callable[[Words], tuple[np.n
             own = (((entries >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
             edge = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else own
             ends = np.append(edge[1:], len(own))
-            rows = [{"block": int(own[a]), "chunk": chunk, "entries": entries[a:b].tobytes(),
-                     "extra": None if extra is None else extra[a:b].tobytes()}
+            rows = [{"block": int(own[a]), "chunk": chunk, "entries": pack_entries(entries[a:b]),
+                     "extra": None if extra is None else pack_extra(extra[a:b])}
                     for a, b in zip(edge, ends)]
             rows.append({"block": -1 - chunk % blocks, "chunk": chunk, "ids": all_ids.to_pylist(),
                          "facts": np.asarray(facts).tobytes()})
@@ -88,8 +112,13 @@ def pack_blocks(docs: DataFrame, blocks: int, find: Callable[[Words], tuple[np.n
     return docs.select("id", "text", *(c for c in docs.columns if c == "carried")).mapInArrow(pack, PACKED)
 
 
-def merge_block(table: pa.Table, dtype: type = np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def merge_block(table: pa.Table, dtype: type = np.uint64,
+                squeezed: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All entries of a block, in the order of its rows; the rows' edges; their extra values."""
+    if squeezed:
+        parts = [np.cumsum(unsqueeze(x.as_py(), np.uint64), dtype=np.uint64) for x in table["entries"]]
+        extra = [unsqueeze(x.as_py(), dtype) for x in table["extra"]]
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts)]), np.concatenate(extra)
     parts = [np.frombuffer(x.as_py() or b"", np.uint64) for x in table["entries"]]
     extra = [np.frombuffer(x.as_py() or b"", dtype) for x in table["extra"]]
     return np.concatenate(parts), np.cumsum([0, *map(len, parts)]), np.concatenate(extra)

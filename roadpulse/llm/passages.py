@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.incidence import TEXT_BITS, TEXT_MASK, count_blocks, entries_of, merge_block, pack_blocks
+from roadpulse.llm.incidence import (
+    TEXT_BITS, TEXT_MASK, count_blocks, entries_of, merge_block, pack_blocks, squeeze, unsqueeze)
 from roadpulse.llm.words import Words, word_batches
 from roadpulse.session import new_run_dir, ship_package
 
@@ -109,7 +110,7 @@ def match_seeds(table: pa.Table, sizes: np.ndarray) -> pa.Table:
         return pa.table({"chunk": table["chunk"], "matches": pa.nulls(len(table), pa.binary()),
                          "ids": table["ids"]})
     table = table.sort_by("chunk")
-    entries, edges, at = merge_block(table, np.uint32)
+    entries, edges, at = merge_block(table, np.uint32, squeezed=True)
     chunks = table["chunk"].to_numpy()
     row = np.repeat(np.arange(len(chunks)), np.diff(edges))
     uid = (chunks[row] << 16) + (entries & TEXT_MASK).astype(np.int64)
@@ -141,7 +142,7 @@ def match_seeds(table: pa.Table, sizes: np.ndarray) -> pa.Table:
     cuts = np.searchsorted(row[own][sort], np.arange(len(chunks) + 1))
     matches = matches[sort]
     return pa.table({"chunk": chunks, "matches": pa.array(
-        [matches[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        [squeeze(matches[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
         "ids": pa.nulls(len(chunks), pa.list_(pa.int64()))})
 
 
@@ -182,7 +183,7 @@ def chain_chunk(least_words: int):
     """Chain the matches of a chunk's texts with each other text."""
     def build(table: pa.Table) -> pa.Table:
         ids = next(x for x in table["ids"] if x.is_valid).as_py()
-        m = np.concatenate([np.frombuffer(x.as_py() or b"", MATCH) for x in table["matches"]])
+        m = np.concatenate([unsqueeze(x.as_py(), MATCH) for x in table["matches"]])
         text, at = m["text"].astype(np.int64), m["at"].astype(np.int64)
         stop = at + m["size"]
         other, y = m["other"], m["other_at"].astype(np.int64)
@@ -349,7 +350,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")) \
         .where(F.col("id").isNotNull())
     folder = new_run_dir(spark, "passages")
-    pack_blocks(docs, SMALLER_BLOCKS * count_blocks(docs, "text"), find_seeds(least_words), sort_seeds) \
+    pack_blocks(docs, SMALLER_BLOCKS * count_blocks(docs, "text"), find_seeds(least_words), sort_seeds,
+                squeezed=True) \
         .groupBy("block").applyInArrow(match_block(seed_sizes(least_words)), MATCHES).write.parquet(folder)
     matched = spark.read.parquet(folder)
     numbers = matched.where("ids is not null").select(
@@ -390,7 +392,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
                 .filter(pa.array(left, pa.bool_()))
 
     ship_package(docs.sparkSession)
-    spans = passages.groupBy(F.col(id_col).alias("_id")).agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans"))
-    return docs.join(spans, docs[id_col] == F.col("_id"), "left").drop("_id") \
-        .select(*docs.columns, "_spans").mapInArrow(cut, docs.schema)
+    spans = passages.groupBy(F.col(id_col).alias("id")).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")).alias("_found")
+    # qualified names, as the documents may have any columns
+    same = F.col(f"_docs.`{id_col}`") == F.col("_found.id")
+    return docs.alias("_docs").join(spans, same, "left") \
+        .select("_docs.*", F.col("_found.spans").alias("_spans_of_passages")).mapInArrow(cut, docs.schema)
