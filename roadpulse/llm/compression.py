@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.incidence import TEXT_BITS, TEXT_MASK, count_blocks, count_keys, entries_of, merge_block, pack_blocks
-from roadpulse.llm.words import HashIndex, Words, text_chunks
+from roadpulse.llm.words import HashIndex, Words, return_free_memory, text_chunks
 from roadpulse.session import new_run_dir, ship_package
 
 #: Bytes of context. A gram is a context and the byte after it, in one integer.
@@ -187,6 +187,7 @@ def add_scores(docs: DataFrame, part) -> DataFrame:
     """Add one part's scores to the column ``carried``."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = ContextTrie(*part.value)
+        return_free_memory()  # building it takes more than keeping it
         for batch in batches:
             scores = [trie.text_scores(data, offset) for _, _, data, offset in text_chunks(batch.column(1))]
             total = batch.column(2).to_numpy() + np.concatenate([np.zeros(0), *scores])

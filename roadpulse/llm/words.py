@@ -84,31 +84,32 @@ class RangeHashes:
 
 
 class HashIndex:
-    """Finds keys by hash; keys that share a slot go to a further table."""
+    """Finds keys by hash; keys that share a slot go to a further, smaller table."""
 
     def __init__(self, hashes: np.ndarray, ids: np.ndarray) -> None:
-        self.bits = max(18, (2 * len(hashes)).bit_length())
         self.hashes = np.append(hashes, np.uint64(0))
         self.ids = np.append(ids, -1).astype(np.int32)
         self.tables = []
-        rest = np.arange(len(hashes))
+        rest, least_bits = np.arange(len(hashes)), 18
         while len(rest):
-            slots = self.slots(hashes[rest], len(self.tables))
+            bits = max(least_bits, (2 * len(rest)).bit_length())
+            slots = self.slots(hashes[rest], len(self.tables), bits)
             _, first = np.unique(slots, return_index=True)
-            table = np.full(1 << self.bits, len(hashes), np.int32)
+            table = np.full(1 << bits, len(hashes), np.int32)
             table[slots[first]] = rest[first]
-            self.tables.append(table)
-            rest = np.delete(rest, first)
+            self.tables.append((bits, table))
+            rest, least_bits = np.delete(rest, first), 12
 
-    def slots(self, hashes: np.ndarray, table: int) -> np.ndarray:
-        return ((hashes * (SPREAD + np.uint64(2 * table))) >> np.uint64(64 - self.bits)).astype(np.int64)
+    @staticmethod
+    def slots(hashes: np.ndarray, table: int, bits: int) -> np.ndarray:
+        return ((hashes * (SPREAD + np.uint64(2 * table))) >> np.uint64(64 - bits)).astype(np.int64)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are keys, and their ids."""
         places, found = [], []
         rest = np.arange(len(hashes))
-        for k, table in enumerate(self.tables):
-            near = table[self.slots(hashes, k)]
+        for k, (bits, table) in enumerate(self.tables):
+            near = table[self.slots(hashes, k, bits)]
             # a hash whose slot is free is no key, in whichever table
             taken = np.flatnonzero(near < len(self.ids) - 1)
             near, rest, hashes = near[taken], rest[taken], hashes[taken]
