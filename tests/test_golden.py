@@ -247,3 +247,12 @@ def test_points_can_take_record_time(spark):
         (0, "s", 7, {"timestamp": 5, "sessionId": "s", "accelerometer-x": 1.0})]))
     p = Pt.frames_to_points(frames, time_column=None).first()
     assert p._time == 7_000_000
+
+
+def test_media_type_ignores_white_space_around_it(spark):
+    from roadpulse.operators.gateway import gateway_ingest
+    types = ["application/json\t", "application/json\n", "\r\napplication/JSON ;charset=utf-8", "application/json x"]
+    rows = [(k, None, t, '{"sessionId": "made up"}') for k, t in enumerate(types)]
+    bodies = spark.createDataFrame(rows, "post_id bigint, received_ts timestamp, content_type string, body string")
+    accepted = {r.post_id: r.accepted for r in gateway_ingest(bodies).collect()}
+    assert accepted == {0: True, 1: True, 2: True, 3: False}
