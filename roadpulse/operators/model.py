@@ -7,6 +7,10 @@ Spark ``PipelineModel`` and loaded once by the detector.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,15 +25,18 @@ MAX_DEPTH = 30  # the deepest tree MLlib builds
 BUCKETS = 1_000_000
 
 
-def prepare_samples(samples: DataFrame) -> DataFrame:
-    """One row per sample_id: axes with null as 0.0 and an integer label."""
+def prepare_samples(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per sample_id: axes with null as 0.0 and an integer label.
+
+    Columns named in ``keep`` stay as they are.
+    """
     s = samples.dropDuplicates(["sample_id"])
     return s.select(
         "sample_id",
         F.coalesce("accel_x", F.lit(0.0)).alias("x"),
         F.coalesce("accel_y", F.lit(0.0)).alias("y"),
         F.coalesce("accel_z", F.lit(0.0)).alias("z"),
-        F.when(F.col("crash"), 1).otherwise(0).cast("int").alias("label"))
+        F.when(F.col("crash"), 1).otherwise(0).cast("int").alias("label"), *keep)
 
 
 def split_samples(prepared: DataFrame, test_share: float = 0.2,
@@ -43,17 +50,17 @@ def split_samples(prepared: DataFrame, test_share: float = 0.2,
     return prepared.withColumn("is_test", bucket < F.lit(int(round(test_share * BUCKETS))))
 
 
-def tree_pipeline(seed: int = 42, max_bins: int = 256) -> Pipeline:
+def tree_pipeline(seed: int = 42, max_bins: int = 256, max_depth: int = MAX_DEPTH) -> Pipeline:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features",
                                 handleInvalid="keep")
     tree = DecisionTreeClassifier(labelCol="label", featuresCol="features",
-                                  impurity="gini", maxDepth=MAX_DEPTH,
+                                  impurity="gini", maxDepth=max_depth,
                                   maxBins=max_bins, seed=seed)
     return Pipeline(stages=[assembler, tree])
 
 
-def train_tree(train: DataFrame, seed: int = 42) -> PipelineModel:
-    return tree_pipeline(seed).fit(train.select(*FEATURES, "label"))
+def train_tree(train: DataFrame, seed: int = 42, max_depth: int = MAX_DEPTH) -> PipelineModel:
+    return tree_pipeline(seed, max_depth=max_depth).fit(train.select(*FEATURES, "label"))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -116,6 +123,49 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def with_folds(samples: DataFrame, folds: int, seed: int) -> DataFrame:
+    """Add ``fold``; all samples of a session share it, those without one too."""
+    return samples.withColumn("fold", F.pmod(F.xxhash64("session_id", F.lit(seed)), F.lit(folds)).cast("int"))
+
+
+def validate_depths(samples: DataFrame, depths: Sequence[int], folds: int = 5, seed: int = 42,
+                    at_once: int = 4) -> DataFrame:
+    """How well trees of each depth find the crashes of sessions that they did not learn from.
+
+    ``samples`` are prepared, with ``session_id``. Each fold is predicted by trees that
+    learned from the others; where those have no crash, there is nothing to learn and
+    nothing is flagged. ``chosen`` marks the depth with the largest F1, the smallest one
+    of several. Undefined ratios are 0. ``at_once`` folds are worked on side by side.
+    """
+    dealt = with_folds(samples, folds, seed).persist()
+
+    def judge(fold: int) -> list[int]:
+        """Samples and positives of the fold, then flagged ones and hits for each depth."""
+        others, held = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+        taught = not others.where("label = 1").isEmpty()
+        for depth in depths:
+            scored = predict(train_tree(others, seed, depth), held) if taught \
+                else held.withColumn("prediction", F.lit(0))
+            held = scored.withColumnRenamed("prediction", f"at_{depth}")
+        flags = [F.count_if(F.expr(f"at_{d} = 1{hit}")) for d in depths for hit in ("", " AND label = 1")]
+        return list(held.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1), *flags).first())
+
+    try:
+        with ThreadPoolExecutor(at_once) as pool:
+            parts = list(pool.map(inheritable_thread_target(samples.sparkSession)(judge), range(folds)))
+    finally:
+        dealt.unpersist()
+    n, positives, *flags = map(sum, zip(*parts))
+    rows = [(depth, n, positives, flagged, hits, _ratio(hits, flagged), _ratio(hits, positives),
+             _ratio(2 * hits, flagged + positives))
+            for depth, flagged, hits in zip(depths, flags[::2], flags[1::2])]
+    chosen = min(rows, key=lambda r: (-r[-1], r[0]))
+    return samples.sparkSession.createDataFrame(
+        [(*r, r is chosen) for r in rows],
+        "depth int, samples bigint, positives bigint, flagged bigint, hits bigint, "
+        "precision double, recall double, f1 double, chosen boolean")
+
+
 def best_force_threshold(prepared: DataFrame) -> DataFrame:
     """The threshold on total force that separates crashes best, by F1.
 

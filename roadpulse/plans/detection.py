@@ -7,14 +7,20 @@ returns a DataFrame; the ``run_*`` variants also write their results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.operators import decode as Dc
 from roadpulse.operators import detect as Dt
-from roadpulse.plans.reference_sql import DETECTOR_ROWS_CTE
+from roadpulse.operators.incidents import missing_alerts
+from roadpulse.plans.alerts import alerts as stored_alerts
+from roadpulse.plans.reference_sql import ALERTS_CTE, DETECTOR_ROWS_CTE
 from roadpulse.session import new_run_dir, use_json_settings
-from roadpulse.sources import sinks
+from roadpulse.sources import sinks, store
 from roadpulse.sources.tables import read_table
 
+#: Records of alerts that are published late.
+PUBLISHED = "key STRING, value STRING, record_ts TIMESTAMP"
+
 
 def frames(spark: SparkSession, folder: str, keep_doc: bool = False) -> DataFrame:
     """Decoded frames: one per rec_offset, value a JSON object, typed channels."""
@@ -53,6 +59,33 @@ def run_threshold_alerts(spark: SparkSession, folder: str,
     return stored
 
 
+def late_alerts(spark: SparkSession, feed: str) -> DataFrame:
+    """The alerts that earlier runs of ``backfill_alerts`` published to ``feed``."""
+    records = store.read_store(spark, feed, PUBLISHED).select(
+        F.monotonically_increasing_id().alias("rec_offset"), F.col("key").alias("rec_key"), "record_ts", "value")
+    return Dc.decode_alerts(records)
+
+
+def backfill_alerts(spark: SparkSession, folder: str, feed: str | None = None,
+                    tolerance_ms: int = 60_000) -> DataFrame:
+    """Find crashes whose alerts never arrived, and publish their alerts to ``feed``.
+
+    The feed is a table written in commits, of JSON records keyed by session. Alerts
+    in it count as stored, so a second run publishes nothing.
+    """
+    use_json_settings(spark)
+    feed = feed or new_run_dir(spark, "late_alerts")
+    known = stored_alerts(spark, folder).select("key", "alert_ms").unionByName(
+        late_alerts(spark, feed).select("key", "alert_ms"))
+    out_dir = new_run_dir(spark, "backfill_alerts")
+    sinks.write_table(missing_alerts(threshold_alerts(spark, folder), known, tolerance_ms), out_dir)
+    missing = sinks.read_back(spark, out_dir)
+    if not missing.isEmpty():
+        number = max((e.commit for e in store.log_entries(spark, feed)), default=-1) + 1
+        store.commit(sinks.alert_records(missing).withColumn("record_ts", F.current_timestamp()), feed, number)
+    return missing
+
+
 def crash_context(spark: SparkSession, folder: str,
                   before_ms: int = 20_000) -> DataFrame:
     f = frames(spark, folder)
@@ -134,3 +167,7 @@ SELECT key, window_start_ms, window_start_ms + 5000 AS window_end_ms,
   list({'rec_offset': rec_offset, 'event_ms': event_ms, 'x': x, 'y': y, 'z': z,
         'latitude': latitude, 'longitude': longitude} ORDER BY rec_offset) AS frames
 FROM expanded GROUP BY key, window_start_ms"""
+
+BACKFILL_ALERTS_SQL = "WITH " + FORCE_WINDOWS_CTE + ", " + ALERTS_CTE.strip() + """
+SELECT * FROM threshold_alerts d WHERE NOT EXISTS (
+  SELECT 1 FROM alerts a WHERE a.key = d.key AND abs(a.alert_ms - d.alert_ms) <= 60000)"""

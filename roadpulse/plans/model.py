@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,22 @@ def tune_force_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return Md.best_force_threshold(prepare_training_samples(spark, folder))
 
 
+def validate_crash_model(spark: SparkSession, folder: str, depths: Sequence[int] = (2, 4, 6, 8, 12, 16),
+                         folds: int = 5, seed: int = 42, model_dir: str | None = None) -> DataFrame:
+    """Compare depths of the tree by cross-validation over sessions.
+
+    The tree of the chosen depth, fitted on all samples, is saved in ``model_dir``,
+    unless there is no sample at all.
+    """
+    model_dir = model_dir or new_run_dir(spark, "validated_tree")
+    samples = Md.prepare_samples(labelled_samples(spark, folder), keep=["session_id"])
+    report = Md.validate_depths(samples, depths, folds, seed)
+    best = report.where("chosen").first()
+    if best.samples:
+        Md.save_model(Md.train_tree(samples, seed, best.depth), f"{model_dir}/model")
+    return report
+
+
 def default_model_dir(spark: SparkSession, folder: str) -> str:
     """Where the model trained on a folder's samples is kept (shared storage)."""
     digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]

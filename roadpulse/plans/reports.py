@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import detect as Dt
+from roadpulse.operators import incidents as In
 from roadpulse.operators import trips as Tr
 from roadpulse.operators.decode import ACCELEROMETER, DECLARED_CHANNELS
-from roadpulse.plans.alerts import suppress_alerts
+from roadpulse.plans.alerts import alerts, suppress_alerts
 from roadpulse.plans.detection import detector_rows, frames
 from roadpulse.plans.gateway import readings
 from roadpulse.plans.reference_sql import ALERTS_CTE, CHANNELS, DETECTOR_ROWS_CTE, FRAMES_CTE
@@ -64,6 +65,17 @@ def alert_aftermath(spark: SparkSession, folder: str, span_ms: int = 60_000) ->
     return Tr.alert_aftermath(suppress_alerts(spark, folder), frames(spark, folder), span_ms)
 
 
+def incident_log(spark: SparkSession, folder: str, gap_ms: int = 60_000) -> DataFrame:
+    """One row per incident: its repeated alerts, place, peak force and top speed."""
+    return In.incident_log(alerts(spark, folder), frames(spark, folder), gap_ms)
+
+
+def road_hazard_map(spark: SparkSession, folder: str, cells_per_degree: int = 1000,
+                    threshold: float = Dt.CRASH_THRESHOLD) -> DataFrame:
+    """Where the fleet's phones register hard jolts, and in how many sessions."""
+    return In.hazard_map(detector_rows(spark, folder), cells_per_degree, threshold)
+
+
 def force_quantiles(spark: SparkSession, folder: str,
                     accuracy: int = 10_000) -> DataFrame:
     """Per device: exact row count, peak and over-threshold count of the
@@ -127,3 +139,37 @@ SELECT rec_offset, key, alert_ms,
   arg_max(speed, (event_ms, o)) FILTER (WHERE event_ms > alert_ms AND speed >= 0) AS speed_after,
   count(*) FILTER (WHERE event_ms > alert_ms) AS frames_after
 FROM near GROUP BY rec_offset, key, alert_ms"""
+
+
+INCIDENT_LOG_SQL = "WITH " + FRAMES_CTE + ", " + ALERTS_CTE.strip() + """,
+gaps AS (
+  SELECT *, alert_ms - lag(alert_ms) OVER (PARTITION BY key ORDER BY alert_ms, rec_offset) AS gap
+  FROM alerts WHERE key IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE gap > 60000) OVER (PARTITION BY key ORDER BY alert_ms, rec_offset) AS n
+  FROM gaps
+),
+incidents AS (
+  SELECT key, min(alert_ms) AS first_ms, max(alert_ms) AS last_ms, count(*) AS alerts,
+    arg_min(latitude, (alert_ms, rec_offset)) FILTER (WHERE longitude IS NOT NULL) AS latitude,
+    arg_min(longitude, (alert_ms, rec_offset)) FILTER (WHERE latitude IS NOT NULL) AS longitude
+  FROM numbered GROUP BY key, n
+)
+SELECT i.*, count(f.rec_offset) AS frames,
+  max(abs("accelerometer-x") + abs("accelerometer-y") + abs("accelerometer-z")) AS peak_force,
+  max("location-speed") FILTER (WHERE "location-speed" >= 0) AS top_speed
+FROM incidents i LEFT JOIN frames f ON f.rec_key = i.key
+  AND f.event_ms BETWEEN i.first_ms - 5000 AND i.last_ms
+GROUP BY ALL"""
+
+ROAD_HAZARD_MAP_SQL = "WITH " + DETECTOR_ROWS_CTE + """,
+placed AS (
+  SELECT key, abs(x) + abs(y) + abs(z) AS force, CAST(floor(latitude * 1000) AS BIGINT) AS lat_cell,
+    CAST(floor(longitude * 1000) AS BIGINT) AS lon_cell
+  FROM detector_rows WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+)
+SELECT lat_cell, lon_cell, count(*) AS frames, count(*) FILTER (WHERE force > 25) AS jolts,
+  count(DISTINCT key) AS sessions, count(DISTINCT key) FILTER (WHERE force > 25) AS jolt_sessions,
+  max(force) AS max_force
+FROM placed GROUP BY lat_cell, lon_cell HAVING count(*) FILTER (WHERE force > 25) > 0"""
