@@ -4,8 +4,9 @@ Seeds are runs of words of three lengths; of some neighbouring runs the one with
 smallest hash is taken, so equal passages have equal seeds. Each seed is joined
 to the first and to the latest earlier document that has it, without listing pairs
 of a group. Short seeds find passages with changes. Parts of a passage may also be in
-other documents, so that its short seeds lead there; long seeds, almost as long as the
-shortest passage, lead to a document that has the whole stretch. The matches between two documents
+other documents, so that its short seeds lead there. Long seeds, almost as long as the
+shortest passage, are also told apart by the passages around them, so that one of them leads
+to a document that has the whole stretch. The matches between two documents
 are chained where they keep their order: a Fenwick tree holds the best chain up
 to each position of the earlier document, and gaps cost by their length. Last, the
 words of both documents are aligned along each chain, which settles where the
@@ -44,6 +45,8 @@ GAP_COST = 0.1
 #: The last, lowest one reaches farthest.
 CHANGE_COSTS = (3, 4, 1, 0.45)
 
+#: Where a seed is, and for a long one a byte for each shortest passage that has it; 0: the text ends there.
+PLACE = np.dtype([("at", "<u4"), ("around", "u1", (WINDOWS[-1],))])
 MATCH = np.dtype([("text", "<u2"), ("at", "<u4"), ("size", "<u2"), ("other", "<i8"), ("other_at", "<u4")])
 MATCHES = "chunk bigint, matches binary, ids array<bigint>"
 CHAINS = "id bigint, other bigint, first bigint, last bigint, other_first bigint, other_last bigint, runs binary"
@@ -74,13 +77,29 @@ def choose_seeds(words: Words, size: int, window: int) -> tuple[np.ndarray, np.n
     return keys, text, at - words.first[text]
 
 
+def passages_around(words: Words, text: np.ndarray, at: np.ndarray, size: int, least_words: int) -> np.ndarray:
+    """A byte of the hash of each run of ``least_words`` words that has the long seed."""
+    start, keys = words.windows(least_words)
+    code = np.zeros(len(words.hash), np.uint8)
+    code[start] = 1 + keys % np.uint64(255)
+    around = np.zeros((len(at), WINDOWS[-1]), np.uint8)
+    for before in range(least_words - size + 1):
+        inside = at >= before
+        around[inside, before] = code[(words.first[text] + at - before)[inside]]
+    return around
+
+
 def find_seeds(least_words: int):
     """Find the seeds of all lengths; a key tells which length it has."""
     def find(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = []
         for kind, (size, window) in enumerate(zip(seed_sizes(least_words), WINDOWS)):
             keys, text, at = choose_seeds(words, size, window)
-            found.append((keys & ~(KIND_MASK << TEXT_BITS) | np.uint64(kind) << TEXT_BITS, text, at))
+            place = np.zeros(len(at), PLACE)
+            place["at"] = at
+            if kind == len(WINDOWS) - 1:
+                place["around"] = passages_around(words, text, at, size, least_words)
+            found.append((keys & ~(KIND_MASK << TEXT_BITS) | np.uint64(kind) << TEXT_BITS, text, place))
         return tuple(map(np.concatenate, zip(*found)))
     return find
 
@@ -89,7 +108,7 @@ def sort_seeds(keys: np.ndarray, texts: np.ndarray, at: np.ndarray, ids: pa.Arra
     """A chunk's entries with all positions of each seed in its text, in order."""
     entries = entries_of(keys, texts)
     order = np.argsort(entries, kind="stable")
-    return entries[order], at[order].astype(np.uint32), np.zeros(0)
+    return entries[order], at[order], np.zeros(0)
 
 
 def match_block(sizes: list[int]):
@@ -97,6 +116,29 @@ def match_block(sizes: list[int]):
     return lambda table: match_seeds(table, np.array(sizes))
 
 
+def whole_holders(key: np.ndarray, group: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join long seeds to the first and the latest earlier text with the same passage around them.
+
+    Seeds are sorted by key, then by ``group``, their text's number. Each shortest
+    passage that has the seed counts. Returns pairs of a seed and one of an earlier text.
+    """
+    pairs = [np.zeros((0, 2), np.int64)]
+    for passage in around.T:
+        own = np.flatnonzero(passage)
+        code = key[own] << 8 | passage[own]
+        order = np.argsort(code, kind="stable")
+        own, code = own[order], code[order]
+        new = np.append(True, code[1:] != code[:-1])[:len(code)]
+        new_text = new | np.append(True, group[own][1:] != group[own][:-1])[:len(code)]
+        number = np.arange(len(own))
+        first = np.maximum.accumulate(np.where(new, number, 0))
+        text = np.maximum.accumulate(np.where(new_text, number, 0))
+        later = text > first
+        pairs += [np.stack([own[later], own[source[later]]], axis=1) for source in (first, text - 1)]
+    own, source = np.unique(np.concatenate(pairs), axis=0).T
+    return own, source
+
+
 def match_seeds(table: pa.Table, sizes: np.ndarray) -> pa.Table:
     """Join each seed of a block to the first and the latest earlier text that has it.
 
@@ -105,12 +147,16 @@ def match_seeds(table: pa.Table, sizes: np.ndarray) -> pa.Table:
     again from the first if the earlier text has fewer. So every copy of a passage is
     found. Places that overlap, as in a run of one word, are only counted off, which
     keeps the run on few diagonals.
+
+    These places may have less than a passage around a long seed. So it is also joined to
+    texts with the same passage around it.
     """
     if table["block"][0].as_py() < 0:
         return pa.table({"chunk": table["chunk"], "matches": pa.nulls(len(table), pa.binary()),
                          "ids": table["ids"]})
     table = table.sort_by("chunk")
-    entries, edges, at = merge_block(table, np.uint32, squeezed=True)
+    entries, edges, at = merge_block(table, PLACE, squeezed=True)
+    at, around = at["at"], at["around"]
     chunks = table["chunk"].to_numpy()
     row = np.repeat(np.arange(len(chunks)), np.diff(edges))
     uid = (chunks[row] << 16) + (entries & TEXT_MASK).astype(np.int64)
@@ -128,11 +174,21 @@ def match_seeds(table: pa.Table, sizes: np.ndarray) -> pa.Table:
     own = np.concatenate([place[later], place[again]])
     source = np.concatenate([first[later], group[again] - 1])
     met = nth[own] % size[source]
-    length = sizes[(entries[order] >> TEXT_BITS & KIND_MASK).astype(np.int64)]
+    kind = (key & KIND_MASK).astype(np.int64)
+    length = sizes[kind]
     where = at[order].astype(np.int64)
     overlaps = ~new_text & (where - np.append(0, where[:-1])[:len(where)] < length)
     apart = (met == 0) | ~overlaps[own]
     own, other = np.append(own[apart], own[met > 0]), np.append(head[source][apart], (head[source] + met)[met > 0])
+    number = np.cumsum(new_key) - 1
+    long = np.flatnonzero((kind == len(sizes) - 1) & (np.bincount(number)[number] > 2)) if len(key) else order
+    number, beside = number[long], around[order[long]]
+    alike = overlaps[long] & (beside == np.roll(beside, 1, axis=0)).all(axis=1)
+    long, number, beside = long[~alike], number[~alike], beside[~alike]
+    more, whole = (long[x] for x in whole_holders(number, group[long], beside))
+    # the first places in the first and in the latest earlier text are joined already
+    fresh = (whole != head[first[more]]) & (whole != head[group[more] - 1])
+    own, other = np.append(own, more[fresh]), np.append(other, whole[fresh])
     own, other = order[own], order[other]
     matches = np.empty(len(own), MATCH)
     matches["text"], matches["at"] = entries[own] & TEXT_MASK, at[own]
@@ -179,6 +235,14 @@ def chain(start: list[int], end: list[int], other: list[int], gap_cost: float =
     return chains
 
 
+def untangle(found: list[int], end: list[int]) -> list[list[int]]:
+    """Take runs that end within an earlier run of their chain out of it, as chains of their own."""
+    kept, within = [], []
+    for i in found:
+        (within if kept and end[i] <= end[kept[-1]] else kept).append(i)
+    return [kept, *([i] for i in within)]
+
+
 def chain_chunk(least_words: int):
     """Chain the matches of a chunk's texts with each other text."""
     def build(table: pa.Table) -> pa.Table:
@@ -210,10 +274,9 @@ def chain_chunk(least_words: int):
         rows = []
         for a, b in zip(edge[enough], stop[enough]):
             s, e, o = start[a:b].tolist(), end[a:b].tolist(), y[a:b].tolist()
-            for found in chain(s, e, o) if b - a > 1 else [[0]]:
+            for found in [x for c in chain(s, e, o) for x in untangle(c, e)] if b - a > 1 else [[0]]:
                 i = found[0]
-                # runs of a chain may overlap, so that the last one need not reach farthest
-                last, other_last = max(e[k] for k in found), max(o[k] + e[k] - s[k] for k in found)
+                last, other_last = e[found[-1]], max(o[k] + e[k] - s[k] for k in found)
                 if sum(e[k] - s[k] for k in found) <= SEED_WORDS or last - s[i] + 2 * MARGIN < least_words:
                     continue
                 runs = np.array([(s[k], e[k], o[k]) for k in found], np.int32)
@@ -275,7 +338,9 @@ def settle_chain(x: np.ndarray, y: np.ndarray, runs: np.ndarray, least_words: in
     while parts:
         runs = parts.pop()
         first, last, *_ = align(x, y, runs, CHANGE_COSTS[-1])
-        if last - first < least_words:
+        start, end, other = runs.T
+        # runs that overlap are different ways to go on, one of which may reach farther alone
+        if last - first < least_words and (start[1:] >= end[:-1]).all():
             continue
         for change_cost in CHANGE_COSTS:
             a, b, c, d, equal = found = align(x, y, runs, change_cost)
@@ -285,7 +350,6 @@ def settle_chain(x: np.ndarray, y: np.ndarray, runs: np.ndarray, least_words: in
         else:
             if len(runs) == 1:
                 continue
-            start, end, other = runs.T
             gap = np.maximum(start[1:] - end[:-1], other[1:] - other[:-1] - (end - start)[:-1])
             at = int(gap.argmax()) + 1
             parts += [runs[at:], runs[:at]]

@@ -119,6 +119,27 @@ def test_shared_passage_whose_parts_are_also_elsewhere(spark, say):
     assert repeated_words(spark, rows) == {5: set(range(50, 110))}
 
 
+def test_shortest_passages_among_texts_with_almost_all_of_them(spark, say):
+    """Each notice is in many texts, mostly without some words at its ends."""
+    pick, rows = random.Random(3), []
+    for _ in range(40):
+        notice = say(pick.randint(50, 53)).split()
+        for _ in range(12):
+            a, b = pick.choice([(0, 0), (0, 1), (1, 0), (2, 2), (0, 4), (4, 0), (3, 0)])
+            part = " ".join(notice[a:len(notice) - b])
+            rows.append(f"{say(pick.randint(0, 9))} {part} {say(pick.randint(0, 9))}")
+            if pick.random() < 0.2:
+                rows[-1] += f" {' '.join(notice)} {say(3)}"
+    pick.shuffle(rows)
+    found, known = repeated_words(spark, rows), set()
+    for i, text in enumerate(rows):
+        w = text.split()
+        windows = {k: tuple(w[k:k + 50]) for k in range(len(w) - 49)}
+        for k, window in windows.items():
+            assert window not in known or set(range(k, k + 50)) <= found[i]
+        known |= set(windows.values())
+
+
 def test_every_copy_of_a_passage_and_runs_of_one_word(spark, say):
     notice, run = say(60), "la " * 200
     rows = [f"{say(20)} {notice} {say(30)}", f"{notice} {say(100)} {notice} {say(10)}",
