@@ -86,8 +86,10 @@ def active_sessions_hourly(spark: SparkSession, folder: str,
     accepted = ingested(spark, folder).where(
         F.col("accepted") & F.col("key").isNotNull())
     hour = F.timestamp_seconds(idiv(F.unix_seconds("record_ts"), 3600) * 3600)
+    # Each body is one row here. A distinct count would keep a sketch of the sessions
+    # for every body instead of one for every hour.
     return accepted.groupBy(hour.alias("hour_start")).agg(
-        F.count_distinct("post_id").alias("bodies"),
+        F.count("post_id").alias("bodies"),
         F.approx_count_distinct("key", rsd).alias("sessions"))
 
 
