@@ -2,8 +2,14 @@
 
 import re
 
-from roadpulse.plans import gateway
-from tests.rows import bodies
+from pyspark.sql import functions as F
+
+from roadpulse.operators import align, detect
+from roadpulse.plans import gateway, model, reports
+from roadpulse.streaming import alarm
+from tests.rows import bodies, full, records
+
+COPIES_EXCHANGED = re.compile(r"Exchange hashpartitioning\([^)]*window_start_ms")
 
 
 def physical_plan(df) -> str:
@@ -22,3 +28,23 @@ def test_hourly_sessions_keep_one_sketch_for_each_hour(spark, tmp_path):
     assert [(r.bodies, r.sessions) for r in hourly.orderBy("hour_start").collect()] == [(2, 2), (1, 1)]
     sketches = [line for line in physical_plan(hourly).splitlines() if "approx_count_distinct" in line]
     assert sketches and not any(re.search(r"keys=\[[^\]]*post_id", line) for line in sketches)
+
+
+def readings(spark, folder):
+    posted = [(i, i * 700, "application/json", body("a", {
+        "name": "location", "time": i * 700_000_000, "values": {"latitude": 50.0, "longitude": 14.0 + i / 1000}}))
+        for i in range(200)]
+    bodies(spark, posted).write.parquet(f"{folder}/posted_bodies.parquet")
+    return gateway.readings(spark, str(folder))
+
+
+def test_aligned_windows_exchange_bodies_and_not_their_copies(spark, tmp_path):
+    aligned = align.sensor_table(readings(spark, tmp_path))
+    assert not COPIES_EXCHANGED.search(physical_plan(aligned))
+    # windows across the edges of blocks of time are whole and come once
+    expected = {}
+    for i in range(200):
+        for start in range(i * 700 // 250 * 250 - 4750, i * 700 + 1, 250):
+            expected[start] = expected.get(start, 0) + 1
+    assert {r.window_start_ms: r.readings for r in aligned.collect()} == expected
+    assert aligned.count() == len(expected)
