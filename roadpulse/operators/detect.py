@@ -6,9 +6,9 @@ window whose mean is strictly above 25. The model detector flags a 5 s
 window hopping every second when any of its rows is predicted a crash.
 Repeated alerts are suppressed to the first per session and fixed bucket.
 
-Shuffles: one on (key, window start) for the windows, spread over many
-windows even for a session that carries a large share of all rows; one on
-(key, bucket) over the flagged windows only, which are few.
+Shuffles: one on (key, block of time) for the rows, before they are copied into
+their windows, spread over many blocks even for a session that carries a large share
+of all rows; one on (key, bucket) over the flagged windows only, which are few.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.time import idiv
 from roadpulse.operators.decode import DETECTOR_CHANNELS
 from roadpulse.operators.scan import running_max_before
-from roadpulse.operators.windows import with_hopping_starts
+from roadpulse.operators.windows import WINDOW, window_rows
 
 CRASH_THRESHOLD = 25.0
 ALERT_TITLE = "Crash detected"
@@ -78,10 +78,10 @@ def force_windows(rows: DataFrame, size_ms: int = 1000, hop_ms: int = 250,
             l1_force("x", "y", "z").alias("force")]
     if per_key_lateness:
         cols.append("max_before")
-    expanded = with_hopping_starts(rows.select(*cols), "event_ms", size_ms, hop_ms)
+    expanded = window_rows(rows.select(*cols), "event_ms", size_ms, hop_ms)
     if per_key_lateness:
         expanded = drop_late_windows(expanded, size_ms)
-    return (expanded.groupBy("key", "window_start_ms")
+    return (expanded.groupBy(*WINDOW)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum("force").alias("force_sum"),
                  F.max_by("latitude", order).alias("latitude"),
@@ -144,8 +144,8 @@ def collect_windows(rows: DataFrame, size_ms: int = 5000,
     """
     item = F.struct("rec_offset", "event_ms", "x", "y", "z",
                     "latitude", "longitude")
-    expanded = with_hopping_starts(rows, "event_ms", size_ms, hop_ms)
-    return (expanded.groupBy("key", "window_start_ms")
+    expanded = window_rows(rows, "event_ms", size_ms, hop_ms)
+    return (expanded.groupBy(*WINDOW)
             .agg(F.array_sort(F.collect_list(item)).alias("frames"))
             .select("key", "window_start_ms",
                     (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
@@ -164,10 +164,10 @@ def flag_windows(scored: DataFrame, size_ms: int = 5000,
     if per_key_lateness:
         scored = with_seen(scored)
         cols.append("max_before")
-    expanded = with_hopping_starts(scored.select(*cols), "event_ms", size_ms, hop_ms)
+    expanded = window_rows(scored.select(*cols), "event_ms", size_ms, hop_ms)
     if per_key_lateness:
         expanded = drop_late_windows(expanded, size_ms)
-    return (expanded.groupBy("key", "window_start_ms")
+    return (expanded.groupBy(*WINDOW)
             .agg(F.sum(F.when(F.col("prediction") == 1, 1).otherwise(0))
                  .cast("bigint").alias("flagged_rows"),
                  F.max_by("latitude", "rec_offset").alias("latitude"),

@@ -48,3 +48,14 @@ def test_aligned_windows_exchange_bodies_and_not_their_copies(spark, tmp_path):
             expected[start] = expected.get(start, 0) + 1
     assert {r.window_start_ms: r.readings for r in aligned.collect()} == expected
     assert aligned.count() == len(expected)
+
+
+def test_detector_windows_exchange_rows_and_not_their_copies(spark):
+    rows = spark.range(1000).select(
+        F.concat(F.lit("a"), F.col("id") % 1).alias("key"), F.col("id").alias("rec_offset"), (F.col("id") * 130).alias("event_ms"),
+        *[F.lit(9.0).alias(c) for c in ("x", "y", "z", "latitude", "longitude")])
+    windows = detect.force_windows(rows)
+    flagged = detect.flag_windows(detect.rule_predictions(rows))
+    assert not any(COPIES_EXCHANGED.search(physical_plan(df)) for df in (windows, flagged))
+    assert windows.agg(F.sum("rows")).first()[0] == 4 * 1000
+    assert flagged.agg(F.sum("flagged_rows")).first()[0] == 5 * 1000
