@@ -13,6 +13,8 @@ from roadpulse.plans.alerts import alerts, suppress_alerts
 from roadpulse.plans.detection import detector_rows, frames
 from roadpulse.plans.gateway import readings
 from roadpulse.plans.reference_sql import ALERTS_CTE, CHANNELS, DETECTOR_ROWS_CTE, FRAMES_CTE
+from roadpulse.session import new_run_dir
+from roadpulse.sources import sinks
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +58,13 @@ def detector_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_log(spark: SparkSession, folder: str, gap_s: int = 120) -> DataFrame:
-    """Each phone's trips from raw posted bodies."""
-    return Tr.trip_log(Tr.position_fixes(readings(spark, folder)), gap_s)
+    """Each phone's trips from raw posted bodies.
+
+    The ordered steps read the fixes several times, so they are stored first.
+    """
+    out_dir = new_run_dir(spark, "trip_log")
+    sinks.write_table(Tr.position_fixes(readings(spark, folder)), f"{out_dir}/fixes")
+    return Tr.trip_log(sinks.read_back(spark, f"{out_dir}/fixes"), gap_s)
 
 
 def alert_aftermath(spark: SparkSession, folder: str, span_ms: int = 60_000) -> DataFrame:

@@ -59,3 +59,10 @@ def test_detector_windows_exchange_rows_and_not_their_copies(spark):
     assert not any(COPIES_EXCHANGED.search(physical_plan(df)) for df in (windows, flagged))
     assert windows.agg(F.sum("rows")).first()[0] == 4 * 1000
     assert flagged.agg(F.sum("flagged_rows")).first()[0] == 5 * 1000
+
+
+def test_trips_parse_the_bodies_once(spark, tmp_path):
+    readings(spark, tmp_path)
+    trips = reports.trip_log(spark, str(tmp_path))
+    assert "received_ts" not in physical_plan(trips) and "posted_bodies" not in physical_plan(trips)
+    assert [r.fixes for r in trips.collect()] == [200]
