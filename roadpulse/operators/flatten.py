@@ -1,15 +1,14 @@
 """Flatten JSON documents of any depth into path and leaf rows.
 
-A recursive common table expression walks the VARIANT value one level per
-iteration with ``variant_explode``; every iteration is a distributed step
-over all documents, and the number of iterations is the deepest nesting,
-not the data size. Paths join member names and 0-based array indexes with
-a separator; empty objects and arrays produce nothing.
+Each document is walked one level at a time within its own row, so nothing
+is exchanged and rows stay where they are, however deep the nesting. Paths
+join member names and 0-based array indexes with a separator; empty objects
+and arrays produce nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import json as J
@@ -23,35 +22,44 @@ def flatten_leaves(df: DataFrame, id_cols: list[str], doc_col: str,
     ``depth`` and ``v`` (the leaf as VARIANT). Top-level members named in
     ``skip_top`` are left out.
     """
-    spark = df.sparkSession
-    ids = ", ".join(f"d.`{c}`" for c in id_cols)
-    lids = ", ".join(f"l.`{c}`" for c in id_cols)
-    skip = ""
-    if skip_top:
-        names = ", ".join("'" + n.replace("'", "\\'") + "'" for n in skip_top)
-        skip = f"WHERE e.key IS NULL OR e.key NOT IN ({names})"
-    sep_sql = sep.replace("'", "\\'")
-    docs = df.select(*id_cols, F.col(doc_col).alias("_doc"))
-    tree = spark.sql(f"""
-        WITH RECURSIVE nodes(_ids, parts, depth, v) AS (
-          SELECT struct({ids}) AS _ids,
-                 array(coalesce(e.key, CAST(e.pos AS STRING))) AS parts,
-                 1 AS depth, e.value AS v
-          FROM {{docs}} d, LATERAL variant_explode(d._doc) e
-          {skip}
-          UNION ALL
-          SELECT l._ids,
-                 concat(l.parts, array(coalesce(e.key, CAST(e.pos AS STRING)))),
-                 l.depth + 1, e.value
-          FROM nodes l, LATERAL variant_explode(l.v) e
-        )
-        SELECT _ids, parts, depth, v FROM nodes
-        WHERE NOT (schema_of_variant(v) LIKE 'OBJECT%'
-                   OR schema_of_variant(v) LIKE 'ARRAY%')
-    """, docs=docs)
-    return tree.select(*[F.col(f"_ids.{c}").alias(c) for c in id_cols],
-                       F.array_join("parts", sep_sql).alias("path"),
-                       "parts", "depth", "v")
+    top = F.coalesce(_children(F.col(doc_col), F.array().cast("array<string>"), skip_top), _nodes())
+    # no document is deeper than the number of its brackets
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(doc_col), F.lit(r"[\[{]")))
+    found = F.aggregate(levels, F.struct(_nodes().alias("leaves"), top.alias("open")), _walk_level,
+                        lambda state: state.leaves)
+    leaves = df.select(*id_cols, F.explode_outer(found).alias("_leaf")).where(F.col("_leaf").isNotNull())
+    return leaves.select(*id_cols, F.array_join("_leaf.parts", sep).alias("path"), "_leaf.parts",
+                         F.size("_leaf.parts").alias("depth"), "_leaf.v")
+
+
+def _nodes() -> Column:
+    """No nodes: a node is a value and the path to it."""
+    return F.array().cast("array<struct<parts: array<string>, v: variant>>")
+
+
+def _children(v: Column, parts: Column, skip: tuple[str, ...] = ()) -> Column:
+    """The members or items of a value with their paths; NULL for a scalar."""
+    def node(name, value):
+        return F.struct(F.concat(parts, F.array(name)).alias("parts"), value.alias("v"))
+    members = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+    if skip:
+        members = F.filter(members, lambda m: ~m.key.isin(*skip))
+    items = F.try_variant_get(v, "$", "array<variant>")
+    return F.coalesce(F.transform(members, lambda m: node(m.key, m.value)),
+                      F.transform(items, lambda x, i: node(i.cast("string"), x)))
+
+
+def _walk_level(state: Column, _: Column) -> Column:
+    """Move the open nodes that are scalars to the leaves and open the others."""
+    opened = F.transform(state.open, lambda n: F.struct(
+        n.alias("node"), _children(n.v, n.parts).alias("children")))
+    # the lambda's argument is computed once, although it is read twice
+    step = F.get(F.transform(F.array(opened), lambda nodes: F.struct(
+        F.concat(state.leaves, F.transform(F.filter(nodes, lambda n: n.children.isNull()),
+                                           lambda n: n.node)).alias("leaves"),
+        F.flatten(F.transform(F.filter(nodes, lambda n: n.children.isNotNull()),
+                              lambda n: n.children)).alias("open"))), F.lit(0))
+    return F.when(F.size(state.open) == 0, state).otherwise(step)
 
 
 def resolve_paths(leaves: DataFrame, id_cols: list[str]) -> DataFrame:

@@ -66,3 +66,11 @@ def test_trips_parse_the_bodies_once(spark, tmp_path):
     trips = reports.trip_log(spark, str(tmp_path))
     assert "received_ts" not in physical_plan(trips) and "posted_bodies" not in physical_plan(trips)
     assert [r.fixes for r in trips.collect()] == [200]
+
+
+def test_metrics_stay_with_their_body(spark, tmp_path):
+    nested = {"name": "n", "time": 5, "values": {"a": [1, {"b": 2.5}], "c": {}, "d": "text"}, "a_b": 3, "a": {"b": 4}}
+    bodies(spark, [(1, 0, "application/json", body("a", nested))]).write.parquet(f"{tmp_path}/posted_bodies.parquet")
+    metrics = gateway.agent_metrics(spark, str(tmp_path))
+    assert physical_plan(metrics).count("Exchange") == 1
+    assert [r.fields for r in metrics.collect()] == [{"values_a_0": 1.0, "values_a_1_b": 2.5, "a_b": 3.0}]
