@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import detect as Dt
 from roadpulse.operators import model as Md
-from roadpulse.plans.detection import detector_rows, threshold_alerts
+from roadpulse.plans.detection import detector_rows
 from roadpulse.session import new_run_dir, work_dir
 from roadpulse.sources import sinks
 from roadpulse.sources.tables import read_table, read_training_csv
@@ -134,9 +134,16 @@ def model_alerts(spark: SparkSession, folder: str,
 def detector_agreement(spark: SparkSession, folder: str,
                        tolerance_ms: int = 5000,
                        model_dir: str | None = None) -> DataFrame:
-    return Dt.detector_agreement(threshold_alerts(spark, folder),
-                                 model_alerts(spark, folder, model_dir), tolerance_ms)
-
+    """Alerts of both detectors compared per session; frames are decoded once for both."""
+    out_dir = new_run_dir(spark, "detector_agreement")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        sinks.write_table(rows, f"{out_dir}/{name}")
+        return sinks.read_back(spark, f"{out_dir}/{name}")
+    rows = stored(detector_rows(spark, folder), "detector_rows")
+    scored = Md.predict(crash_model(spark, folder, model_dir), rows)
+    return Dt.detector_agreement(stored(Dt.threshold_alerts(rows), "threshold_alerts"),
+                                 stored(Dt.model_alerts(scored), "model_alerts"), tolerance_ms)
 
 
 def run_model_alerts(spark: SparkSession, folder: str,

@@ -74,3 +74,15 @@ def test_metrics_stay_with_their_body(spark, tmp_path):
     metrics = gateway.agent_metrics(spark, str(tmp_path))
     assert physical_plan(metrics).count("Exchange") == 1
     assert [r.fields for r in metrics.collect()] == [{"values_a_0": 1.0, "values_a_1_b": 2.5, "a_b": 3.0}]
+
+
+def test_agreement_of_detectors_decodes_the_frames_once(spark, tmp_path):
+    records(spark, [(i, "a", i * 100, full(i * 100, 20.0, 10.0, 0.0)) for i in range(50)]).write.parquet(
+        f"{tmp_path}/frame_records.parquet")
+    spark.range(200).selectExpr(
+        "id sample_id", "timestamp_millis(id) sample_time", "'a' session_id", "'d' device_id",
+        "if(id % 2 = 0, 20D, 1D) accel_x", "if(id % 2 = 0, 10D, 1D) accel_y", "0D accel_z",
+        "id % 2 = 0 crash").write.parquet(f"{tmp_path}/crash_samples.parquet")
+    agreement = model.detector_agreement(spark, str(tmp_path), model_dir=f"{tmp_path}/tree")
+    assert "frame_records" not in physical_plan(agreement)
+    assert [(r.key, r.threshold_alerts, r.matched) for r in agreement.collect()] == [("a", 2, 2)]
