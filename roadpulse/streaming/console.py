@@ -16,6 +16,7 @@ from roadpulse.functions.time import idiv
 from roadpulse.operators import decode as Dc
 from roadpulse.operators import fleet as Fl
 from roadpulse.operators.scan import carry_forward, running_count_before
+from roadpulse.operators.windows import WINDOW
 from roadpulse.sources import store
 from roadpulse.sources.sinks import alert_text
 from roadpulse.streaming.alarm import commit_counts, kept
@@ -117,7 +118,7 @@ NUMBERED = ("rec_offset BIGINT, key STRING, bucket_start_ms BIGINT, running_coun
 
 
 def count_alerts(partial: DataFrame) -> DataFrame:
-    return partial.groupBy("key", "window_start_ms").agg(F.sum("alerts").alias("alerts"))
+    return partial.groupBy(*WINDOW).agg(F.sum("alerts").alias("alerts"))
 
 
 def running_alert_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,

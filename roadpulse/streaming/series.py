@@ -11,6 +11,7 @@ from roadpulse.functions.time import idiv
 from roadpulse.operators import decode as Dc
 from roadpulse.operators import points as Pt
 from roadpulse.operators.panels import DEFAULT_EVERY_NS
+from roadpulse.operators.windows import WINDOW
 from roadpulse.plans.points import NS_PER_DAY
 from roadpulse.sources import store
 from roadpulse.streaming.alarm import commit_counts, kept
@@ -24,7 +25,7 @@ FRAMES = ("key STRING, window_start_ms BIGINT, rec_offset BIGINT, timestamp BIGI
 
 
 def count_frames(partial: DataFrame) -> DataFrame:
-    return partial.groupBy("key", "window_start_ms").agg(F.sum("frames").alias("frames"))
+    return partial.groupBy(*WINDOW).agg(F.sum("frames").alias("frames"))
 
 
 def archive_points_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,

@@ -86,3 +86,17 @@ def test_agreement_of_detectors_decodes_the_frames_once(spark, tmp_path):
     agreement = model.detector_agreement(spark, str(tmp_path), model_dir=f"{tmp_path}/tree")
     assert "frame_records" not in physical_plan(agreement)
     assert [(r.key, r.threshold_alerts, r.matched) for r in agreement.collect()] == [("a", 2, 2)]
+
+
+def test_live_windows_exchange_rows_and_not_their_copies(spark):
+    rows = spark.range(100).select(
+        F.concat(F.lit("a"), F.col("id") % 1).alias("key"), F.col("id").alias("seq"), (F.col("id") * 1300).alias("time_ms"),
+        F.lit(None).cast("bigint").alias("before"), F.col("id").alias("timestamp"), F.lit("d").alias("deviceId"),
+        F.expr("map('c-x', named_struct('seq', id, 'kind', 'number', 'number', 1.0D, 'text', string(null)))").alias("channels"),
+        F.lit(1).cast("bigint").alias("rows"), F.lit(1.0).alias("force_sum"), F.lit(0).cast("bigint").alias("flagged"),
+        F.lit(50.0).alias("latitude"), F.lit(14.0).alias("longitude"))
+    for job in (alarm.ALIGN, alarm.THRESHOLD, alarm.MODEL):
+        windows = job.advance(rows, spark.createDataFrame([], job.state_schema))
+        merged = physical_plan(windows.drop("clock", "closed"))
+        assert not re.search(r"Exchange hashpartitioning\(key#\d+, (_block#\d+L?, )?window_start_ms", merged)
+        assert windows.count() == windows.select("key", "window_start_ms").distinct().count() > 0
