@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import align, detect
 from roadpulse.plans import gateway, model, reports
+from roadpulse.sources import store
 from roadpulse.streaming import alarm
 from tests.rows import bodies, full, records
 
@@ -100,3 +101,24 @@ def test_live_windows_exchange_rows_and_not_their_copies(spark):
         merged = physical_plan(windows.drop("clock", "closed"))
         assert not re.search(r"Exchange hashpartitioning\(key#\d+, (_block#\d+L?, )?window_start_ms", merged)
         assert windows.count() == windows.select("key", "window_start_ms").distinct().count() > 0
+
+
+def test_the_alarm_exchanges_parsed_bodies_without_their_text(spark, tmp_path, monkeypatch):
+    readings(spark, tmp_path)
+    plans, commit = [], store.commit
+
+    def watched(rows, root, *args):
+        plans.append((root, physical_plan(rows)))
+        return commit(rows, root, *args)
+    monkeypatch.setattr(store, "commit", watched)
+    alarm.sensor_table_stream(spark, f"{tmp_path}/posted_bodies.parquet", f"{tmp_path}/out",
+                              f"{tmp_path}/checkpoint").awaitTermination()
+    aligned = [plan for root, plan in plans if root.endswith("/aligned")]
+    assert aligned and not any("to_json" in plan for plan in aligned)
+
+
+def test_joins_with_an_empty_store_exchange_nothing(spark, tmp_path):
+    known = store.read_store(spark, f"{tmp_path}/none", "key STRING, clock BIGINT")
+    joined = spark.range(10).selectExpr("string(id) key").join(known, "key", "left")
+    assert "Exchange" not in physical_plan(joined)
+    assert joined.where("clock IS NULL").count() == 10
