@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from roadpulse.operators import align, detect
+from roadpulse.operators.windows import into_windows
 from roadpulse.plans import gateway, model, reports
 from roadpulse.sources import store
 from roadpulse.streaming import alarm
@@ -122,3 +123,17 @@ def test_joins_with_an_empty_store_exchange_nothing(spark, tmp_path):
     joined = spark.range(10).selectExpr("string(id) key").join(known, "key", "left")
     assert "Exchange" not in physical_plan(joined)
     assert joined.where("clock IS NULL").count() == 10
+
+
+def test_aligned_windows_are_made_of_few_copies(spark):
+    """Each body replaces the channel of the one before, in all but the oldest windows."""
+    rows = spark.range(1000).select(
+        F.lit("a").alias("key"), F.lit(0).alias("_block"), (F.col("id") * 1000 - 4750).alias("_first"),
+        (F.col("id") * 1000).alias("_last"), F.col("id").alias("seq"), F.col("id").alias("timestamp"),
+        F.lit("d").alias("deviceId"),
+        F.expr("map('c-x', named_struct('seq', id, 'kind', 'number', 'number', double(id), 'text', string(null)))").alias("channels"))
+    parts = into_windows(align.split_channels(rows, 250), 250)
+    windows = {(r.window_start_ms, r.timestamp, r.channels["c-x"].number) for r in align.merge_windows(parts).collect()}
+    assert windows == {(s, min((s + 4750) // 1000, 999), min((s + 4750) // 1000, 999))
+                       for s in range(-4750, 999_001, 250)}
+    assert parts.count() == 2 * len(windows)
