@@ -60,7 +60,14 @@ def tree_pipeline(seed: int = 42, max_bins: int = 256, max_depth: int = MAX_DEPT
 
 
 def train_tree(train: DataFrame, seed: int = 42, max_depth: int = MAX_DEPTH) -> PipelineModel:
-    return tree_pipeline(seed, max_depth=max_depth).fit(train.select(*FEATURES, "label"))
+    """Fit the tree, in one partition for each core.
+
+    For every level of the tree, each partition sends its counts for all nodes of the
+    level. The nodes grow with the samples; if the partitions did too, the counts would
+    grow with their product.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return tree_pipeline(seed, max_depth=max_depth).fit(train.select(*FEATURES, "label").coalesce(cores))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

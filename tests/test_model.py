@@ -64,3 +64,16 @@ def test_detector_agreement_with_the_rule(spark):
         matched = sum(1 for t in rs if any(abs(t - u) <= 5000 for u in ms))
         want[k] = (len(rs), len(ms), matched)
     assert got == want
+
+
+def test_tree_is_trained_in_no_more_partitions_than_cores(spark, monkeypatch):
+    seen = []
+
+    class Trainer:
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+    monkeypatch.setattr(Md, "tree_pipeline", lambda *args, **kwargs: Trainer())
+    samples = spark.range(0, 1000, 1, 64).selectExpr(
+        "double(id) AS x", "double(id) AS y", "double(id) AS z", "int(id % 2) AS label")
+    Md.train_tree(samples)
+    assert seen == [min(64, spark.sparkContext.defaultParallelism)]
