@@ -123,8 +123,9 @@ def detect(rows: DataFrame, job: WindowJob, hit, bucket_ms: int, alert_id: str |
     """Alerts of the windows that this micro-batch closes, the first per session and bucket."""
     spark = rows.sparkSession
     state = job.state(spark, f"{out}/state", batch_id)
-    rows = with_clock(frame_forces(rows), state)
-    with kept(rows):
+    frames = frame_forces(rows)
+    rows = with_clock(frames, state)  # reads the frames twice
+    with kept(frames, rows):
         windows = job.advance(rows, state)
         with kept(windows):
             hits = windows.where(F.col("closed") & hit).withColumn(
