@@ -1,14 +1,14 @@
-"""Flatten JSON documents of any depth into path and leaf rows.
+"""Flatten JSON documents of any depth into their paths and leaves.
 
 Each document is walked one level at a time within its own row, so nothing
-is exchanged and rows stay where they are, however deep the nesting. Paths
+is exchanged or sorted across documents, however deep the nesting. Paths
 join member names and 0-based array indexes with a separator; empty objects
 and arrays produce nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import json as J
@@ -16,20 +16,20 @@ from roadpulse.functions import json as J
 
 def flatten_leaves(df: DataFrame, id_cols: list[str], doc_col: str,
                    sep: str = "_", skip_top: tuple[str, ...] = ()) -> DataFrame:
-    """All scalar leaves of ``doc_col`` with their paths.
+    """All scalar leaves of ``doc_col`` with their paths, one row per document.
 
-    Returns ``id_cols``, ``path``, ``parts`` (the path components),
-    ``depth`` and ``v`` (the leaf as VARIANT). Top-level members named in
-    ``skip_top`` are left out.
+    Returns ``id_cols`` and ``leaves``, an array of ``path``, ``parts`` (the
+    path components), ``depth`` and ``v`` (the leaf as VARIANT). Top-level
+    members named in ``skip_top`` are left out.
     """
     top = F.coalesce(_children(F.col(doc_col), F.array().cast("array<string>"), skip_top), _nodes())
     # no document is deeper than the number of its brackets
     levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(doc_col), F.lit(r"[\[{]")))
     found = F.aggregate(levels, F.struct(_nodes().alias("leaves"), top.alias("open")), _walk_level,
                         lambda state: state.leaves)
-    leaves = df.select(*id_cols, F.explode_outer(found).alias("_leaf")).where(F.col("_leaf").isNotNull())
-    return leaves.select(*id_cols, F.array_join("_leaf.parts", sep).alias("path"), "_leaf.parts",
-                         F.size("_leaf.parts").alias("depth"), "_leaf.v")
+    return df.select(*id_cols, F.transform(found, lambda leaf: F.struct(
+        F.array_join(leaf.parts, sep).alias("path"), leaf.parts.alias("parts"),
+        F.size(leaf.parts).alias("depth"), leaf.v.alias("v"))).alias("leaves"))
 
 
 def _nodes() -> Column:
@@ -49,28 +49,36 @@ def _children(v: Column, parts: Column, skip: tuple[str, ...] = ()) -> Column:
                       F.transform(items, lambda x, i: node(i.cast("string"), x)))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is read."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _walk_level(state: Column, _: Column) -> Column:
     """Move the open nodes that are scalars to the leaves and open the others."""
     opened = F.transform(state.open, lambda n: F.struct(
         n.alias("node"), _children(n.v, n.parts).alias("children")))
-    # the lambda's argument is computed once, although it is read twice
-    step = F.get(F.transform(F.array(opened), lambda nodes: F.struct(
+    step = _once(opened, lambda nodes: F.struct(
         F.concat(state.leaves, F.transform(F.filter(nodes, lambda n: n.children.isNull()),
                                            lambda n: n.node)).alias("leaves"),
         F.flatten(F.transform(F.filter(nodes, lambda n: n.children.isNotNull()),
-                              lambda n: n.children)).alias("open"))), F.lit(0))
+                              lambda n: n.children)).alias("open")))
     return F.when(F.size(state.open) == 0, state).otherwise(step)
 
 
-def resolve_paths(leaves: DataFrame, id_cols: list[str]) -> DataFrame:
-    """One leaf per id and path: fewer components win, then smaller components.
+def resolve_paths(documents: DataFrame) -> DataFrame:
+    """Keep one of the ``leaves`` per path: fewer components win, then smaller components.
 
     Two leaves share a path when a member name holds the separator (member
-    'a_b' next to 'a' then 'b').
+    'a_b' next to 'a' then 'b'). The leaves that stay are in the order of their paths.
     """
-    w = Window.partitionBy(*id_cols, "path").orderBy("depth", "parts")
-    return (leaves.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    def first_of_each_path(leaves: Column) -> Column:
+        ranked = F.array_sort(F.transform(leaves, lambda leaf, i: F.struct(
+            leaf.path.alias("path"), leaf.depth.alias("depth"), leaf.parts.alias("parts"), i.alias("place"))))
+        return _once(ranked, lambda order: F.transform(
+            F.filter(order, lambda leaf, i: ~leaf.path.eqNullSafe(F.get(order, i - 1).path)),
+            lambda leaf: F.get(leaves, leaf.place)))
+    return documents.withColumn("leaves", _once(F.col("leaves"), first_of_each_path))
 
 
 def leaf_columns(leaves: DataFrame) -> DataFrame:
@@ -91,5 +99,7 @@ def leaf_columns(leaves: DataFrame) -> DataFrame:
 def flatten_documents(docs: DataFrame, id_cols: list[str], doc_col: str,
                       sep: str = "_") -> DataFrame:
     """Path and leaf rows of each document; the shallowest path wins a clash."""
-    leaves = resolve_paths(flatten_leaves(docs, id_cols, doc_col, sep), id_cols)
+    documents = resolve_paths(flatten_leaves(docs, id_cols, doc_col, sep))
+    # for ``inline``, Spark would flatten all documents once more to leave out empty ones
+    leaves = documents.select(*id_cols, F.inline_outer("leaves")).where(F.col("path").isNotNull())
     return leaf_columns(leaves).select(*id_cols, "path", "kind", "text", "number")

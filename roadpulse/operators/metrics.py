@@ -42,19 +42,19 @@ def payload_elements(bodies: DataFrame) -> DataFrame:
 def agent_metrics(bodies: DataFrame) -> DataFrame:
     """One metric per payload element with at least one numeric field.
 
-    The element's name and time ride along with its id through the
-    flattening, so no join back to the elements is needed; an element
-    without numeric leaves simply yields no row.
+    An element's leaves stay in its row from the flattening to the fields,
+    so no task sorts or groups the leaves of many elements.
     """
     ids = ["post_id", "position", "name", "time"]
-    leaves = flatten_leaves(payload_elements(bodies), ids, "element",
-                            sep="_", skip_top=("name", "time"))
-    leaves = J.with_kind(leaves, "v", "_kind").where(
-        F.col("_kind").isin("integer", "number")).drop("_kind")
-    leaves = resolve_paths(leaves, ids)
-    fields = leaves.groupBy(*ids).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
-            "path", F.try_variant_get("v", "$", "double"))))).alias("fields"))
+    elements = flatten_leaves(payload_elements(bodies), ids, "element",
+                              sep="_", skip_top=("name", "time"))
+    kinded = J.with_kind(elements, "leaves.v", "kinds")
+    numbers = F.filter(F.arrays_zip("leaves", "kinds"), lambda x: x.kinds.isin("integer", "number"))
+    numeric = resolve_paths(kinded.select(*ids, numbers.leaves.alias("leaves")))
+    by_path = F.map_from_entries(F.transform("leaves", lambda leaf: F.struct(
+        leaf.path, F.try_variant_get(leaf.v, "$", "double"))))
+    # as a generator's output, the fields are not computed again for the filter
+    fields = numeric.select(*ids, F.explode_outer(F.array(by_path)).alias("fields")).where(F.size("fields") > 0)
     tags = F.when(F.col("name").isNotNull(),
                   F.create_map(F.lit("name"), F.col("name"))).otherwise(
         F.create_map().cast("map<string,string>"))

@@ -78,6 +78,19 @@ def test_metrics_stay_with_their_body(spark, tmp_path):
     assert [r.fields for r in metrics.collect()] == [{"values_a_0": 1.0, "values_a_1_b": 2.5, "a_b": 3.0}]
 
 
+def test_no_task_sorts_the_leaves_of_many_metrics(spark, tmp_path):
+    elements = [{"name": "n", "time": 5, "a_b": "text", "a": {"b": 4}}, {"time": 6, "x": 1, "a": {"b_c": 2}, "a_b": {"c": 3}},
+                {"name": None, "time": 7, "b": [True, None, "1"], "c": {}}, {"name": "no time", "x": 1}, None, 8]
+    posted = [(1, 0, "application/json", body("a", *elements)), (1, 0, "application/json", body("a", *elements)),
+              (2, 0, None, None), (3, 0, "application/json", body("a")), (4, 0, "application/json", "[]")]
+    bodies(spark, posted).write.parquet(f"{tmp_path}/posted_bodies.parquet")
+    metrics = gateway.agent_metrics(spark, str(tmp_path))
+    plan = physical_plan(metrics)
+    assert plan.count("Sort [") == 1 and "Window" not in plan and "collect_list" not in plan
+    assert [(r.post_id, r.position, r.tags, r.fields, r.timestamp) for r in metrics.orderBy("position").collect()] == [
+        (1, 0, {"name": "n"}, {"a_b": 4.0}, 5), (1, 1, {}, {"a_b_c": 2.0, "x": 1.0}, 6)]
+
+
 def test_agreement_of_detectors_decodes_the_frames_once(spark, tmp_path):
     records(spark, [(i, "a", i * 100, full(i * 100, 20.0, 10.0, 0.0)) for i in range(50)]).write.parquet(
         f"{tmp_path}/frame_records.parquet")
