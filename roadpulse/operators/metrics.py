metrics_relay_stream: compute each micro-batch once

Symptom: A micro-batch was exchanged twice by post_id, and its records were kept and then scanned again for metrics that could not be encoded.
Evidence: The stream drops bodies that landed twice, and the metrics step sorted and exchanged them to do so again; the second scan wrote nothing as a rule.
Fix: The metrics step takes the stream's bodies as distinct. Skipped metrics are counted while the records are written, and only a micro-batch that has some is computed again to list them. Each micro-batch now writes one file per partition of the stream's state at most.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1812 -> 1576 s, shuffle 1.67 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 2.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 72 -> 0 MB; at 6 GB of input CPU 10645 -> 9205 s, shuffle 9.99 -> 5.98 GB, spill 0.38 -> 0.00 GB, read 31.07 -> 14.06 GB, longest task 77 -> 32 s, peak JVM execution memory of a task 203 -> 0 MB; with hot keys, at 1 GB of input CPU 1804 -> 1890 s, shuffle 1.67 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 2.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 72 -> 0 MB.

@@ -19,12 +19,17 @@ METRIC_NAME = "http_listener_v2"
 UNITS_NS = {"1ns": 1, "1us": 1_000, "1ms": 1_000_000, "1s": 1_000_000_000}
 
 
-def payload_elements(bodies: DataFrame) -> DataFrame:
+def payload_elements(bodies: DataFrame, distinct: bool = True) -> DataFrame:
     """Object elements of the ``payload`` array of bodies that are one JSON
-    object (a byte-order mark is not allowed), with name and integer time."""
+    object (a byte-order mark is not allowed), with name and integer time.
+
+    ``distinct`` drops bodies that landed twice; set it to False where that is done.
+    """
     parsed = parse_bodies(bodies, strip_bom=False).select(
         "post_id", F.when(F.col("shape") == "object", F.col("doc")).alias("doc"))
-    parsed = parsed.dropDuplicates(["post_id"]).where(F.col("doc").isNotNull())
+    if distinct:
+        parsed = parsed.dropDuplicates(["post_id"])
+    # A body without ``doc`` has no elements. A filter would have Spark parse each body twice.
     elements = parsed.select(
         "post_id",
         F.posexplode(F.try_variant_get("doc", "$.payload", "array<variant>"))
@@ -39,14 +44,16 @@ def payload_elements(bodies: DataFrame) -> DataFrame:
         "name", "time", "element")
 
 
-def agent_metrics(bodies: DataFrame) -> DataFrame:
+def agent_metrics(bodies: DataFrame, distinct: bool = True) -> DataFrame:
     """One metric per payload element with at least one numeric field.
 
+    ``distinct`` is that of ``payload_elements``.
+
     An element's leaves stay in its row from the flattening to the fields,
     so no task sorts or groups the leaves of many elements.
     """
     ids = ["post_id", "position", "name", "time"]
-    elements = flatten_leaves(payload_elements(bodies), ids, "element",
+    elements = flatten_leaves(payload_elements(bodies, distinct), ids, "element",
                               sep="_", skip_top=("name", "time"))
     kinded = J.with_kind(elements, "leaves.v", "kinds")
     numbers = F.filter(F.arrays_zip("leaves", "kinds"), lambda x: x.kinds.isin("integer", "number"))

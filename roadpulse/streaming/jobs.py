@@ -7,7 +7,7 @@ hold one partition per micro-batch, written idempotently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,19 +67,21 @@ def metrics_relay_stream(spark: SparkSession, landing: str, out: str,
                          topic: str = "metrics", key: str = "metrics",
                          unit: str = "1ns", files_per_trigger: int | None = None,
                          **trigger) -> StreamingQuery:
-    """Publish agent metrics; metrics that cannot be encoded go to ``skipped``."""
+    """Publish agent metrics; metrics that cannot be encoded go to ``skipped``.
+
+    Both are parts of the same rows. They are counted while the records are
+    written, so a micro-batch is computed again only if it has skipped metrics.
+    """
     stream = read_landing(spark, "posted_bodies", landing, files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = M.metric_records(M.agent_metrics(batch), prefix, topic, key, unit)
-        records = records.persist()
-        try:
-            write_batch(records.where(F.col("message").isNotNull()),
-                        f"{out}/records", batch_id)
-            write_batch(records.where(F.col("message").isNull())
-                        .select("post_id", "position"), f"{out}/skipped", batch_id)
-        finally:
-            records.unpersist()
+        skipped = F.col("message").isNull()
+        records = M.metric_records(M.agent_metrics(batch, distinct=False), prefix, topic, key, unit)
+        seen = Observation()
+        counted = records.observe(seen, F.count_if(skipped).alias("skipped"))
+        write_batch(counted.where(~skipped), f"{out}/records", batch_id)
+        if seen.get["skipped"]:
+            write_batch(records.where(skipped).select("post_id", "position"), f"{out}/skipped", batch_id)
     return start(stream, process, checkpoint, "metrics_relay", **trigger)
 
 
