@@ -52,6 +52,29 @@ def test_aligned_windows_exchange_bodies_and_not_their_copies(spark, tmp_path):
     assert aligned.count() == len(expected)
 
 
+def test_aligned_windows_hold_narrow_orders(spark, tmp_path, monkeypatch):
+    def reading(time, **values):
+        return {"name": "accelerometer", "time": time, "values": values}
+    late = 2 ** 62
+    posted = [(-5, 0, "application/json", body("a", reading(1, x=1, y=1, z=1), reading(2, x=2, y=None))),
+              (7, 0, "application/json", {**body("a", reading(None, y=3)), "deviceId": None}),
+              (7, 0, "application/json", {**body("a", reading(None, y=3)), "deviceId": None}),
+              (late, 0, "application/json", {**body("a", reading(4, x=5), reading(3, x=None)), "deviceId": "d2"}),
+              (late + 1, 0, "application/json", body(None, reading(9, x=9))), (late + 2, 0, "application/json", None)]
+    bodies(spark, posted).write.parquet(f"{tmp_path}/posted_bodies.parquet")
+    copied, window_rows = [], align.window_rows
+
+    def watched(rows, *args):
+        copied.append({kind for _, kind in rows.dtypes})
+        return window_rows(rows, *args)
+    monkeypatch.setattr(align, "window_rows", watched)
+    aligned = gateway.sensor_table(spark, str(tmp_path)).collect()
+    assert copied == [{"string", "bigint", "double"}]
+    assert len(aligned) == 20
+    assert {(r.key, r.timestamp, r.deviceId, r.readings, r["accelerometer-x"], r["accelerometer-y"], r["accelerometer-z"])
+            for r in aligned} == {("a", 3, "d2", 5, None, 3.0, 1.0)}
+
+
 def test_detector_windows_exchange_rows_and_not_their_copies(spark):
     rows = spark.range(1000).select(
         F.concat(F.lit("a"), F.col("id") % 1).alias("key"), F.col("id").alias("rec_offset"), (F.col("id") * 130).alias("event_ms"),
