crashes_from_bodies: size the tasks that align bodies by their windows

Symptom: As the number of bodies grew, aligning them in windows again held too much in each task and spilled to disk.
Evidence: Spark joined partitions of bodies into fewer tasks by their size before each body was copied into 20 windows; over 304,541 bodies, 12 partitions became 9 tasks and the largest held 294 MB.
Fix: These partitions are no longer joined, so their number is spark.sql.shuffle.partitions. sensor_table and stage_counts share the step; small tables get more and smaller tasks and files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1658 -> 1385 s, shuffle 1.69 -> 1.58 GB, spill 0.63 -> 0.00 GB, read 0.75 -> 0.77 GB, longest task 59 -> 59 s, peak JVM execution memory of a task 2441 -> 361 MB; at 6 GB of input CPU 9035 -> 5851 s, shuffle 10.61 -> 9.82 GB, spill 8.18 -> 0.00 GB, read 4.43 -> 4.46 GB, longest task 85 -> 57 s, peak JVM execution memory of a task 2718 -> 1175 MB; with hot keys, at 1 GB of input CPU 1831 -> 1224 s, shuffle 1.69 -> 1.58 GB, spill 0.63 -> 0.00 GB, read 0.75 -> 0.77 GB, longest task 63 -> 53 s, peak JVM execution memory of a task 2441 -> 361 MB.

@@ -50,9 +50,14 @@ def into_windows(ranges: DataFrame, hop_ms: int) -> DataFrame:
     return ranges.withColumn("window_start_ms", starts).drop("_first", "_last")
 
 
-def in_blocks(ranges: DataFrame, hop_ms: int) -> DataFrame:
-    """Exchange rows of ``block_ranges`` by ``key`` and block, then copy them into their windows."""
-    return into_windows(ranges.repartition("key", "_block"), hop_ms)
+def in_blocks(ranges: DataFrame, hop_ms: int, many_copies: bool = False) -> DataFrame:
+    """Exchange rows of ``block_ranges`` by ``key`` and block, then copy them into their windows.
+
+    Spark joins small partitions into one task by their size before the copies are made.
+    With ``many_copies`` each partition stays a task of its own, to hold fewer of them.
+    """
+    number = [int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if many_copies else []
+    return into_windows(ranges.repartition(*number, "key", "_block"), hop_ms)
 
 
 def until_replaced(ranges: DataFrame, keys: list[str], order: str, hop_ms: int) -> DataFrame:
@@ -72,8 +77,11 @@ def until_replaced(ranges: DataFrame, keys: list[str], order: str, hop_ms: int)
     }).where("_first <= _last").drop("_from", "_to")
 
 
-def window_rows(df: DataFrame, time_ms, size_ms: int, hop_ms: int) -> DataFrame:
-    """One copy of each row per hopping window holding it, to be grouped by ``WINDOW``."""
+def window_rows(df: DataFrame, time_ms, size_ms: int, hop_ms: int, many_copies: bool = False) -> DataFrame:
+    """One copy of each row per hopping window holding it, to be grouped by ``WINDOW``.
+
+    ``many_copies`` is that of ``in_blocks``.
+    """
     if size_ms <= 0 or hop_ms <= 0:
         raise ValueError("window size and hop must be positive")
     t = _c(time_ms)
@@ -81,4 +89,4 @@ def window_rows(df: DataFrame, time_ms, size_ms: int, hop_ms: int) -> DataFrame:
     first = idiv(t - F.lit(size_ms), hop_ms) * F.lit(hop_ms) + F.lit(hop_ms)
     # windows that are shorter than their hop may miss the row
     held = df.where(last + F.lit(size_ms) > t) if size_ms % hop_ms else df
-    return in_blocks(block_ranges(held, first, last, hop_ms, size_ms), hop_ms)
+    return in_blocks(block_ranges(held, first, last, hop_ms, size_ms), hop_ms, many_copies)

@@ -64,9 +64,9 @@ def test_aligned_windows_hold_narrow_orders(spark, tmp_path, monkeypatch):
     bodies(spark, posted).write.parquet(f"{tmp_path}/posted_bodies.parquet")
     copied, window_rows = [], align.window_rows
 
-    def watched(rows, *args):
+    def watched(rows, *args, **options):
         copied.append({kind for _, kind in rows.dtypes})
-        return window_rows(rows, *args)
+        return window_rows(rows, *args, **options)
     monkeypatch.setattr(align, "window_rows", watched)
     aligned = gateway.sensor_table(spark, str(tmp_path)).collect()
     assert copied == [{"string", "bigint", "double"}]
@@ -75,6 +75,11 @@ def test_aligned_windows_hold_narrow_orders(spark, tmp_path, monkeypatch):
             for r in aligned} == {("a", 3, "d2", 5, None, 3.0, 1.0)}
 
 
+def test_small_partitions_are_not_joined_before_their_copies_are_made(spark, tmp_path):
+    aligned = align.sensor_table(readings(spark, tmp_path))
+    assert re.search(r"Exchange hashpartitioning\(key#\d+, _block#\d+L, 8\), REPARTITION_BY_NUM", physical_plan(aligned))
+
+
 def test_detector_windows_exchange_rows_and_not_their_copies(spark):
     rows = spark.range(1000).select(
         F.concat(F.lit("a"), F.col("id") % 1).alias("key"), F.col("id").alias("rec_offset"), (F.col("id") * 130).alias("event_ms"),
